@@ -1,6 +1,7 @@
-"""The Spark session that the command line runs jobs in."""
+"""Starting and configuring Spark sessions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -33,3 +34,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def is_local(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and restore the session afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

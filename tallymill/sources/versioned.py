@@ -23,6 +23,7 @@ class VersionedTable:
         snapshot_every: After this many writes the current rows are saved as a snapshot, and readers skip all that
             came before it. Leave it out for a table whose rows stop changing soon after they are first written.
         retain: Chooses the rows that a snapshot carries on; by default all.
+        schema: If it is given, the table can be read before its first write, and is then empty.
     """
 
     def __init__(
@@ -32,6 +33,7 @@ class VersionedTable:
         keys: Sequence[str] = (),
         snapshot_every: int | None = None,
         retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        schema: StructType | str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -39,7 +41,7 @@ class VersionedTable:
         self.snapshot_every = snapshot_every
         self.retain = retain
         self._snapshots = f"{self.path}/_snapshots"
-        self._schema: StructType | None = None
+        self._schema = schema
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, if there is one."""
@@ -61,7 +63,9 @@ class VersionedTable:
         writes = [version for version in self._versions(self.path, as_of) if not snapshot or version > snapshot[0]]
         parts = [self._scan(root, found) for root, found in ((self._snapshots, snapshot), (self.path, writes)) if found]
         if not parts:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+            if self._schema is None:
+                raise FileNotFoundError(f"nothing has been written to {self.path}")
+            return self.spark.createDataFrame([], self._schema)
         rows = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
         if self.keys and len(snapshot) + len(writes) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

@@ -26,7 +26,11 @@ LIVE_GRID = replace(GRID, block=GRID.lookback)
 
 def gauge_window_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_gauge_windows`` keeps."""
-    return VersionedTable(spark, path, [*pods.CONTAINER_LABELS, "eval_ts"])
+    schema = (
+        "instance string, namespace string, pod string, container string, eval_ts timestamp, "
+        "sample_count bigint, min_mib double, max_mib double, mean_mib double"
+    )
+    return VersionedTable(spark, path, [*pods.CONTAINER_LABELS, "eval_ts"], schema=schema)
 
 
 def stream_gauge_windows(
@@ -44,7 +48,8 @@ def stream_gauge_windows(
 
 def cpu_point_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_cpu_utilisation`` keeps."""
-    return VersionedTable(spark, path, ["instance", "eval_ts"])
+    schema = "instance string, eval_ts timestamp, cpu_count bigint, cpu_pct double, band string"
+    return VersionedTable(spark, path, ["instance", "eval_ts"], schema=schema)
 
 
 def stream_cpu_utilisation(
@@ -77,7 +82,8 @@ def stream_cpu_utilisation(
 
 def memory_point_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_memory_utilisation`` keeps."""
-    return VersionedTable(spark, path, ["instance", "ts"])
+    schema = "instance string, ts timestamp, available_bytes double, total_bytes double, memory_pct double, band string"
+    return VersionedTable(spark, path, ["instance", "ts"], schema=schema)
 
 
 def stream_memory_utilisation(
@@ -90,12 +96,13 @@ def stream_memory_utilisation(
 
 def top_pod_table(spark: SparkSession, path: str) -> VersionedTable:
     """The list that ``stream_top_pods`` replaces after each batch."""
-    return VersionedTable(spark, path)
+    return VersionedTable(spark, path, schema="place int, namespace string, pod string, memory_mib double, band string")
 
 
 def latest_sample_table(spark: SparkSession, path: str) -> VersionedTable:
     """The latest sample of every container, which ``stream_top_pods`` keeps beside its list."""
-    return VersionedTable(spark, f"{path}/latest_samples", pods.CONTAINER_LABELS, SNAPSHOT_EVERY)
+    schema = "instance string, namespace string, pod string, container string, ts timestamp, value double"
+    return VersionedTable(spark, f"{path}/latest_samples", pods.CONTAINER_LABELS, SNAPSHOT_EVERY, schema=schema)
 
 
 def stream_top_pods(spark: SparkSession, config: StreamConfig, top: int = pods.TOP_PODS) -> StreamingQuery:

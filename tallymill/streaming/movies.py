@@ -16,7 +16,8 @@ from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
 
 def cleaned_movie_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_movie_clean`` appends to."""
-    return VersionedTable(spark, path)
+    columns = [f"{name} {LENIENT.numbers.get(name, 'string')}" for name in MOVIE_COLUMNS]
+    return VersionedTable(spark, path, schema=", ".join(["file_id bigint", *columns]))
 
 
 def stream_movie_clean(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
@@ -37,7 +38,8 @@ def stream_movie_clean(spark: SparkSession, config: StreamConfig) -> StreamingQu
 
 def genre_stats_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_genre_stats`` keeps."""
-    return VersionedTable(spark, path, ["genre"], SNAPSHOT_EVERY)
+    schema = "genre string, movie_count bigint, avg_rating double, avg_rating_count double"
+    return VersionedTable(spark, path, ["genre"], SNAPSHOT_EVERY, schema=schema)
 
 
 def stream_genre_stats(spark: SparkSession, config: StreamConfig) -> StreamingQuery:

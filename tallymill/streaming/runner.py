@@ -1,12 +1,12 @@
 """Starting a file stream that writes to versioned tables."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tallymill.session import overridden
 from tallymill.sources.filesystem import find
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.versioned import VersionedTable
@@ -76,20 +76,5 @@ def start(
     trigger = {"processingTime": config.every} if config.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
     # A query copies the session's settings as it starts, so the caller's session can have its own back at once.
-    with _overridden(spark, settings):
+    with overridden(spark, settings):
         return writer.option("checkpointLocation", config.progress_path).start()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -20,7 +20,8 @@ BEFORE_FIRST_BATCH = -1
 
 def counter_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_visit_counters`` keeps."""
-    return VersionedTable(spark, path, ["counter_key"], SNAPSHOT_EVERY)
+    schema = "counter_key string, new_visits bigint, visit_count bigint"
+    return VersionedTable(spark, path, ["counter_key"], SNAPSHOT_EVERY, schema=schema)
 
 
 def stream_visit_counters(spark: SparkSession, config: StreamConfig, saved_path: str | None = None) -> StreamingQuery:
@@ -42,7 +43,7 @@ def stream_visit_counters(spark: SparkSession, config: StreamConfig, saved_path:
 
 def numbered_visit_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_visit_numbers`` appends to."""
-    return VersionedTable(spark, path)
+    return VersionedTable(spark, path, schema="visit_id bigint, counter_key string, visit_count bigint")
 
 
 def stream_visit_numbers(
@@ -57,7 +58,7 @@ def stream_visit_numbers(
     counter is numbered by many tasks at once, from the value that a side table holds for the previous batch.
     """
     numbered = numbered_visit_table(spark, config.table_path)
-    counters = counter_table(spark, f"{config.progress_path}/counters")
+    counters = VersionedTable(spark, f"{config.progress_path}/counters", ["counter_key"], SNAPSHOT_EVERY)
     if counters.latest_version() is None:
         nothing_saved = local_table(spark, [], SCHEMAS["visit_counters"])
         saved = read_as(spark, saved_path, "visit_counters") if saved_path else nothing_saved

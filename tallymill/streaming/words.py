@@ -10,7 +10,7 @@ from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
 
 def word_count_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_word_counts`` keeps."""
-    return VersionedTable(spark, path, ["word"], SNAPSHOT_EVERY)
+    return VersionedTable(spark, path, ["word"], SNAPSHOT_EVERY, schema="word string, word_count bigint")
 
 
 def stream_word_counts(spark: SparkSession, config: StreamConfig) -> StreamingQuery:
