@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     log = logging.getLogger("tallymill")
     log.setLevel(logging.INFO)
     log.addHandler(logging.StreamHandler(sys.stdout))
-    with build_session(f"tallymill {options['command']}") as spark:
+    with build_session(f"tallymill {options['command']}", {"spark.ui.showConsoleProgress": "false"}) as spark:
         run(spark, options)
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 # Used only where neither spark-submit nor spark-defaults.conf says otherwise.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

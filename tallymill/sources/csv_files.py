@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-# Spark would guess one line end per file and garble files that mix both, so records are always cut at LF.
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    # The default is NUL, which the parser would then swallow inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    # Spark would guess one line end per file and garble files that mix both, so records are always cut at LF.
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -49,7 +51,7 @@ def read_csv(
     fields = [F.col(name) for name in columns]
     if allow_crlf:
         # An empty CRLF line parses as a record whose only field is the carriage return.
-        parsed = parsed.where(well_formed | ~fields[0].eqNullSafe("\r") | F.col("raw_record").rlike('[,"]'))
+        parsed = parsed.where(~(fields[0].eqNullSafe("\r") & F.col("raw_record").rlike('[,"]').eqNullSafe(False)))
         ends_record = [~well_formed & following.isNull() for following in fields[1:]] + [well_formed]
         fields = [_without_return(field, last) for field, last in zip(fields, ends_record)]
     return parsed.select(

@@ -50,8 +50,9 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, at most one per key, unless this version has been written already."""
         self._write_once(rows, self.path, version)
-        if self.snapshot_every and (version + 1) % self.snapshot_every == 0:
-            self.replace(self.retain(self.read(version)), version)
+        if self.snapshot_every and version > 0 and version % self.snapshot_every == 0:
+            # The snapshot ends before this write, so ``retain`` cannot drop rows that the writer has yet to read.
+            self.replace(self.retain(self.read(version - 1)), version - 1)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table as of ``version``."""
