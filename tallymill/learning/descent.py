@@ -3,66 +3,59 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallymill.learning.gradients import Evaluation, Momentum, evaluate
-from tallymill.learning.inputs import picture
+from tallymill.learning.gradients import Momentum, Totals, add_up, gradient_sum, sum_partitions
+from tallymill.learning.inputs import picture, pictures_and_labels
 from tallymill.learning.network import Network
-from tallymill.operators.partitioning import use_all_cores
+from tallymill.operators.partitioning import partition_count, use_all_cores
 from tallymill.reporting import local_table
-from tallymill.workspace import cached
+from tallymill.workspace import broadcast_value, cached
 
-LEARNING_RATE = 0.01
-MOMENTUM = 0.9
+
+def full_gradient(data: DataFrame, partitions: int, network: Network, parameters: np.ndarray) -> Totals:
+    """The loss and gradient summed over every ``picture`` and ``label``. Only the parameters are broadcast."""
+    with broadcast_value(data.sparkSession, parameters) as shared:
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Totals:
+            return add_up(gradient_sum(network, shared.value, *pictures_and_labels(batch)) for batch in batches)
+
+        return sum_partitions(data, partitions, work)
 
 
 def descend(
     examples: DataFrame, network: Network, optimiser: Momentum, steps: int
-) -> Iterator[tuple[np.ndarray, Evaluation]]:
-    """Take the steps. After each, yield the parameters it started from and their evaluation. No images, no steps."""
-    with cached(use_all_cores(examples.select(picture(examples), "label"))) as data:
-        partitions = data.rdd.getNumPartitions()
+) -> Iterator[tuple[np.ndarray, Totals]]:
+    """Take the steps. After each, yield the parameters it started from and their gradient. No images, no steps."""
+    with cached(use_all_cores(examples, "image_id").select(picture(examples), "label")) as data:
+        partitions = partition_count(data)
         for _ in range(steps):
             before = optimiser.parameters
-            evaluation = evaluate(data, partitions, network, before)
-            if not evaluation.sample_count:
+            gradient = full_gradient(data, partitions, network, before)
+            if not gradient.sample_count:
                 return
-            optimiser.step(evaluation.gradient)
-            yield before, evaluation
+            optimiser.step(gradient.mean_vector)
+            yield before, gradient
 
 
-def learning_curve(
-    examples: DataFrame,
-    network: Network,
-    start: np.ndarray,
-    steps: int,
-    learning_rate: float = LEARNING_RATE,
-    momentum: float = MOMENTUM,
-) -> DataFrame:
+def learning_curve(examples: DataFrame, network: Network, optimiser: Momentum, steps: int) -> DataFrame:
     """The mean loss and the length of the parameter vector after 0 to ``steps`` steps."""
-    trace = descend(examples, network, Momentum(start, learning_rate, momentum), steps + 1)
     rows = [
-        (step_no, evaluation.sample_count, evaluation.mean_loss, _length(parameters))
-        for step_no, (parameters, evaluation) in enumerate(trace)
+        (step_no, gradient.sample_count, gradient.mean_loss, _length(parameters))
+        for step_no, (parameters, gradient) in enumerate(descend(examples, network, optimiser, steps + 1))
     ]
     schema = "step_no int, sample_count bigint, mean_loss double, parameter_norm double"
     return local_table(examples.sparkSession, rows, schema)
 
 
-def layer_progress(
-    examples: DataFrame,
-    network: Network,
-    start: np.ndarray,
-    steps: int,
-    learning_rate: float = LEARNING_RATE,
-    momentum: float = MOMENTUM,
-) -> DataFrame:
-    """Per step and layer: the loss before the step, the size of the gradient, and the distance from ``start``."""
-    optimiser, rows = Momentum(start, learning_rate, momentum), []
-    for step_no, (_, evaluation) in enumerate(descend(examples, network, optimiser, steps), 1):
-        gradients, moves = network.matrices(evaluation.gradient), network.matrices(optimiser.parameters - start)
-        for layer, gradient, moved in zip(network.layers, gradients, moves):
-            rows.append((step_no, layer.name, evaluation.mean_loss, _length(gradient), _length(moved)))
+def layer_progress(examples: DataFrame, network: Network, optimiser: Momentum, steps: int) -> DataFrame:
+    """Per step and layer: the loss before the step, the size of the gradient, and the distance from the start."""
+    start, rows = optimiser.parameters, []
+    for step_no, (_, gradient) in enumerate(descend(examples, network, optimiser, steps), 1):
+        slopes, moves = network.matrices(gradient.mean_vector), network.matrices(optimiser.parameters - start)
+        for layer, slope, moved in zip(network.layers, slopes, moves):
+            rows.append((step_no, layer.name, gradient.mean_loss, _length(slope), _length(moved)))
     schema = "step_no int, layer_name string, mean_loss double, gradient_norm double, moved_norm double"
     return local_table(examples.sparkSession, rows, schema)
 

@@ -27,4 +27,4 @@ def predict(model: MultilayerPerceptronClassificationModel, images: DataFrame) -
 
 
 def _vectors(images: DataFrame) -> DataFrame:
-    return normalise(use_all_cores(images)).withColumn("features", array_to_vector("features"))
+    return normalise(use_all_cores(images, "image_id")).withColumn("features", array_to_vector("features"))

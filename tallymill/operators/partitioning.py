@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. A large scan is returned unshuffled."""
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that would compute ``df``. Any shuffle below it is run to find out."""
+    return df.rdd.getNumPartitions()
+
+
+def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a scan that has splits for at most half of the cluster's cores. A larger scan is returned unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, unique_key) if 2 * partition_count(scan) <= cores else scan

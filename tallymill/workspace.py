@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import is_local
@@ -50,6 +51,21 @@ def store(df: DataFrame, path: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def run_through(df: DataFrame) -> None:
+    """Compute every row of ``df`` and keep none, for the sake of what is observed or saved on the way."""
+    df.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def broadcast_value(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share a value of bounded size with the jobs that run inside the block, and free it afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the actions inside the block. Lost blocks are recomputed from their lineage."""
