@@ -73,31 +73,49 @@ def sample_blocks(feed: DataFrame, labels: Sequence[str], grid: Grid) -> DataFra
     return windows.select(*labels, block_end(F.col("window")), "ts", "value")
 
 
-def sliding_aggregate(blocks: DataFrame, labels: Sequence[str], grid: Grid, *measures: Column) -> DataFrame:
-    """``measures`` over the samples that each point sees: one row per series and ``eval_ts`` that sees any."""
-    return _at_points(blocks, grid).groupBy(*labels, "block_end", "eval_ts").agg(*measures).drop("block_end")
+def sliding_aggregate(blocks: DataFrame, labels: Sequence[str], grid: Grid, **measures: Column) -> DataFrame:
+    """One row per series and ``eval_ts`` that sees any sample: ``measures`` over those samples, and the ``latest``.
+
+    A measure is one aggregate function that skips nulls, such as ``count("value")``. It runs over a sliding frame, so
+    a sample is not repeated for every point that sees it.
+    """
+    readings = [name for name in blocks.columns if name not in (*labels, "block_end")]
+    counted_once = {name: F.when(F.col("repeat") == 0, F.col(name)) for name in readings}
+    frame = Window.partitionBy(*labels, "block_end").orderBy("point").rangeBetween(micros(grid.step - grid.lookback), 0)
+    return (
+        _at_points(blocks, labels, grid)
+        .withColumns({"latest": F.struct(*readings), **counted_once})
+        .withColumns({name: measure.over(frame) for name, measure in measures.items()})
+        .where("stands_for_point")
+        .select(*labels, F.timestamp_micros("point").alias("eval_ts"), *measures, "latest")
+    )
 
 
 def sliding_latest(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
-    """The ``value`` of the last sample that each point sees. A sample yields only the points it is last for."""
-    spans = blocks.withColumn("next_ts", F.lead("ts").over(_in_time_order(*labels, "block_end")))
-    return _at_points(spans, grid, before=F.col("next_ts")).select(*labels, "eval_ts", "value")
+    """The ``value`` of the last sample that each point sees."""
+    return sliding_aggregate(blocks, labels, grid).select(*labels, "eval_ts", "latest.value")
 
 
 def sliding_rate(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
-    """The per-second ``rate`` of a counter at each point that sees two or more samples.
+    """The ``sample_count`` and per-second ``rate`` of a counter at each point that sees two or more samples.
 
-    It is the counter's growth from the first to the last of those samples over the time between them, without
-    extrapolation to the edges of the window.
+    The rate is the counter's growth from the first to the last of those samples over the time between them, without
+    extrapolation to the edges of the window. What the counter lost by restarting in between is added back.
     """
-    order = _in_time_order(*labels, "block_end")
-    steps = blocks.withColumns(
-        {"rise": _rise(F.lag("value").over(order), F.col("value")), "previous_ts": F.lag("ts").over(order)}
+    restarts = F.lead("value").over(_in_time_order(*labels, "block_end")) < F.col("value")
+    windows = sliding_aggregate(
+        blocks.withColumn("lost", F.when(restarts, F.col("value")).otherwise(0.0)),
+        labels,
+        grid,
+        sample_count=F.count("ts"),
+        first_ts=F.min("ts"),
+        first_value=F.min_by("value", "ts"),
+        all_lost=F.sum("lost"),
     )
-    starts_inside = F.unix_micros("previous_ts") > F.unix_micros("eval_ts") - micros(grid.lookback)
-    rate = _per_second(F.when(starts_inside, F.col("rise")))
-    rates = sliding_aggregate(steps, labels, grid, F.count("*").alias("sample_count"), rate.alias("rate"))
-    return rates.where(F.col("sample_count") >= 2)
+    lost_between = F.col("all_lost") - F.col("latest.lost")
+    growth = lost_between - F.col("first_value") + F.col("latest.value")
+    rate = growth / seconds_between(F.col("first_ts"), F.col("latest.ts"))
+    return windows.where(F.col("sample_count") >= 2).select(*labels, "eval_ts", "sample_count", rate.alias("rate"))
 
 
 def instant_readings(recent: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -144,15 +162,22 @@ def unbroken_runs(points: DataFrame, labels: Sequence[str], grid: Grid, *measure
     return points.groupBy(*labels, run).agg(*bounds, *measures).drop("session_window")
 
 
-def _at_points(blocks: DataFrame, grid: Grid, before: Column | None = None) -> DataFrame:
-    """Repeat each sample for every point ``eval_ts`` of its block that sees it, and lies ``before`` a given time."""
-    instant, step = F.unix_micros("ts"), micros(grid.step)
-    first = F.greatest(instant + F.pmod(-instant, step), F.col("block_end") - micros(grid.block) + step)
-    last = F.least(instant + micros(grid.lookback) - 1, F.col("block_end"))
-    if before is not None:
-        last = F.least(last, F.unix_micros(before) - 1)
-    points = F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))))
-    return blocks.withColumn("eval_ts", points).withColumn("eval_ts", F.timestamp_micros("eval_ts"))
+def _at_points(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
+    """Put each sample on the first ``point`` that sees it, and ``repeat`` it on later ones until a newer one is seen.
+
+    Every point of the block that sees a sample then has exactly one row that ``stands_for_point``: its last sample.
+    """
+    step, instant = micros(grid.step), F.unix_micros("ts")
+    next_instant = F.unix_micros(F.lead("ts").over(_in_time_order(*labels, "block_end")))
+    stale_from = F.least(next_instant, instant + micros(grid.lookback), F.col("block_end") + 1)
+    first = instant + F.pmod(-instant, step)
+    points = F.sequence(first, F.greatest(first, F.col("stale_from") - 1), F.lit(step))
+    in_block = F.col("point") > F.col("block_end") - micros(grid.block)
+    return (
+        blocks.withColumn("stale_from", stale_from)
+        .select("*", F.posexplode(points).alias("repeat", "point"))
+        .withColumn("stands_for_point", in_block & (F.col("point") < F.col("stale_from")))
+    )
 
 
 def _in_time_order(*keys: str) -> WindowSpec:

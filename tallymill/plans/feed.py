@@ -22,6 +22,16 @@ GRID = Grid()
 DASHBOARD_RANGE = timedelta(minutes=30)
 MAX_LATENESS = timedelta(minutes=10)
 
+HEALTH_COUNTS = (
+    "row_count",
+    "unusable_rows",
+    "late_rows",
+    "series_count",
+    "sample_count",
+    "conflict_count",
+    "gap_count",
+)
+
 
 def is_late(lateness: timedelta = MAX_LATENESS) -> Column:
     """Whether a row was received more than ``lateness`` after it was sampled."""
@@ -41,25 +51,32 @@ def last_and_mean(feed: DataFrame, now: datetime, span: timedelta = DASHBOARD_RA
 
 def feed_health(feed: DataFrame, lateness: timedelta = MAX_LATENESS, gap: timedelta = GRID.lookback) -> DataFrame:
     """Per instance: its unusable and late rows, its series and samples, conflicting samples and long gaps."""
-    usable = F.when(is_finite(F.col("value")), F.col("value"))
-    instants = (
-        feed.fillna("", list(LABELS))
+    rows = feed.fillna("", list(LABELS)).withColumn("value", F.when(is_finite(F.col("value")), F.col("value")))
+    counts = _arrival_counts(rows, lateness, gap).join(_sample_counts(rows), "instance", "left")
+    return counts.select("instance", *HEALTH_COUNTS).fillna(0)
+
+
+def _sample_counts(rows: DataFrame) -> DataFrame:
+    """Per instance: its distinct samples, and those that were sent with more than one value."""
+    return (
+        rows.where(F.col("value").isNotNull())
         .groupBy(*SERIES, "ts")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(usable.isNull()).alias("unusable_rows"),
-            F.count_if(is_late(lateness)).alias("late_rows"),
-            F.min(usable).alias("low"),
-            F.max(usable).alias("high"),
-        )
+        .agg((F.min("value") < F.max("value")).alias("conflicts"))
+        .groupBy("instance")
+        .agg(F.count("*").alias("sample_count"), F.count_if("conflicts").alias("conflict_count"))
     )
-    row_totals = [F.sum(name).alias(name) for name in ("row_count", "unusable_rows", "late_rows")]
-    sampled_at = F.when(F.col("low").isNotNull(), F.unix_micros("ts"))
-    # No gap fits inside a stretch as long as a gap, so only the stretches' first and last samples need ordering.
-    stretches = instants.groupBy(*SERIES, floor_time(F.col("ts"), gap).alias("stretch")).agg(
-        *row_totals,
-        F.count("low").alias("sample_count"),
-        F.count_if(F.col("low") < F.col("high")).alias("conflict_count"),
+
+
+def _arrival_counts(rows: DataFrame, lateness: timedelta, gap: timedelta) -> DataFrame:
+    """Per instance: its rows, its series and their gaps.
+
+    No gap fits inside a stretch of time as long as a gap, so only the ends of such stretches are shuffled and ordered.
+    """
+    sampled_at = F.when(F.col("value").isNotNull(), F.unix_micros("ts"))
+    stretches = rows.groupBy(*SERIES, floor_time(F.col("ts"), gap).alias("stretch")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("unusable_rows"),
+        F.count_if(is_late(lateness)).alias("late_rows"),
         F.min(sampled_at).alias("opened"),
         F.max(sampled_at).alias("closed"),
     )
@@ -68,10 +85,8 @@ def feed_health(feed: DataFrame, lateness: timedelta = MAX_LATENESS, gap: timede
         stretches.withColumn("previous", previous)
         .groupBy("instance")
         .agg(
-            *row_totals,
+            *[F.sum(name).alias(name) for name in ("row_count", "unusable_rows", "late_rows")],
             F.count_if(F.col("opened").isNotNull() & F.col("previous").isNull()).alias("series_count"),
-            F.sum("sample_count").alias("sample_count"),
-            F.sum("conflict_count").alias("conflict_count"),
             F.count_if(F.col("opened") - F.col("previous") > micros(gap)).alias("gap_count"),
         )
     )

@@ -54,7 +54,7 @@ def pod_memory_history(feed: DataFrame, top: int = TOP_PODS, grid: Grid = GRID)
     # Ranking all pods of an instant would put them in one task, so the leaders are found apart and joined back.
     leaders = top_k_per_group(usage, ["eval_ts"], _largest_first(), top, "top_place")
     return usage.withColumn("band", band(F.col("memory_mib"), MIB_BANDS)).join(
-        leaders.select(*POD, "eval_ts", "top_place"), [*POD, "eval_ts"], "left"
+        leaders.select(*POD, "eval_ts", "top_place").hint("shuffle_hash"), [*POD, "eval_ts"], "left"
     )
 
 
@@ -66,14 +66,14 @@ def container_windows(feed: DataFrame, grid: Grid = GRID) -> DataFrame:
 def window_stats(blocks: DataFrame, grid: Grid) -> DataFrame:
     """``container_windows`` for samples that are already cut into the blocks of ``grid``."""
     return timeseries.sliding_aggregate(
-        blocks,
+        blocks.withColumn("value", mib(F.col("value"))),
         CONTAINER_LABELS,
         grid,
-        F.count("*").alias("sample_count"),
-        mib(F.min("value")).alias("min_mib"),
-        mib(F.max("value")).alias("max_mib"),
-        mib(F.avg("value")).alias("mean_mib"),
-    )
+        sample_count=F.count("value"),
+        min_mib=F.min("value"),
+        max_mib=F.max("value"),
+        mean_mib=F.avg("value"),
+    ).drop("latest")
 
 
 def container_quantiles(feed: DataFrame) -> DataFrame:
