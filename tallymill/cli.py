@@ -1,9 +1,13 @@
-"""The command line. Each job is a subcommand whose options are the parameters of its function."""
+"""The command line.
+
+Each job is a subcommand whose options and help come from its function's signature and docstring.
+"""
 
 import argparse
 import dataclasses
 import inspect
 import logging
+import re
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -13,7 +17,7 @@ from typing import Any, Literal, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.jobs import catalogue, dashboard, digits, movies, stored, words
+from tallymill.jobs import catalogue, dashboard, digits, inspection, movies, stored, words
 from tallymill.reporting import format_table
 from tallymill.session import build_session
 from tallymill.streaming import metrics as live_metrics
@@ -23,11 +27,13 @@ from tallymill.streaming import words as live_words
 
 JOBS = (
     words.word_count,
+    inspection.profile_csv,
     catalogue.ingest_movies,
     catalogue.clean_movies,
     catalogue.merge_movies,
     catalogue.export_movies,
     movies.analyse_movies,
+    movies.movie_sql,
     movies.genre_report,
     movies.strict_genre_report,
     movies.executor_scaling,
@@ -44,16 +50,22 @@ JOBS = (
     live_metrics.stream_top_pods,
     live_visits.stream_visit_counters,
     live_visits.stream_visit_numbers,
+    stored.list_queries,
     stored.query,
     stored.show_table,
 )
 
 SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
+# An entry under "Args:" or "Attributes:" in a docstring, with its continuation lines.
+DESCRIBED_PARAMETER = re.compile(r"^ {4}(\w+): (.+(?:\n {8}.+)*)", re.MULTILINE)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job in a session of its own."""
     options = vars(build_parser().parse_args(argv))
+    if options["job"] is stored.list_queries:
+        print(stored.list_queries())
+        return
     log = logging.getLogger("tallymill")
     log.setLevel(logging.INFO)
     log.addHandler(logging.StreamHandler(sys.stdout))
@@ -78,7 +90,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallymill")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
     for job in JOBS:
-        about = inspect.getdoc(job).replace("``", "")
+        about = inspect.getdoc(job).replace("``", "").partition("\n\nArgs:")[0]
         command = commands.add_parser(
             job.__name__.replace("_", "-"),
             help=about.splitlines()[0],
@@ -105,13 +117,20 @@ def _parameters(target: Callable) -> list[inspect.Parameter]:
 
 def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     """One option per parameter. The fields of a dataclass parameter become options of their own."""
+    described = dict(DESCRIBED_PARAMETER.findall(inspect.getdoc(target)))
     for parameter in _parameters(target):
         if dataclasses.is_dataclass(parameter.annotation):
             _add_options(command, parameter.annotation)
             continue
         is_required = parameter.default is parameter.empty
-        presence = {"required": True} if is_required else {"default": parameter.default, "help": "default: %(default)s"}
-        command.add_argument("--" + parameter.name.replace("_", "-"), **presence, **_reading(parameter.annotation))
+        default = None if is_required else parameter.default
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            required=is_required,
+            default=default,
+            help=described[parameter.name] + (" (default: %(default)s)" if default else ""),
+            **_reading(parameter.annotation),
+        )
 
 
 def _reading(kind: Any) -> dict[str, Any]:

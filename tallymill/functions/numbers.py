@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sign and whole part, then an optional fraction. Only U+0020 may surround them.
-PLAIN_DECIMAL = r"\A *([+-]?[0-9]+)(?:\.([0-9]+))? *\z"
+PLAIN_DECIMAL = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 PLAIN_INTEGER = r"\A *[+-]?[0-9]+ *\z"
 
 # Digits of a mean beyond this many decimals depend on the order in which its values were added.
@@ -18,9 +18,8 @@ def to_number(text: Column, sql_type: str) -> Column:
 
     Integers lose their fraction. Other text (``7,5``, ``1e3``, ``NaN``) and integers out of range give null.
     """
-    if sql_type == "double":
-        return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return F.regexp_extract(text, PLAIN_DECIMAL, 1).try_cast(sql_type)
+    digits = text if sql_type == "double" else F.substring_index(text, ".", 1)
+    return F.when(text.rlike(PLAIN_DECIMAL), digits.try_cast(sql_type))
 
 
 def conversion_fault(text: Column, sql_type: str) -> Column:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.operators import profiling
 from tallymill.operators.cleaning import clean
 from tallymill.plans.catalogue import FLOATING_COLUMNS, LENIENT, MEASURED_COLUMNS
-from tallymill.plans.catalogue_merge import ORIGIN, best_per_movie, upserts
+from tallymill.plans.catalogue_merge import best_per_movie, upserts, with_delivery_times, without_origin
 from tallymill.reporting import log_table, log_values
-from tallymill.sources.csv_files import file_number, read_csv, write_csv
+from tallymill.sources.csv_files import write_csv
+from tallymill.sources.movies import DEFAULT_INPUT, read_movie_records, read_movies
 from tallymill.sources.tables import MOVIE_COLUMNS, read_as
 from tallymill.sources.versioned import VersionedTable
-from tallymill.workspace import cached, store
+from tallymill.workspace import cached, run_through, store
 
-DEFAULT_INPUT = "data/movies"
 PREVIEW_ROWS = 5
 MERGES_PER_SNAPSHOT = 16
 
@@ -40,20 +40,23 @@ class Loaded:
     quarantine: DataFrame
 
 
-def read_movies(spark: SparkSession, path: str) -> DataFrame:
-    """The raw records of the catalogue CSV files at ``path``."""
-    return read_csv(spark.read, path, MOVIE_COLUMNS).select(*MOVIE_COLUMNS)
-
-
 def clean_movies(
-    spark: SparkSession, input_path: str = DEFAULT_INPUT, output_path: str | None = None
+    spark: SparkSession, input_path: str = DEFAULT_INPUT, output_path: str | None = None, by_header: bool = False
 ) -> CleaningResult:
-    """Profile and clean catalogue CSV files, and write the cleaned rows as CSV if an output path is given.
+    """Profile and clean catalogue CSV files, and write the cleaned rows as CSV.
+
+    Records without genres, year or score are dropped, numbers get their types, and missing directors, countries and
+    summaries get a default text. All figures are gathered while the rows pass on their way to the output, so the
+    files are parsed once.
 
-    All figures are gathered while the rows pass on their way to the output, so the files are parsed once.
+    Args:
+        input_path: A CSV file or a folder of them.
+        output_path: The folder that the cleaned rows replace. Without it nothing is written.
+        by_header: Take the columns from the header instead of by position, and carry further ones along.
     """
-    raw = read_movies(spark, input_path)
-    for stage, rows in (("Raw", raw), ("Cleaned", clean(raw, LENIENT))):
+    raw = read_movies(spark, input_path, by_header)
+    movies = clean(raw, LENIENT)
+    for stage, rows in (("Raw", raw), ("Cleaned", movies)):
         log_table(f"{stage} schema", profiling.describe_schema(rows.schema))
         log_table(f"{stage} preview", rows.take(PREVIEW_ROWS))
 
@@ -64,28 +67,28 @@ def clean_movies(
         after,
         row_count,
         profiling.numeric_measure(MEASURED_COLUMNS).alias("numeric"),
-        profiling.nonnull_measure(MOVIE_COLUMNS).alias("nonnull"),
+        profiling.nonnull_measure(movies.columns).alias("nonnull"),
     )
     if output_path:
         movies = write_csv(measured, output_path)
     else:
-        measured.write.format("noop").mode("append").save()
-        movies = clean(raw, LENIENT)
+        run_through(measured)
 
     found, kept = before.get, after.get
     result = CleaningResult(movies, found["rows"], kept["rows"], found["missing"], kept["numeric"], kept["nonnull"])
-    log_table("Missing values before cleaning", sorted(result.missing, key=lambda row: -row.missing_count))
-    removed = result.rows_before - result.rows_after
-    log_values("Cleaned", rows_before=result.rows_before, rows_after=result.rows_after, rows_removed=removed)
-    log_table("Numbers after cleaning", result.numeric)
-    log_table("Non-null values after cleaning", [result.nonnull])
+    _log_cleaning(result)
     return result
 
 
 def ingest_movies(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> Loaded:
-    """Load catalogue CSV files into a Parquet table, replacing an earlier load, and quarantine malformed records."""
-    parsed = read_csv(spark.read, input_path, MOVIE_COLUMNS)
-    with cached(parsed.withColumn("file_id", file_number(F.col("source_file")))) as records:
+    """Load catalogue CSV files into a Parquet table, as they are, and quarantine malformed records.
+
+    Args:
+        input_path: A CSV file or a folder of them.
+        table_path: The table of the records that have exactly eleven fields. An earlier load is replaced.
+        quarantine_path: The table of the other records, with their text and their file. It is replaced too.
+    """
+    with cached(read_movie_records(spark, input_path)) as records:
         sound = records.where(F.col("well_formed")).select("file_id", *MOVIE_COLUMNS)
         malformed = records.where(~F.col("well_formed")).select(*sound.columns, "source_file", "raw_record")
         loaded = Loaded(store(sound, table_path), store(malformed, quarantine_path))
@@ -94,7 +97,12 @@ def ingest_movies(spark: SparkSession, input_path: str, table_path: str, quarant
 
 
 def export_movies(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
-    """Replace a folder with the raw catalogue as CSV files, and return what reading them back gives."""
+    """Export the raw catalogue as CSV files, and return what reading them back gives.
+
+    Args:
+        table_path: The raw catalogue as a Parquet table.
+        output_path: The folder that the files replace.
+    """
     return write_csv(read_as(spark, table_path, "movies_raw"), output_path)
 
 
@@ -113,9 +121,14 @@ def merge_movies(
 ) -> Loaded:
     """Upsert catalogue exports into the cleaned catalogue table, which keeps one current row per movie.
 
-    A table that does not exist yet is first built from the raw catalogue at ``base_path``. The latest export wins:
-    by its ``received_at`` in the delivery log at ``deliveries_path``, or else by its file's modification time.
-    Only changed rows are written. Cleaned records without a usable id go to the quarantine.
+    The latest export wins, so merging a file again, or late, undoes nothing. Only changed rows are written.
+
+    Args:
+        input_path: The exports, a CSV file or a folder of them.
+        table_path: The catalogue table.
+        quarantine_path: The table that cleaned records without a usable id are added to.
+        base_path: The raw catalogue from which the table is built if it does not exist yet.
+        deliveries_path: The log that says when each file was received. Without it, its modification time counts.
     """
     table, quarantine = catalogue_table(spark, table_path), VersionedTable(spark, quarantine_path)
     unidentified = F.col("movie_id").isNull()
@@ -124,22 +137,22 @@ def merge_movies(
         if not base_path:
             raise ValueError(f"{table_path} holds no catalogue yet, so a base path is needed")
         version = 0
-        no_origin = {"received_at": F.lit(None).cast("timestamp"), "source_file_id": F.lit(None).cast("bigint")}
-        base = clean(read_as(spark, base_path, "movies_raw"), LENIENT).withColumns(no_origin)
+        base = without_origin(clean(read_as(spark, base_path, "movies_raw"), LENIENT))
         quarantine.write(base.where(unidentified), version)
         table.write(best_per_movie(base).withColumn("outcome", F.lit("kept")), version)
 
-    with cached(_cleaned_exports(spark, input_path, deliveries_path)) as exported:
+    deliveries = read_as(spark, deliveries_path, "movie_files") if deliveries_path else None
+    records = read_movie_records(spark, input_path).select(*MOVIE_COLUMNS, "file_id", "modified_at")
+    with cached(clean(records, LENIENT)) as cleaned:
+        exported = with_delivery_times(cleaned, deliveries)
         quarantine.write(exported.where(unidentified), version + 1)
         table.write(upserts(table.read(version), exported), version + 1)
     return Loaded(table.read(), quarantine.read())
 
 
-def _cleaned_exports(spark: SparkSession, path: str, deliveries_path: str | None) -> DataFrame:
-    records = read_csv(spark.read, path, MOVIE_COLUMNS).withColumn("file_id", file_number(F.col("source_file")))
-    received_at = F.col("modified_at")
-    if deliveries_path:
-        deliveries = read_as(spark, deliveries_path, "movie_files").select("file_id", "received_at")
-        records, received_at = records.join(deliveries, "file_id", "left"), F.coalesce("received_at", received_at)
-    stamped = records.withColumns({"received_at": received_at, "source_file_id": F.col("file_id")})
-    return clean(stamped.select(*MOVIE_COLUMNS, *ORIGIN), LENIENT)
+def _log_cleaning(result: CleaningResult) -> None:
+    log_table("Missing values before cleaning", sorted(result.missing, key=lambda row: -row.missing_count))
+    removed = result.rows_before - result.rows_after
+    log_values("Cleaned", rows_before=result.rows_before, rows_after=result.rows_after, rows_removed=removed)
+    log_table("Numbers after cleaning", result.numeric)
+    log_table("Non-null values after cleaning", [result.nonnull])

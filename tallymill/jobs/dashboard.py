@@ -21,8 +21,11 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Write the CPU and memory curves of all nodes, and return the legends of those panels and of the top pods.
 
-    ``now`` defaults to the latest sample, never to the wall clock, so a refresh can be repeated. The curves go to
-    ``points_path`` as Parquet, or without it to the shared folder.
+    Args:
+        samples_path: The table of metric samples.
+        now: The end of the curves. By default the latest sample, never the wall clock, so a refresh can be repeated.
+        time_range: How far the curves reach back, such as 30m or 6h.
+        points_path: The Parquet table that the points of the curves replace. By default, one in the shared folder.
     """
     feed = read_as(spark, samples_path, "metric_samples")
     now = now or latest_time(feed)

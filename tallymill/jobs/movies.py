@@ -6,40 +6,69 @@ from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymill.jobs.catalogue import DEFAULT_INPUT, read_movies
 from tallymill.operators.cleaning import clean
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
 from tallymill.reporting import local_table, log_values
 from tallymill.sources.csv_files import write_csv
+from tallymill.sources.movies import DEFAULT_INPUT, read_movies
 from tallymill.workspace import store
 
 
-def analyse_movies(spark: SparkSession, input_path: str = DEFAULT_INPUT) -> DataFrame:
+def analyse_movies(spark: SparkSession, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
     """Report the largest genres, the best movies, the yearly trend and the best movies of each genre.
 
     The files are parsed once, into Parquet. The cleaned rows and their genre rows stay available for further SQL as
     the views ``movies`` and ``genre_movies``.
+
+    Args:
+        input_path: A catalogue CSV file or a folder of them.
+        by_header: Take the columns from the header instead of by position.
     """
-    cleaned = store(clean(read_movies(spark, input_path), LENIENT))
-    cleaned.createOrReplaceTempView("movies")
-    genre_rows(cleaned).createOrReplaceTempView("genre_movies")
+    cleaned = store(clean(read_movies(spark, input_path, by_header), LENIENT))
+    _create_views(cleaned)
     log_values("Analysing", cleaned_rows=cleaned.count())
     return movies.analysis(cleaned)
 
 
-def genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT, executors: str = "unknown") -> DataFrame:
-    """Report the largest genres, and log the seconds it took under the label ``executors``."""
-    report, seconds = _timed(lambda: _largest_genres(read_movies(spark, input_path)))
+def movie_sql(spark: SparkSession, sql: str, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
+    """Run a Spark SQL query on the cleaned records of catalogue CSV files.
+
+    Args:
+        sql: A query on the views movies, with one row per record, and genre_movies, with one per listed genre.
+        input_path: A catalogue CSV file or a folder of them.
+        by_header: Take the columns from the header instead of by position.
+    """
+    _create_views(clean(read_movies(spark, input_path, by_header), LENIENT))
+    return spark.sql(sql)
+
+
+def genre_report(
+    spark: SparkSession, input_path: str = DEFAULT_INPUT, executors: str = "unknown", by_header: bool = False
+) -> DataFrame:
+    """Report the fifteen largest genres with their mean rating and vote count, and log the seconds it took.
+
+    Args:
+        input_path: A catalogue CSV file or a folder of them.
+        executors: A label for the size of the cluster, logged with the time so that runs can be compared.
+        by_header: Take the columns from the header instead of by position.
+    """
+    report, seconds = _timed(lambda: _largest_genres(read_movies(spark, input_path, by_header)))
     log_values("Genre report", executors=executors, seconds=seconds)
     return report
 
 
-def strict_genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT) -> DataFrame:
-    """Report the largest genres under the strict cleaning rules, and log the seconds it took."""
-    report, seconds = _timed(
-        lambda: movies.largest_genres(movies.strict_genre_stats(clean(read_movies(spark, input_path), STRICT)))
-    )
+def strict_genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
+    """Report the largest genres under the strict cleaning rules, and log the seconds it took.
+
+    Placeholders such as NA count as null, a record needs a readable year and score, genres are trimmed of all white
+    space, and only movies with an id are counted.
+
+    Args:
+        input_path: A catalogue CSV file or a folder of them.
+        by_header: Take the columns from the header instead of by position.
+    """
+    report, seconds = _timed(lambda: _strictly_largest_genres(read_movies(spark, input_path, by_header)))
     log_values("Strict genre report", seconds=seconds)
     return report
 
@@ -55,7 +84,13 @@ def executor_scaling(
 
     A running application cannot give up its executors, so each run is confined to that many tasks at a time instead.
     An untimed run on the whole cluster first warms caches and generated code, and gives the report that each timed
-    run must repeat. ``seconds`` is the median of the repeats; with an output path the timings are saved as CSV.
+    run must repeat.
+
+    Args:
+        input_path: A folder of catalogue CSV files.
+        executors: The numbers of executors to compare.
+        repeats: The runs for each number, of which the median is reported.
+        output_path: If it is given, the timings replace this folder, as CSV.
     """
     expected = _largest_genres(read_movies(spark, input_path)).collect()
 
@@ -78,10 +113,19 @@ def executor_scaling(
     return timings
 
 
+def _create_views(cleaned: DataFrame) -> None:
+    cleaned.createOrReplaceTempView("movies")
+    genre_rows(cleaned).createOrReplaceTempView("genre_movies")
+
+
 def _largest_genres(raw: DataFrame) -> DataFrame:
     return movies.largest_genres(movies.genre_stats(clean(raw, LENIENT)))
 
 
+def _strictly_largest_genres(raw: DataFrame) -> DataFrame:
+    return movies.largest_genres(movies.strict_genre_stats(clean(raw, STRICT)))
+
+
 def _timed(plan_report: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
     """Run a top-n report. Returns its rows, which need not be computed again, and the seconds from reading to them."""
     started = time.perf_counter()

@@ -1,7 +1,7 @@
 """Looking at stored data by name: the queries over a data folder, and the tables that jobs keep current."""
 
 from collections.abc import Callable, Mapping
-from inspect import getmembers, isfunction
+from inspect import getdoc, getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +34,32 @@ TABLE_OF_JOB = {
 }
 
 
+def list_queries() -> str:
+    """Show the named queries and what each returns."""
+    width = max(map(len, QUERIES))
+    return "\n".join(f"{name:{width}}  {getdoc(function)}" for name, function in QUERIES.items())
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Run a named query over a folder of Parquet tables, and save its result if an output path is given."""
+    """Run a named query over a folder of Parquet tables.
+
+    Args:
+        name: One of the names that list-queries shows.
+        data_dir: The folder that holds each table as NAME.parquet.
+        output_path: If it is given, the result replaces this Parquet table.
+    """
     result = _look_up(QUERIES, name)(spark, data_dir)
     return store(result, output_path) if output_path else result
 
 
 def show_table(spark: SparkSession, kept_by: str, table_path: str, as_of: int | None = None) -> DataFrame:
-    """Read the table that the job ``kept_by`` maintains, now or as of an earlier version."""
+    """Read a table that a merging or streaming job keeps current.
+
+    Args:
+        kept_by: The name of that job.
+        table_path: The table.
+        as_of: An earlier version to read instead of the latest.
+    """
     return _look_up(TABLE_OF_JOB, kept_by)(spark, table_path).read(as_of)
 
 

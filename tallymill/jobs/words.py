@@ -6,5 +6,12 @@ from tallymill.plans.words import top_words
 
 
 def word_count(spark: SparkSession, input_path: str = "data/text", top: int = 10) -> DataFrame:
-    """Report the most frequent words in a folder of UTF-8 text files."""
+    """Report the most frequent words of text files.
+
+    Words are the runs between white space, in lower case, with their punctuation.
+
+    Args:
+        input_path: A UTF-8 text file or a folder of them.
+        top: The number of words to report.
+    """
     return top_words(spark.read.text(input_path).toDF("line_text"), top)

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import column_named
 from tallymill.functions.numbers import conversion_fault, to_number
 
 
@@ -41,6 +42,10 @@ class CleaningRules:
         """Whether a raw row survives. Unlike ``dropna``, these conjuncts are pushed down to a Parquet scan."""
         return reduce(and_, map(self.has_value, self.required), F.lit(True))
 
+    def changes(self, name: str) -> bool:
+        """Whether cleaning can alter the values of a raw column."""
+        return bool(self.null_tokens) or name in self.numbers or name in self.defaults
+
     def cleaned(self, name: str) -> Column:
         """The cleaned value of a raw column."""
         value = self._converted(name)
@@ -50,13 +55,13 @@ class CleaningRules:
         return to_number(self._text(name), self.numbers[name]) if name in self.numbers else self._text(name)
 
     def _text(self, name: str) -> Column:
-        text = F.col(name)
+        text = column_named(name)
         return F.when(~text.isin(*self.null_tokens), text) if self.null_tokens else text
 
 
 def clean(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Drop incomplete rows, convert numbers and fill defaults. Columns that are not text pass through."""
-    texts = [name for name, sql_type in raw.dtypes if sql_type == "string"]
+    texts = [name for name, sql_type in raw.dtypes if sql_type == "string" and rules.changes(name)]
     return raw.where(rules.keeps_row()).withColumns({name: rules.cleaned(name) for name in texts})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
+from tallymill.functions.names import column_named
 from tallymill.functions.numbers import narrowest_type, ratio
 from tallymill.operators.ranking import top_n
 
@@ -26,7 +27,7 @@ def is_missing(field: StructField, nan_as_text: bool = False) -> Column:
 
     ``nan_as_text`` marks a text column that holds floating-point numbers not converted yet.
     """
-    value = _column(field.name)
+    value = column_named(field.name)
     missing = value.isNull()
     if isinstance(field.dataType, StringType):
         missing |= F.trim(value) == ""
@@ -59,7 +60,7 @@ def missing_profile(df: DataFrame, nan_as_text: Collection[str] = ()) -> DataFra
 
 def nonnull_measure(columns: Sequence[str]) -> Column:
     """A struct with the number of non-null values under each column's name."""
-    return F.struct(*[F.count(_column(name)).alias(name) for name in columns])
+    return F.struct(*[F.count(column_named(name)).alias(name) for name in columns])
 
 
 def nonnull_counts(df: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def numeric_measure(columns: Sequence[str]) -> Column:
     """An array with the count, mean, sample deviation and range of each column. NaN counts as no value."""
 
     def entry(name: str) -> Column:
-        value = F.nanvl(_column(name).cast("double"), F.lit(None))
+        value = F.nanvl(column_named(name).cast("double"), F.lit(None))
         low, high = F.min(value), F.max(value)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -93,12 +94,12 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def infer_types(raw: DataFrame) -> DataFrame:
     """For each text column, how many values need each type, and the narrowest type that holds them all."""
-    classes = raw.select(*[narrowest_type(_column(name)).alias(name) for name in raw.columns])
+    classes = raw.select(*[narrowest_type(column_named(name)).alias(name) for name in raw.columns])
     tallies = [
         F.struct(
             F.lit(number).alias("column_no"),
             F.lit(name).alias("column_name"),
-            *[F.count_if(_column(name) == kind).alias(f"{kind}_count") for kind in VALUE_CLASSES],
+            *[F.count_if(column_named(name) == kind).alias(f"{kind}_count") for kind in VALUE_CLASSES],
         )
         for number, name in enumerate(raw.columns, 1)
     ]
@@ -114,10 +115,11 @@ def infer_types(raw: DataFrame) -> DataFrame:
     )
 
 
-def _entries(df: DataFrame, measure: Column) -> DataFrame:
-    return df.agg(measure.alias("entries")).select(F.inline_outer("entries"))
+def with_inferred_types(raw: DataFrame) -> DataFrame:
+    """Give every text column the type that ``infer_types`` finds for it. The types are found when this is called."""
+    columns = infer_types(raw).collect()
+    return raw.select(*[column_named(column.column_name).cast(column.inferred_type) for column in sorted(columns)])
 
 
-def _column(name: str) -> Column:
-    """The top-level column of that name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def _entries(df: DataFrame, measure: Column) -> DataFrame:
+    return df.agg(measure.alias("entries")).select(F.inline_outer("entries"))

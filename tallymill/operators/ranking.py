@@ -45,7 +45,8 @@ def number_rows(
     """
     ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     # Range bounds come from a sample. The checkpoint makes both uses below see the same ranges.
-    ranged = checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}))
+    positions = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
+    ranged = checkpoint(ranged.withColumns(positions))
 
     pieces = ranged.groupBy("_range", *keys).agg(F.count("*").alias("_size"), F.max("_index").alias("_last_index"))
     last_number = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import ratio
 from tallymill.functions.text import list_items
 from tallymill.operators.cleaning import CleaningRules
-from tallymill.sources.csv_files import parse_records, split_records
+from tallymill.sources.csv_records import parse_records, split_records
 from tallymill.sources.tables import MOVIE_COLUMNS
 from tallymill.workspace import checkpoint
 
@@ -82,7 +82,8 @@ def file_quality(files: DataFrame) -> DataFrame:
             F.count_if(LENIENT.keeps_row()).alias("kept_count"),
         )
     )
-    originals = counts.groupBy("digest").agg(F.min("file_id").alias("original_id"))
+    # Spark splits a skewed join, here on a file sent very often, only if neither side ends in an aggregation.
+    originals = checkpoint(counts.groupBy("digest").agg(F.min("file_id").alias("original_id")))
     return counts.join(originals, "digest").select(
         "file_id",
         "record_count",

@@ -13,6 +13,21 @@ from tallymill.sources.tables import MOVIE_COLUMNS
 ORIGIN = ("received_at", "source_file_id")
 
 
+def without_origin(movies: DataFrame) -> DataFrame:
+    """Cleaned rows of the original catalogue as candidates."""
+    no_origin = {"received_at": F.lit(None).cast("timestamp"), "source_file_id": F.lit(None).cast("bigint")}
+    return movies.withColumns(no_origin)
+
+
+def with_delivery_times(records: DataFrame, deliveries: DataFrame | None) -> DataFrame:
+    """Cleaned records with ``file_id`` and ``modified_at`` as candidates. ``deliveries`` overrides the files' times."""
+    received_at = F.col("modified_at")
+    if deliveries is not None:
+        records = records.join(deliveries.select("file_id", "received_at"), "file_id", "left")
+        received_at = F.coalesce("received_at", received_at)
+    return records.select(*MOVIE_COLUMNS, received_at.alias("received_at"), F.col("file_id").alias("source_file_id"))
+
+
 def best_per_movie(candidates: DataFrame) -> DataFrame:
     """One row per ``movie_id``: from the latest delivery, then with most votes, then first by its other columns."""
     others = [name for name in MOVIE_COLUMNS if name not in ("movie_id", "rating_count")]

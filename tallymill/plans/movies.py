@@ -14,6 +14,7 @@ from tallymill.operators.ranking import number_rows, top_k_per_group, top_n
 from tallymill.operators.sketches import group_quantiles
 from tallymill.plans.catalogue import genre_rows
 
+FIRST_YEAR, LAST_YEAR = 2000, 2021
 RANKED_COLUMNS = ("movie_id", "title", "original_title", "year", "rating_score", "rating_count")
 ANALYSIS_COLUMNS = (
     "report",
@@ -54,7 +55,7 @@ def top_rated(movies: DataFrame, min_votes: int = 5000, top: int = 10) -> DataFr
     return top_n(popular, _best_first(popular), top)
 
 
-def yearly_trend(movies: DataFrame, first_year: int = 2000, last_year: int = 2021) -> DataFrame:
+def yearly_trend(movies: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """The number of movies, mean rating and mean vote count of each year in the range, both ends included."""
     return movies.where(F.col("year").between(first_year, last_year)).groupBy("year").agg(*_size_and_means())
 
@@ -70,8 +71,7 @@ def analysis(movies: DataFrame) -> DataFrame:
     reports = {
         "genres": largest_genres(genre_stats(movies)),
         "top": top_rated(movies),
-        # At most one row per year of the range is numbered here.
-        "years": yearly_trend(movies).withColumn("place", F.row_number().over(Window.orderBy("year"))),
+        "years": top_n(yearly_trend(movies), ["year"], LAST_YEAR - FIRST_YEAR + 1),
         "genre_top": number_rows(top_per_genre(movies), [], ["genre", "rank_in_genre"], "place"),
     }
     lines = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]

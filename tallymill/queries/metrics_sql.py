@@ -58,7 +58,8 @@ def latest(keys: str, source: str) -> str:
 def band(value: str, orange: int = 70, red: int = 90) -> str:
     """An expression for the band of ``value``."""
     return f"""
-    CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {orange} THEN 'orange' WHEN {value} < {orange} THEN 'green' END
+    CASE WHEN {value} >= {red} THEN 'red' WHEN {value} >= {orange} THEN 'orange'
+        WHEN {value} < {orange} THEN 'green' END
     """
 
 

@@ -25,11 +25,26 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    if is_local(spark) and not conf.contains("spark.sql.shuffle.partitions"):
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    for key, value in single_machine_settings(spark).items():
+        if not conf.contains(key):
+            spark.conf.set(key, value)
     return spark
 
 
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """SQL settings that suit the few cores and small files of a local session. A cluster gets none."""
+    if not is_local(spark):
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        # By default a stream looks up each file of a batch in a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        # This is also the smallest split. At the default of 4 MB, a well compressed table is read by one core.
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task of the session runs on this machine."""
     return spark.sparkContext.master.startswith("local")

@@ -1,101 +1,109 @@
-"""Multi-line CSV files, read as text columns and written back without loss.
-
-The dialect: a header in each file, commas, LF or CRLF after a record, and double quotes around fields that hold
-commas, line breaks or doubled quotes. Backslashes and spaces are ordinary characters. An empty field is null.
+"""Multi-line CSV files, read as text columns and written back without loss. ``csv_records`` describes the dialect.
 
 Readers return the given columns by position, then:
 
 - ``well_formed``: whether the record had exactly that many fields. Lacking ones are null, surplus ones ignored.
 - ``raw_record``: the text of a malformed record, null for the others.
-- ``source_file`` and ``modified_at``: the path and modification time of the file, if the record came from one.
+- ``source_file`` and ``modified_at``: the path and modification time of its file.
 """
 
+import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    # The default is NUL, which the parser would then swallow inside quotes.
-    "charToEscapeQuoteEscaping": '"',
-    # Spark would guess one line end per file and garble files that mix both, so records are always cut at LF.
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-PARSING = {**DIALECT, "multiLine": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
-
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-NON_EMPTY_RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
+from tallymill.functions.names import column_named
+from tallymill.sources.csv_records import DIALECT, PARSING, parse_records, text_schema, without_return
+from tallymill.sources.csv_splitting import assemble_records
+
+# One task parses a file of this size in less time than it takes to share the file out.
+SMALL_FILE_BYTES = 256 * 1024 * 1024
+# Sharing a file out takes about this many times the work of parsing it in one piece.
+SPLITTING_COST = 5
+# Endings of the compression formats that can only be read from the start.
+UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 # The number that ends a file's name, as in catalog-000042.csv.
 FILE_NUMBER = r"[-_/](-?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 
 
-def read_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, columns: Sequence[str], allow_crlf: bool = True
-) -> DataFrame:
-    """Read a file or a folder of files through ``spark.read`` or ``spark.readStream``, without a shuffle.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], allow_crlf: bool = True) -> DataFrame:
+    """Read a file or a folder of files.
 
-    Files are read in parallel, but each by one task, which streams through it.
+    Most files are parsed by one task each, without a shuffle. A file that would keep one core busy long after the
+    others have finished is split among many tasks instead.
 
-    A carriage return that ends a record's last field is taken as part of the line end, even if it was quoted.
+    A carriage return that ends a record's last field may be taken as part of the line end, even if it was quoted.
     Pass ``allow_crlf=False`` to keep it when the files are known to use LF only.
     """
-    parsed = reader.schema(_schema(columns)).options(header="true", **PARSING).csv(path)
-    well_formed = F.col("raw_record").isNull()
-    fields = [F.col(name) for name in columns]
-    if allow_crlf:
-        # An empty CRLF line parses as a record whose only field is the carriage return.
-        parsed = parsed.where(~(fields[0].eqNullSafe("\r") & F.col("raw_record").rlike('[,"]').eqNullSafe(False)))
-        ends_record = [~well_formed & following.isNull() for following in fields[1:]] + [well_formed]
-        fields = [_without_return(field, last) for field, last in zip(fields, ends_record)]
-    return parsed.select(
-        *[field.alias(name) for field, name in zip(fields, columns)],
-        well_formed.alias("well_formed"),
-        "raw_record",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+    parsed = spark.read.schema(text_schema(columns)).options(header="true", **PARSING).csv(path)
+    is_large = _large_files(parsed, path)
+    if is_large is None:
+        return _as_records(parsed, columns, allow_crlf)
+    shared_out = assemble_records(spark.read.text(path, lineSep="\n").where(is_large))
+    return _as_records(parsed.where(~is_large), columns, allow_crlf).unionByName(
+        parse_records(shared_out, "record", columns)
     )
 
 
-def write_csv(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at ``path`` with ``df`` as CSV files, and return a scan of them with the same types."""
-    df.write.mode("overwrite").options(header="true", **DIALECT).csv(path)
-    written = read_csv(df.sparkSession.read, path, df.columns, allow_crlf=False)
-    return written.select(*[F.col(field.name).cast(field.dataType) for field in df.schema])
+def stream_csv(reader: DataStreamReader, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read the files that arrive in a folder, each by one task."""
+    parsed = reader.schema(text_schema(columns)).options(header="true", **PARSING).csv(path)
+    return _as_records(parsed, columns, allow_crlf=True)
 
 
-def split_records(content: Column) -> Column:
-    """The texts of the records of a whole file held in a column, without its header and its empty lines."""
-    records = F.regexp_extract_all(F.ltrim(content, F.lit(BYTE_ORDER_MARK)), F.lit(NON_EMPTY_RECORD), 0)
-    return F.filter(records, lambda _, position: position > 0)
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Just the columns that the header names, from files that all have the same one."""
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    columns = next(csv.reader(row.value for row in lines.take(1)), None)
+    if not columns:
+        raise ValueError(f"no file at {path} has a header")
+    return read_csv(spark, path, columns).select(*map(column_named, columns))
 
 
-def parse_records(df: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
-    """Replace the column ``record``, the text of one record up to its LF, by its fields."""
-    parsed = df.withColumn(record, F.from_csv(_without_return(F.col(record), F.lit(True)), _schema(columns), PARSING))
-    return parsed.select(
-        *[name for name in df.columns if name != record],
-        *[F.col(record)[name].alias(name) for name in columns],
-        F.col(record)["raw_record"].isNull().alias("well_formed"),
-        F.col(record)["raw_record"].alias("raw_record"),
-    )
+def write_csv(df: DataFrame, path: str) -> DataFrame:
+    """Replace the folder at ``path`` with ``df`` as CSV files, and return a scan of them with the same types."""
+    df.write.mode("overwrite").options(header="true", **DIALECT).csv(path)
+    written = read_csv(df.sparkSession, path, df.columns, allow_crlf=False)
+    return written.select(*[column_named(field.name).cast(field.dataType) for field in df.schema])
 
 
 def file_number(path: Column) -> Column:
     """The id that a delivered file carries at the end of its name. Null if there is none."""
-    return F.regexp_extract(F.concat(F.lit("/"), F.substring_index(path, "/", -1)), FILE_NUMBER, 1).try_cast("bigint")
+    name = F.concat(F.lit("/"), F.substring_index(path, "/", -1))
+    return F.nullif(F.regexp_extract(name, FILE_NUMBER, 1), F.lit("")).try_cast("bigint")
+
+
+def _large_files(scan: DataFrame, path: str) -> Column | None:
+    """A filter for the splittable files that are worth sharing out. None if there are none."""
 
+    def larger_than(size: int) -> Column:
+        return (F.col("_metadata.file_size") > size) & ~F.col("_metadata.file_name").rlike(UNSPLITTABLE)
 
-def _schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in [*columns, "raw_record"])
+    # Filters on a file's size and name are answered from the listing, without reading the files that fail them.
+    if scan.where(larger_than(SMALL_FILE_BYTES)).isEmpty():
+        return None
+    spark = scan.sparkSession
+    total_bytes = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
+    bytes_per_core = total_bytes // spark.sparkContext.defaultParallelism
+    is_large = larger_than(max(SMALL_FILE_BYTES, SPLITTING_COST * bytes_per_core))
+    return None if scan.where(is_large).isEmpty() else is_large
 
 
-def _without_return(text: Column, ends_record: Column) -> Column:
-    shortened = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
-    return F.when(ends_record & text.endswith("\r"), shortened).otherwise(text)
+def _as_records(parsed: DataFrame, columns: Sequence[str], allow_crlf: bool) -> DataFrame:
+    """Finish what Spark's parser has cut at LF."""
+    well_formed = F.col("raw_record").isNull()
+    fields = [column_named(name) for name in columns]
+    if allow_crlf:
+        # An empty CRLF line parses as a record whose only field is the carriage return.
+        parsed = parsed.where(~(fields[0].eqNullSafe("\r") & F.col("raw_record").rlike('[,"]').eqNullSafe(False)))
+        ends_record = [~well_formed & following.isNull() for following in fields[1:]] + [well_formed]
+        fields = [F.when(last, without_return(field)).otherwise(field) for field, last in zip(fields, ends_record)]
+    return parsed.select(
+        *[field.alias(name) for field, name in zip(fields, columns)],
+        well_formed.alias("well_formed"),
+        "raw_record",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+    )

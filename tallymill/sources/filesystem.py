@@ -1,10 +1,22 @@
-"""Listing files on whatever storage the session is configured for."""
+"""Looking at files on whatever storage the session is configured for."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` that holds ``path``, and the path as a Hadoop ``Path``."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI with its scheme."""
+    storage, parsed = hadoop_path(spark, path)
+    return storage.makeQualified(parsed).toUri().toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in matches or ()]
+    storage, parsed = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in storage.globStatus(parsed) or ()]

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.reporting import local_table
 from tallymill.sources.filesystem import find
+from tallymill.workspace import run_through
 
 
 class VersionedTable:
@@ -66,7 +68,7 @@ class VersionedTable:
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return self.spark.createDataFrame([], self._schema)
+            return local_table(self.spark, [], self._schema)
         rows = parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
         if self.keys and len(snapshot) + len(writes) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
@@ -82,7 +84,7 @@ class VersionedTable:
         folder = f"{root}/version={version}"
         if find(self.spark, f"{folder}/_SUCCESS"):
             # A replayed micro-batch must still be computed, or its stream would not commit the state it holds.
-            rows.write.format("noop").mode("append").save()
+            run_through(rows)
         else:
             marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
             rows.write.mode("overwrite").options(**marker).parquet(folder)

@@ -36,7 +36,12 @@ def gauge_window_table(spark: SparkSession, path: str) -> VersionedTable:
 def stream_gauge_windows(
     spark: SparkSession, config: StreamConfig, lateness: timedelta = MAX_LATENESS
 ) -> StreamingQuery:
-    """Summarise each container's memory over five minutes, every 30 seconds."""
+    """Summarise each container's memory over five minutes, every 30 seconds.
+
+    Args:
+        config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
+        lateness: Samples received more than this long after they were taken are left out.
+    """
     table = gauge_window_table(spark, config.table_path)
 
     def upsert(blocks: DataFrame, batch_id: int) -> None:
@@ -59,6 +64,10 @@ def stream_cpu_utilisation(
 
     State is held per CPU, never per node. A point also needs the rates of the node's CPUs that sent nothing in this
     batch, so the rates of points that may still change are kept in a side table.
+
+    Args:
+        config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
+        lateness: Samples received more than this long after they were taken are left out.
     """
 
     def still_open(rates: DataFrame) -> DataFrame:
@@ -89,7 +98,12 @@ def memory_point_table(spark: SparkSession, path: str) -> VersionedTable:
 def stream_memory_utilisation(
     spark: SparkSession, config: StreamConfig, lateness: timedelta = MAX_LATENESS
 ) -> StreamingQuery:
-    """Match each node's two memory gauges, even across batches, and compute its memory use."""
+    """Match each node's two memory gauges, even across batches, and compute its memory use.
+
+    Args:
+        config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
+        lateness: Samples received more than this long after they were taken are left out.
+    """
     matched = nodes.memory_utilisation(_timely_feed(spark, config, lateness))
     return start(matched, config, memory_point_table(spark, config.table_path).write)
 
@@ -106,7 +120,12 @@ def latest_sample_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def stream_top_pods(spark: SparkSession, config: StreamConfig, top: int = pods.TOP_PODS) -> StreamingQuery:
-    """Keep every container's latest sample, in whatever order samples come, and a list of the largest pods."""
+    """Keep every container's latest sample, in whatever order samples come, and a list of the largest pods.
+
+    Args:
+        config: Where Parquet files of metric samples arrive, and where the tables and the progress are kept.
+        top: The number of pods on the list.
+    """
     latest, listing = latest_sample_table(spark, config.table_path), top_pod_table(spark, config.table_path)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
@@ -128,7 +147,8 @@ def _timely_feed(spark: SparkSession, config: StreamConfig, lateness: timedelta)
     feed = config.arriving(spark, "metric_samples").where(~is_late(lateness))
     marked = feed.withWatermark("received_at", interval(lateness + timedelta(seconds=1)))
     event_time = marked.schema["received_at"].metadata
-    return marked.withMetadata("ts", event_time).withColumn("received", F.unix_micros("received_at")).drop("received_at")
+    received = F.unix_micros("received_at")
+    return marked.withMetadata("ts", event_time).withColumn("received", received).drop("received_at")
 
 
 def _changed_blocks(feed: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from tallymill.operators.cleaning import clean
 from tallymill.plans.catalogue import LENIENT
 from tallymill.plans.movies import genre_stats
 from tallymill.reporting import log_values
-from tallymill.sources.csv_files import file_number, read_csv
+from tallymill.sources.csv_files import file_number, stream_csv
 from tallymill.sources.tables import MOVIE_COLUMNS
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
@@ -31,7 +31,7 @@ def stream_movie_clean(spark: SparkSession, config: StreamConfig) -> StreamingQu
         before, after = counts.get["before"], counts.get["after"]
         log_values("Cleaned", batch=batch_id, rows_before=before, rows_after=after, rows_removed=before - after)
 
-    arriving = read_csv(config.reader(spark), config.input_path, MOVIE_COLUMNS)
+    arriving = stream_csv(config.reader(spark), config.input_path, MOVIE_COLUMNS)
     records = arriving.select(file_number(F.col("source_file")).alias("file_id"), *MOVIE_COLUMNS)
     return start(records, config, append, output_mode="append")
 

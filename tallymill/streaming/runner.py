@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallymill.session import overridden
-from tallymill.sources.filesystem import find
+from tallymill.sources.filesystem import find, qualified
 from tallymill.sources.tables import SCHEMAS
 from tallymill.sources.versioned import VersionedTable
 
@@ -23,6 +23,17 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job holds results back for the watermark, so a batch without data would have nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A block of samples takes some 2 KB, so a task can hash this many. Beyond the default of 128 it would sort them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+}
+
+# Also used if the progress is on a mounted disk, where the default file manager starts a process for every rename.
+MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop keeps a checksum of its own beside every file on such a disk.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
@@ -70,11 +81,18 @@ def start(
         # Batch ids would begin at 0 again and be mistaken for replays.
         raise ValueError(f"{config.table_path} was not written with the progress in {config.progress_path}")
 
-    settings = {key: spark.conf.get(key, None) or value for key, value in STREAM_DEFAULTS.items()}
-    if config.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(config.state_partitions)
     trigger = {"processingTime": config.every} if config.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
     # A query copies the session's settings as it starts, so the caller's session can have its own back at once.
-    with overridden(spark, settings):
+    with overridden(spark, _settings(spark, config)):
         return writer.option("checkpointLocation", config.progress_path).start()
+
+
+def _settings(spark: SparkSession, config: StreamConfig) -> dict[str, str]:
+    """The SQL settings for one streaming query."""
+    is_mounted = qualified(spark, config.progress_path).startswith("file:")
+    defaults = STREAM_DEFAULTS | (MOUNTED_DISK_DEFAULTS if is_mounted else {})
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    if config.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(config.state_partitions)
+    return settings

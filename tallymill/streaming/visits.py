@@ -25,10 +25,14 @@ def counter_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def stream_visit_counters(spark: SparkSession, config: StreamConfig, saved_path: str | None = None) -> StreamingQuery:
-    """Keep visit counters current, starting from the saved counters in the folder ``saved_path``.
+    """Keep visit counters current while requests arrive, in any order.
 
     A visit counts once however late its copies come, so the ids seen stay in the state store for good. The saved
     counters enter the state once, as a second stream; from then on a batch touches only the counters it changes.
+
+    Args:
+        config: Where Parquet files of visits arrive, and where the counter table and the progress are kept.
+        saved_path: A folder with the values that the counters start from. Other counters start from 0.
     """
     first_deliveries = keyed(config.arriving(spark, "visits")).dropDuplicates(["visit_id"])
     increments = first_deliveries.select("counter_key", F.lit(1).alias("visits"), F.lit(0).alias("saved_count"))
@@ -54,8 +58,13 @@ def stream_visit_numbers(
 ) -> StreamingQuery:
     """Give every request the value of its counter right after its own increment.
 
-    Requests are expected in the order of ``received_at``; their ids are remembered for the span ``disorder``. A busy
-    counter is numbered by many tasks at once, from the value that a side table holds for the previous batch.
+    Requests are expected in the order of ``received_at``. A busy counter is numbered by many tasks at once, from the
+    value that a side table holds for the previous batch.
+
+    Args:
+        config: Where Parquet files of visits arrive, and where the table and the progress are kept.
+        saved_path: The values that the counters start from. Other counters start from 0.
+        disorder: How far a request may trail the latest one received. Ids are remembered for that long.
     """
     numbered = numbered_visit_table(spark, config.table_path)
     counters = VersionedTable(spark, f"{config.progress_path}/counters", ["counter_key"], SNAPSHOT_EVERY)

@@ -1,4 +1,4 @@
-"""Small tables in which nearly every row is an edge case. All of it, the corrupted text too, is made up for the tests."""
+"""Small tables in which nearly every row is an edge case. All of it, corrupted text too, is made up for the tests."""
 
 import random
 from math import inf, nan
@@ -6,7 +6,8 @@ from math import inf, nan
 from tallymill.plans.feed import CPU_SECONDS, MEMORY_AVAILABLE, MEMORY_TOTAL, WORKING_SET
 from tests.support import MOVIE_HEADER, at
 
-NOT_NUMBERS = [None, "", " ", "NA", "null", "NaN", " NaN", "abc", "7,5", "1e3", ".5", "5.", "7\n", "\t7", "７", "Infinity"]
+PLACEHOLDERS = [None, "", " ", "NA", "null", "NaN", " NaN"]
+NOT_NUMBERS = [*PLACEHOLDERS, "abc", "7,5", "1e3", ".5", "5.", "7\n", "\t7", "７", "Infinity"]
 INTEGERS = ["0", "-0.9", "+7", " 12 ", "007", "2001.0", "2001.50", "5000", "2147483648", "-2147483648", "9" * 20]
 LISTS = [None, "", " ", "NA", "/", "a", "a/a", "a//b/ c /", "\u3000a/b\xa0", "A/a b", "\ta", "😀/～", "None/a"]
 TEXTS = [None, "", " ", "NA", "x", 'say "hi"', "a,b", "two\nlines", "c\r\nd", "end\\", '"', " #pad ", "Ab ab\u3000AB é"]
@@ -78,7 +79,7 @@ def movie_files(rng):
     contents = ["", "", "\ufeff", MOVIE_HEADER, MOVIE_HEADER + "\r\n", *[content(size) for size in (1, 5, 40, 90, 500)]]
     contents += [contents[-2], contents[-3], f"{MOVIE_HEADER}\n777,new,,a,5,2000,,,,,"]
     rng.shuffle(contents)
-    return [(3 * number - 4, "same-name.csv", at(rng.choice([0, 1e-6, 60])), text) for number, text in enumerate(contents)]
+    return [(3 * i - 4, "same-name.csv", at(rng.choice([0, 1e-6, 60])), text) for i, text in enumerate(contents)]
 
 
 def text_lines(rng):
@@ -92,8 +93,10 @@ def metric_samples(rng):
     """Two hours of sparse samples, many of them on or a microsecond off the edges of windows and blocks."""
 
     def sample(metric, value, **labels):
-        seconds = rng.choice([0, 600, 3300, 3600, 6900]) + 30 * rng.randrange(12) + rng.choice([0, 0, 0, 1e-6, -1e-6, 11])
-        absent = {name: rng.choice([None, ""] * 20 + ["stray"]) for name in ("cpu", "mode", "namespace", "pod", "container")}
+        on_grid = rng.choice([0, 600, 3300, 3600, 6900]) + 30 * rng.randrange(12)
+        seconds = on_grid + rng.choice([0, 0, 0, 1e-6, -1e-6, 11])
+        names = ("cpu", "mode", "namespace", "pod", "container")
+        absent = {name: rng.choice([None, ""] * 20 + ["stray"]) for name in names}
         return {
             "metric": metric,
             "instance": rng.choice(["n1", "n1", "n2", "N1"]),
@@ -112,9 +115,13 @@ def metric_samples(rng):
 
     rows = []
     for _ in range(700):
-        pod = {"pod": rng.choice([None, "", "p", "p", "b/p", *"cdefghijklmnoq"]), "namespace": rng.choice([None, "", "a", "a/b"])}
+        pod = {
+            "pod": rng.choice([None, "", "p", "p", "b/p", *"cdefghijklmnoq"]),
+            "namespace": rng.choice([None, "", "a", "a/b"]),
+        }
+        modes = ["idle", "idle", "idle", "user", None]
         rows += [
-            sample(CPU_SECONDS, counter, cpu=rng.choice(["0", "", None]), mode=rng.choice(["idle"] * 3 + ["user", None])),
+            sample(CPU_SECONDS, counter, cpu=rng.choice(["0", "", None]), mode=rng.choice(modes)),
             sample(rng.choice([MEMORY_AVAILABLE, MEMORY_TOTAL]), gauge),
             sample(WORKING_SET, gauge, container=rng.choice([None, "", "app", "app", "side"]), **pod),
         ]
@@ -142,7 +149,10 @@ def digit_images(rng):
 
 
 def training_runs(rng):
-    return [(run, rng.choice(["single", "ddp"]), rng.choice([0, 1, 1, 2, 4]), 2, rng.choice([8, 16, 32]), 0.1) for run in range(16)]
+    return [
+        (run, rng.choice(["single", "ddp"]), rng.choice([0, 1, 1, 2, 4]), 2, rng.choice([8, 16, 32]), 0.1)
+        for run in range(16)
+    ]
 
 
 def batch_losses(rng):

@@ -84,13 +84,15 @@ def test_strict_rules_agree_with_pandas(spark):
 def test_missing_depends_on_the_type_not_the_name(spark):
     rows = [(" ", nan, 0), ("NaN", inf, None), ("\t", None, 1)]
     df = local_table(spark, rows, "`a.b` string, value float, n int")
-    assert rows_of(profiling.missing_profile(df)) == [("a.b", 1, 0.3333, 2), ("n", 1, 0.3333, 3), ("value", 2, 0.6667, 1)]
+    missing = rows_of(profiling.missing_profile(df))
+    assert missing == [("a.b", 1, 0.3333, 2), ("n", 1, 0.3333, 3), ("value", 2, 0.6667, 1)]
     assert rows_of(profiling.nonnull_counts(df)) == [(3, 2, 2)]
     assert [tuple(row)[:2] for row in profiling.describe_schema(df.schema)] == df.dtypes
 
 
 def test_numeric_summary_skips_nan_and_keeps_the_mean_in_range(spark):
-    df = local_table(spark, [(0.1, nan, None), (0.1, 4.0, None), (0.1, None, None)], "same double, one double, none int")
+    rows = [(0.1, nan, None), (0.1, 4.0, None), (0.1, None, None)]
+    df = local_table(spark, rows, "same double, one double, none int")
     assert rows_of(profiling.numeric_summary(df.coalesce(1), df.columns)) == [
         ("none", 0, None, None, None, None),
         ("one", 1, 4.0, None, 4.0, 4.0),

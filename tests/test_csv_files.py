@@ -1,13 +1,15 @@
 """Every way of reading CSV gives back the fields that were written. All file contents are made up for the tests."""
 
 import csv
+import gzip
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.reporting import local_table
-from tallymill.sources import csv_files
+from tallymill.session import overridden
+from tallymill.sources import csv_files, csv_records, csv_splitting
 from tests.awkward import csv_text
 from tests.support import assert_same_rows, rows_of, write_files
 
@@ -36,13 +38,53 @@ def dirty_folder(tmp_path, dirty_files):
 
 
 def test_reading_a_folder(spark, dirty_folder, dirty_files):
-    records = csv_files.read_csv(spark.read, dirty_folder, COLUMNS)
+    records = csv_files.read_csv(spark, dirty_folder, COLUMNS)
     file_id = csv_files.file_number(F.col("source_file"))
     assert_same_rows(rows_of(records, file_id, *COLUMNS, "well_formed"), dirty_files[1])
 
 
+@pytest.fixture
+def tiny_splits(spark, monkeypatch):
+    """Treat files of a few hundred bytes as large, and cut them into chunks shorter than many a record."""
+    monkeypatch.setattr(csv_splitting, "CHUNK_LINES", 3)
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 200)
+    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "7"}):
+        yield
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_a_large_file_is_shared_out_among_tasks(spark, tmp_path, tiny_splits, many_partitions, seed):
+    rng = random.Random(seed)
+    records = [[random_field(rng) for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))] for _ in range(1500)]
+    records.insert(700, ["spans", "a,b,c\n\n1,2,3\r\n" * 60, "splits"])
+    contents = {"large.csv": csv_text(rng, "a,b,c", records), "small.csv": "a,b,c\nx,y,z", "empty.csv": ""}
+    read = csv_files.read_csv(spark, write_files(tmp_path, contents), COLUMNS)
+    expected = [(*[*record, None, None][:3], len(record) == 3) for record in [*records, "xyz"]]
+    assert_same_rows(rows_of(read, *COLUMNS, "well_formed"), expected)
+    assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) < len(records) / 3
+
+
+def test_stray_quotes_read_the_same_in_a_large_file(spark, tmp_path, tiny_splits):
+    lines = ['1,a 5" disk,x', '2,ends in",y', '3,"two\nlines",z', '4,"",""""', '5,x"y"z,"a\n""\nb"']
+    content = "\n".join(["", "a,b,c", *random.Random(1).choices(lines, k=300)])
+    (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(content.encode()))
+    whole = csv_files.read_csv(spark, str(tmp_path / "whole.csv.gz"), COLUMNS)
+    split = csv_files.read_csv(spark, write_files(tmp_path / "plain", {"split.csv": content}), COLUMNS)
+    assert whole.count() == 300
+    assert rows_of(split, *COLUMNS, "well_formed") == rows_of(whole, *COLUMNS, "well_formed")
+
+
+def test_reading_the_header(spark, tmp_path):
+    contents = {"a.csv": "", "b.csv": '\ufeffid,"x,y",z.z\r\n1,2,3'}
+    read = csv_files.read_by_header(spark, write_files(tmp_path, contents))
+    assert (read.columns, rows_of(read)) == (["id", "x,y", "z.z"], [("1", "2", "3")])
+    with pytest.raises(ValueError, match="has a header"):
+        csv_files.read_by_header(spark, str(tmp_path / "a.csv"))
+
+
 def test_reading_one_column_keeps_every_record(spark, dirty_folder, dirty_files):
-    records = csv_files.read_csv(spark.read, dirty_folder, COLUMNS)
+    records = csv_files.read_csv(spark, dirty_folder, COLUMNS)
     assert_same_rows(rows_of(records, "b"), [(row[2],) for row in dirty_files[1]])
     assert records.count() == len(dirty_files[1])
     assert records.where("well_formed").count() == sum(row[-1] for row in dirty_files[1])
@@ -50,17 +92,18 @@ def test_reading_one_column_keeps_every_record(spark, dirty_folder, dirty_files)
 
 def test_reading_files_held_in_a_column(spark, dirty_files):
     files = local_table(spark, list(dirty_files[0].items()), "file_id bigint, content string")
-    texts = files.select("file_id", F.explode(csv_files.split_records(F.col("content"))).alias("record"))
-    records = csv_files.parse_records(texts, "record", COLUMNS)
+    texts = files.select("file_id", F.explode(csv_records.split_records(F.col("content"))).alias("record"))
+    records = csv_records.parse_records(texts, "record", COLUMNS)
     assert_same_rows(rows_of(records, "file_id", *COLUMNS, "well_formed"), dirty_files[1])
 
 
 def test_a_huge_field_is_read_whole(spark, tmp_path):
     field = 'line with "quotes",\n' * 100_000
     content = 'a,b,c\n1,"' + field.replace('"', '""') + '",3\n'
-    from_folder = csv_files.read_csv(spark.read, write_files(tmp_path, {"big.csv": content}), COLUMNS)
-    texts = local_table(spark, [(content,)], "content string").select(F.explode(csv_files.split_records(F.col("content"))))
-    for records in (from_folder, csv_files.parse_records(texts, "col", COLUMNS)):
+    from_folder = csv_files.read_csv(spark, write_files(tmp_path, {"big.csv": content}), COLUMNS)
+    files = local_table(spark, [(content,)], "content string")
+    texts = files.select(F.explode(csv_records.split_records(F.col("content"))))
+    for records in (from_folder, csv_records.parse_records(texts, "col", COLUMNS)):
         assert rows_of(records, *COLUMNS) == [("1", field, "3")]
 
 

@@ -22,8 +22,8 @@ def test_shards_are_equal_and_padded_from_the_start(spark, many_partitions, coun
     order = [row.image_id for row in dealt[:count]]
     assert sorted(order) == list(range(count))
     assert [tuple(row) for row in dealt] == [
-        (1, position % workers, position // workers, position // workers // 2, position >= count, order[position % count])
-        for position in range(count + -count % workers)
+        (1, place % workers, place // workers, place // workers // 2, place >= count, order[place % count])
+        for place in range(count + -count % workers)
     ]
 
 

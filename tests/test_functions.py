@@ -77,7 +77,9 @@ def test_words_match_python(spark, lines):
 
 
 @settings(max_examples=15, deadline=None)
-@given(cells=st.lists(st.text("ab/|. \n\xa0\u3000"), min_size=10), delimiter=st.sampled_from("/|. "), wide=st.booleans())
+@given(
+    cells=st.lists(st.text("ab/|. \n\xa0　"), min_size=10), delimiter=st.sampled_from("/|. "), wide=st.booleans()
+)
 def test_list_items_match_python(spark, cells, delimiter, wide):
     trimmed = [[item.strip(None if wide else " ") for item in cell.split(delimiter)] for cell in cells]
     expected = [[item for item in items if item] for items in trimmed]
