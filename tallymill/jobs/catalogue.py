@@ -11,6 +11,7 @@ from tallymill.plans.catalogue import FLOATING_COLUMNS, LENIENT, MEASURED_COLUMN
 from tallymill.plans.catalogue_merge import best_per_movie, upserts, with_delivery_times, without_origin
 from tallymill.reporting import log_table, log_values
 from tallymill.sources.csv_files import write_csv
+from tallymill.sources.filesystem import check_replaceable
 from tallymill.sources.movies import DEFAULT_INPUT, read_movie_records, read_movies
 from tallymill.sources.tables import MOVIE_COLUMNS, read_as
 from tallymill.sources.versioned import VersionedTable
@@ -54,6 +55,8 @@ def clean_movies(
         output_path: The folder that the cleaned rows replace. Without it nothing is written.
         by_header: Take the columns from the header instead of by position, and carry further ones along.
     """
+    if output_path:
+        check_replaceable(spark, output_path, input_path)
     raw = read_movies(spark, input_path, by_header)
     movies = clean(raw, LENIENT)
     for stage, rows in (("Raw", raw), ("Cleaned", movies)):
@@ -88,10 +91,12 @@ def ingest_movies(spark: SparkSession, input_path: str, table_path: str, quarant
         table_path: The table of the records that have exactly eleven fields. An earlier load is replaced.
         quarantine_path: The table of the other records, with their text and their file. It is replaced too.
     """
+    check_replaceable(spark, table_path, input_path, quarantine_path)
+    check_replaceable(spark, quarantine_path, input_path)
     with cached(read_movie_records(spark, input_path)) as records:
         sound = records.where(F.col("well_formed")).select("file_id", *MOVIE_COLUMNS)
         malformed = records.where(~F.col("well_formed")).select(*sound.columns, "source_file", "raw_record")
-        loaded = Loaded(store(sound, table_path), store(malformed, quarantine_path))
+        loaded = Loaded(store(sound, table_path, replace=True), store(malformed, quarantine_path, replace=True))
     log_values("Loaded", stored=loaded.table.count(), quarantined=loaded.quarantine.count())
     return loaded
 
@@ -103,6 +108,7 @@ def export_movies(spark: SparkSession, table_path: str, output_path: str) -> Dat
         table_path: The raw catalogue as a Parquet table.
         output_path: The folder that the files replace.
     """
+    check_replaceable(spark, output_path, table_path)
     return write_csv(read_as(spark, table_path, "movies_raw"), output_path)
 
 

@@ -8,6 +8,7 @@ from tallymill.operators.timeseries import latest_time
 from tallymill.plans import dashboard
 from tallymill.plans.feed import DASHBOARD_RANGE
 from tallymill.reporting import log_values
+from tallymill.sources.filesystem import check_replaceable
 from tallymill.sources.tables import read_as
 from tallymill.workspace import scratch_path, store
 
@@ -30,6 +31,7 @@ def refresh_dashboard(
     feed = read_as(spark, samples_path, "metric_samples")
     now = now or latest_time(feed)
     points_path = points_path or scratch_path(spark, "dashboard-points")
-    points = store(dashboard.node_points(feed, now, time_range), points_path)
+    check_replaceable(spark, points_path, samples_path)
+    points = store(dashboard.node_points(feed, now, time_range), points_path, replace=True)
     log_values("Dashboard refreshed", now=now.isoformat(), range=time_range, points=points_path)
     return dashboard.node_legends(points).unionByName(dashboard.pod_legends(feed, now))

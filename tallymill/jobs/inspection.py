@@ -13,7 +13,7 @@ def profile_csv(spark: SparkSession, input_path: str, table_path: str | None = N
 
     Args:
         input_path: A CSV file, or a folder of files with the same header.
-        table_path: If it is given, the rows replace this Parquet table, with their inferred types.
+        table_path: A new folder in which to save the rows as Parquet, with their inferred types.
     """
     typed = profiling.with_inferred_types(read_by_header(spark, input_path))
     if table_path:

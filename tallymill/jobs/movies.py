@@ -10,7 +10,6 @@ from tallymill.operators.cleaning import clean
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
 from tallymill.reporting import local_table, log_values
-from tallymill.sources.csv_files import write_csv
 from tallymill.sources.movies import DEFAULT_INPUT, read_movies
 from tallymill.workspace import store
 
@@ -90,7 +89,7 @@ def executor_scaling(
         input_path: A folder of catalogue CSV files.
         executors: The numbers of executors to compare.
         repeats: The runs for each number, of which the median is reported.
-        output_path: If it is given, the timings replace this folder, as CSV.
+        output_path: A new folder in which to save the timings as CSV.
     """
     expected = _largest_genres(read_movies(spark, input_path)).collect()
 
@@ -109,7 +108,7 @@ def executor_scaling(
         "executor_count int, seconds double, speedup double, genre_count int, same_report boolean",
     )
     if output_path:
-        write_csv(timings.coalesce(1), output_path)
+        timings.coalesce(1).write.csv(output_path, header=True)
     return timings
 
 

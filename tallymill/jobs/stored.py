@@ -46,7 +46,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output_path: str | None
     Args:
         name: One of the names that list-queries shows.
         data_dir: The folder that holds each table as NAME.parquet.
-        output_path: If it is given, the result replaces this Parquet table.
+        output_path: A new folder in which to save the result as Parquet.
     """
     result = _look_up(QUERIES, name)(spark, data_dir)
     return store(result, output_path) if output_path else result

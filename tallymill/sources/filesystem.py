@@ -20,3 +20,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     storage, parsed = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(parsed) or ()]
+
+
+def check_replaceable(spark: SparkSession, output_path: str, *other_paths: str) -> None:
+    """Raise ``ValueError`` unless writing over ``output_path`` can destroy nothing but an earlier Spark output.
+
+    ``other_paths`` are the job's inputs and other outputs, which must lie apart from it.
+    """
+    output = qualified(spark, output_path).rstrip("/") + "/"
+    for path in other_paths:
+        other = qualified(spark, path).rstrip("/") + "/"
+        if other.startswith(output) or output.startswith(other):
+            raise ValueError(f"the output {output_path} overlaps {path}")
+    storage, parsed = hadoop_path(spark, output_path)
+    is_empty = not storage.exists(parsed) or not storage.listStatusIterator(parsed).hasNext()
+    if not is_empty and not find(spark, f"{output_path}/{{_SUCCESS,_temporary}}"):
+        raise ValueError(f"{output_path} is not the output of an earlier run, so it will not be replaced")

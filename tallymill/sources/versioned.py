@@ -3,6 +3,9 @@
 Every write goes to its own folder, ``version=N``, and counts once Spark has marked that folder complete. A stream
 uses its batch id as the version, so a batch that is replayed after a crash changes nothing, and a reader never sees
 half a batch. A write costs as much as its own rows, not as much as the table.
+
+A table has one writer at a time. Nothing complete is ever deleted here; the folders before the latest snapshot are
+needed only for reading earlier versions, and may be expired from outside.
 """
 
 import re
@@ -21,6 +24,8 @@ class VersionedTable:
     """A table made of numbered writes.
 
     Args:
+        spark: The session.
+        path: The table's folder.
         keys: The latest write of a key replaces earlier ones. Without keys, writes are appended.
         snapshot_every: After this many writes the current rows are saved as a snapshot, and readers skip all that
             came before it. Leave it out for a table whose rows stop changing soon after they are first written.
@@ -42,29 +47,33 @@ class VersionedTable:
         self.keys = keys
         self.snapshot_every = snapshot_every
         self.retain = retain
-        self._snapshots = f"{self.path}/_snapshots"
         self._schema = schema
+        self._writes = _NumberedFolders(spark, self.path)
+        self._snapshots = _NumberedFolders(spark, f"{self.path}/_snapshots")
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, if there is one."""
-        return max(self._versions(self.path) + self._versions(self._snapshots), default=None)
+        return max(self._writes.versions() + self._snapshots.versions(), default=None)
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Add ``rows``, at most one per key, unless this version has been written already."""
-        self._write_once(rows, self.path, version)
+        self._become_writer(rows.schema)
+        self._writes.write_once(rows, version)
         if self.snapshot_every and version > 0 and version % self.snapshot_every == 0:
             # The snapshot ends before this write, so ``retain`` cannot drop rows that the writer has yet to read.
             self.replace(self.retain(self.read(version - 1)), version - 1)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole content of the table as of ``version``."""
-        self._write_once(rows, self._snapshots, version)
+        self._become_writer(rows.schema)
+        self._snapshots.write_once(rows, version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
-        """The rows after the write numbered ``as_of``, by default after the last one."""
-        snapshot = self._versions(self._snapshots, as_of)[-1:]
-        writes = [version for version in self._versions(self.path, as_of) if not snapshot or version > snapshot[0]]
-        parts = [self._scan(root, found) for root, found in ((self._snapshots, snapshot), (self.path, writes)) if found]
+        """The rows after the write numbered ``as_of``, by default the last. Filters on the keys reach the files."""
+        snapshot = self._snapshots.versions(as_of)[-1:]
+        writes = [version for version in self._writes.versions(as_of) if not snapshot or version > snapshot[0]]
+        needed = ((self._snapshots, snapshot), (self._writes, writes))
+        parts = [folders.scan(versions, self._schema) for folders, versions in needed if versions]
         if not parts:
             if self._schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
@@ -77,23 +86,47 @@ class VersionedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows of one write."""
-        return self._scan(self.path, [version]).drop("version")
+        return self._writes.scan([version], self._schema).drop("version")
+
+    def _become_writer(self, schema: StructType) -> None:
+        """The only writer knows every version, so a long-running stream need not list them all for each batch."""
+        self._schema = schema
+        self._writes.remember()
+        self._snapshots.remember()
+
+
+class _NumberedFolders:
+    """The complete ``version=N`` folders under one root."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._root = root
+        self._remembered: set[int] | None = None
 
-    def _write_once(self, rows: DataFrame, root: str, version: int) -> None:
-        self._schema = rows.schema
-        folder = f"{root}/version={version}"
-        if find(self.spark, f"{folder}/_SUCCESS"):
+    def remember(self) -> None:
+        if self._remembered is None:
+            self._remembered = self._list()
+
+    def versions(self, as_of: int | None = None) -> list[int]:
+        complete = self._list() if self._remembered is None else self._remembered
+        return sorted(version for version in complete if as_of is None or version <= as_of)
+
+    def write_once(self, rows: DataFrame, version: int) -> None:
+        if version in self._remembered:
             # A replayed micro-batch must still be computed, or its stream would not commit the state it holds.
             run_through(rows)
-        else:
-            marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-            rows.write.mode("overwrite").options(**marker).parquet(folder)
-
-    def _versions(self, root: str, as_of: int | None = None) -> list[int]:
-        markers = find(self.spark, f"{root}/version=*/_SUCCESS")
-        versions = sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-        return [version for version in versions if as_of is None or version <= as_of]
-
-    def _scan(self, root: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.option("basePath", root).parquet(*[f"{root}/version={version}" for version in versions])
+            return
+        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        rows.write.mode("overwrite").options(**marker).parquet(self._folder(version))
+        self._remembered.add(version)
+
+    def scan(self, versions: Sequence[int], schema: StructType | str | None) -> DataFrame:
+        reader = self._spark.read.schema(schema) if schema else self._spark.read
+        return reader.option("basePath", self._root).parquet(*map(self._folder, versions))
+
+    def _folder(self, version: int | str) -> str:
+        return f"{self._root}/version={version}"
+
+    def _list(self) -> set[int]:
+        markers = find(self._spark, f"{self._folder('*')}/_SUCCESS")
+        return {int(re.search(r"=(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers}

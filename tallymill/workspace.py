@@ -44,10 +44,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table, by default in the shared folder, and return a scan of that table."""
+def store(df: DataFrame, path: str | None = None, replace: bool = False) -> DataFrame:
+    """Write ``df`` as a Parquet table, by default in the shared folder, and return a scan of that table.
+
+    It is an error if ``path`` exists, unless ``replace`` is set.
+    """
     path = path or scratch_path(df.sparkSession, "table")
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
