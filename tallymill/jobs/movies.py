@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators.cleaning import clean
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
-from tallymill.reporting import local_table, log_values
+from tallymill.reporting import log_values
 from tallymill.sources.movies import DEFAULT_INPUT, read_movies
+from tallymill.sources.tables import local_table
 from tallymill.workspace import store
 
 

@@ -10,7 +10,7 @@ from tallymill.learning.gradients import Momentum, Totals, add_up, gradient_sum,
 from tallymill.learning.inputs import picture, pictures_and_labels
 from tallymill.learning.network import Network
 from tallymill.operators.partitioning import partition_count, use_all_cores
-from tallymill.reporting import local_table
+from tallymill.sources.tables import local_table
 from tallymill.workspace import broadcast_value, cached
 
 

@@ -1,5 +1,6 @@
 """Memory use of pods and containers, from the metric feed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -63,11 +64,11 @@ def container_windows(feed: DataFrame, grid: Grid = GRID) -> DataFrame:
     return window_stats(timeseries.sample_blocks(feed.where(is_container_memory()), CONTAINER_LABELS, grid), grid)
 
 
-def window_stats(blocks: DataFrame, grid: Grid) -> DataFrame:
+def window_stats(blocks: DataFrame, grid: Grid, labels: Sequence[str] = CONTAINER_LABELS) -> DataFrame:
     """``container_windows`` for samples that are already cut into the blocks of ``grid``."""
     return timeseries.sliding_aggregate(
         blocks.withColumn("value", mib(F.col("value"))),
-        CONTAINER_LABELS,
+        labels,
         grid,
         sample_count=F.count("value"),
         min_mib=F.min("value"),

@@ -16,13 +16,13 @@ WORKER = ("run_id", "worker_rank")
 
 def predictions(scores: DataFrame, images: DataFrame) -> DataFrame:
     """The prediction and loss of each run and image that has a finite score for every class and a valid label."""
-    return _judge(scores, images).where(F.col("is_correct").isNotNull())
+    return _against_labels(scores, images).where(F.col("is_correct").isNotNull())
 
 
 def run_accuracy(runs: DataFrame, scores: DataFrame, images: DataFrame) -> DataFrame:
-    """Per run: how many scored images could be judged, how many were right, and their mean loss."""
+    """Per run: how many scored images could be evaluated, how many were right, and their mean loss."""
     totals = (
-        _judge(scores, images)
+        _against_labels(scores, images)
         .groupBy("run_id")
         .agg(
             F.count("is_correct").alias("sample_count"),
@@ -134,8 +134,8 @@ def training_speedup(runs: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def _judge(scores: DataFrame, images: DataFrame) -> DataFrame:
-    """One row per run and scored image. ``is_correct`` and ``loss`` are null where it cannot be judged."""
+def _against_labels(scores: DataFrame, images: DataFrame) -> DataFrame:
+    """One row per run and scored image. ``is_correct`` and ``loss`` are null where it cannot be evaluated."""
     complete = (F.size("scores") == CLASS_COUNT) & F.forall("scores", is_finite)
     scored = scores.distinct().withColumn("scores", F.when(complete, F.col("scores")))
     labels = images.where(has_label()).select("image_id", "label")

@@ -139,7 +139,7 @@ NUMERIC_SUMMARY = f"WITH movies AS ({CLEANED_ROWS})" + " UNION ALL ".join(
 )
 
 CONVERSION_FAULTS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT column_name, cell AS raw_value, CASE
         WHEN NOT {is_decimal("cell")} THEN 'not_a_number'
         WHEN column_name = 'rating_score' THEN NULL
@@ -151,7 +151,7 @@ WITH judged AS (
     WHERE kept AND cell IS NOT NULL
         AND column_name IN ('movie_id', 'rating_score', 'year', 'rating_count', 'collect_count')
 )
-SELECT column_name, raw_value, fault, count(*) AS row_count FROM judged WHERE fault IS NOT NULL GROUP BY ALL
+SELECT column_name, raw_value, fault, count(*) AS row_count FROM checked WHERE fault IS NOT NULL GROUP BY ALL
 """
 
 FILE_QUALITY = f"""

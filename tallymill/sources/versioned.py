@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.reporting import local_table
 from tallymill.sources.filesystem import find
+from tallymill.sources.tables import local_table
 from tallymill.workspace import run_through
 
 

@@ -45,7 +45,7 @@ def stream_gauge_windows(
     table = gauge_window_table(spark, config.table_path)
 
     def upsert(blocks: DataFrame, batch_id: int) -> None:
-        table.write(pods.window_stats(blocks, LIVE_GRID), batch_id)
+        table.write(pods.window_stats(blocks, LIVE_GRID, [*pods.CONTAINER_LABELS, "window"]).drop("window"), batch_id)
 
     feed = _timely_feed(spark, config, lateness).where(pods.is_container_memory())
     return start(_changed_blocks(feed, pods.CONTAINER_LABELS), config, upsert)
@@ -80,7 +80,8 @@ def stream_cpu_utilisation(
 
     def upsert(blocks: DataFrame, batch_id: int) -> None:
         # ``received`` is the same for a whole block, so it can ride along as one more label.
-        rates.write(timeseries.sliding_rate(blocks, [*nodes.CPU_LABELS, "received"], LIVE_GRID), batch_id)
+        changed = timeseries.sliding_rate(blocks, [*nodes.CPU_LABELS, "window", "received"], LIVE_GRID)
+        rates.write(changed.drop("window"), batch_id)
         touched = rates.changes(batch_id).select(*points.keys).distinct()
         current = rates.read(batch_id).join(touched, points.keys, "left_semi")
         points.write(nodes.utilisation_from_idle_rates(current), batch_id)
@@ -152,7 +153,11 @@ def _timely_feed(spark: SparkSession, config: StreamConfig, lateness: timedelta)
 
 
 def _changed_blocks(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """All samples so far of each block that a batch touches, as ``timeseries.sample_blocks`` would give them."""
+    """All samples so far of each block that a batch touches, as ``timeseries.sample_blocks`` would give them.
+
+    They are partitioned by the labels and the block's ``window``. An operator that takes ``window`` for one more label
+    therefore needs no shuffle.
+    """
     held = (
         timeseries.usable_rows(feed, labels)
         .groupBy(*labels, LIVE_GRID.block_window())
@@ -160,4 +165,4 @@ def _changed_blocks(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
     # The values sent for one instant are adjacent and ascending, so the last of them is the sample.
     samples = F.filter("sent", lambda sample, i: ~sample["ts"].eqNullSafe(F.get("sent", i + 1)["ts"]))
-    return held.select(*labels, timeseries.block_end(F.col("window")), "received", F.inline(samples))
+    return held.select(*labels, "window", timeseries.block_end(F.col("window")), "received", F.inline(samples))

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.times import interval
 from tallymill.operators.ranking import number_rows
 from tallymill.plans.visits import keyed
-from tallymill.reporting import local_table
-from tallymill.sources.tables import SCHEMAS, read_as
+from tallymill.sources.tables import SCHEMAS, local_table, read_as
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
 from tallymill.workspace import cached

@@ -86,7 +86,8 @@ def text_lines(rng):
     def line():
         return "".join(rng.choice(SEPARATORS) + rng.choice(WORDS) for _ in range(rng.randrange(6)))
 
-    return [(number, f"f{number // 40}", line()) for number in range(200)] + [(200, "blank", " "), (201, "", "")]
+    lines = [(number, f"f{number // 40}", line()) for number in range(200)]
+    return [(-1, "marked", "\ufeffa"), *lines, (200, "blank", " "), (201, "", "")]
 
 
 def metric_samples(rng):

@@ -11,7 +11,7 @@ from tallymill.operators import profiling
 from tallymill.operators.cleaning import clean, removal_counts
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
-from tallymill.reporting import local_table
+from tallymill.sources.tables import local_table
 from tests.support import assert_same_rows, frame, rows_of
 
 

@@ -7,9 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallymill.reporting import local_table
 from tallymill.session import overridden
 from tallymill.sources import csv_files, csv_records, csv_splitting
+from tallymill.sources.tables import local_table
 from tests.awkward import csv_text
 from tests.support import assert_same_rows, rows_of, write_files
 

@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymill.functions import numbers, scores, text, times
-from tallymill.reporting import local_table
 from tallymill.session import overridden
+from tallymill.sources.tables import local_table
 from tests.support import at, rows_of
 
 

@@ -8,8 +8,8 @@ import pytest
 
 from tallymill.operators.sketches import frequent_items
 from tallymill.queries import metrics, metrics_sql, movies, movies_sql, words, words_sql
-from tallymill.reporting import local_table
 from tallymill.session import overridden
+from tallymill.sources.tables import local_table
 from tests.support import rows_of, run_sql
 
 

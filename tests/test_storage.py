@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallymill import workspace
-from tallymill.reporting import local_table
+from tallymill.sources.tables import local_table
 from tallymill.sources.versioned import VersionedTable
 from tests.support import rows_of
 
