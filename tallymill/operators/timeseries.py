@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
-from tallymill.functions.times import EPOCH, HOUR, floor_time, interval, micros, seconds_between
+from tallymill.functions.times import EPOCH, floor_time, interval, micros, seconds_between
 
 
 @dataclass(frozen=True)
@@ -22,12 +22,13 @@ class Grid:
     Attributes:
         step: Points lie on the multiples of this span.
         lookback: A point ``t`` sees the samples in ``(t - lookback, t]``.
-        block: The span of points that one task evaluates for a series. It does not affect results.
+        block: The span of points that one task evaluates for a series. It does not affect results. Shorter blocks
+            spread a dense series over more tasks, but each also reads the samples of one lookback before it.
     """
 
     step: timedelta = timedelta(seconds=30)
     lookback: timedelta = timedelta(minutes=5)
-    block: timedelta = HOUR
+    block: timedelta = timedelta(minutes=30)
 
     def __post_init__(self) -> None:
         if min(self.step, self.lookback, self.block) <= timedelta(0):

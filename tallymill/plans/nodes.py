@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import Thresholds, band, ratio
-from tallymill.functions.times import HOUR
+from tallymill.functions.times import HOUR, floor_time
 from tallymill.operators import timeseries
 from tallymill.operators.timeseries import Grid
 from tallymill.plans.feed import CPU_SECONDS, GRID, MEMORY_AVAILABLE, MEMORY_TOTAL
@@ -14,6 +14,8 @@ from tallymill.plans.feed import CPU_SECONDS, GRID, MEMORY_AVAILABLE, MEMORY_TOT
 CPU_LABELS = ("instance", "cpu")
 CPU_MODE_LABELS = (*CPU_LABELS, "mode")
 PERCENT_BANDS = Thresholds(orange=70, red=90, decimals=6)
+# A counter's hourly growth is summed from parts, so that several tasks can share a dense series.
+PARTS_OF_AN_HOUR = 4
 
 
 def is_idle_counter() -> Column:
@@ -79,8 +81,8 @@ def cpu_mode_breakdown(feed: DataFrame) -> DataFrame:
     samples = timeseries.distinct_samples(feed.where(F.col("metric") == CPU_SECONDS), CPU_MODE_LABELS)
     hour_total = F.sum("cpu_seconds").over(Window.partitionBy("instance", "hour_start"))
     return (
-        timeseries.increase_per_period(samples, CPU_MODE_LABELS, HOUR)
-        .groupBy("instance", F.col("period_start").alias("hour_start"), "mode")
+        timeseries.increase_per_period(samples, CPU_MODE_LABELS, HOUR / PARTS_OF_AN_HOUR)
+        .groupBy("instance", floor_time(F.col("period_start"), HOUR).alias("hour_start"), "mode")
         .agg(F.sum("increase").alias("cpu_seconds"), F.sum("reset_count").alias("reset_count"))
         .withColumn("mode_share", ratio(F.col("cpu_seconds"), hour_total))
     )
