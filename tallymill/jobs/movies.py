@@ -10,6 +10,7 @@ from tallymill.operators.cleaning import clean
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
 from tallymill.reporting import log_values
+from tallymill.sources.filesystem import check_vacant
 from tallymill.sources.movies import DEFAULT_INPUT, read_movies
 from tallymill.sources.tables import local_table
 from tallymill.workspace import store
@@ -92,6 +93,7 @@ def executor_scaling(
         repeats: The runs for each number, of which the median is reported.
         output_path: A new folder in which to save the timings as CSV.
     """
+    check_vacant(spark, output_path)
     expected = _largest_genres(read_movies(spark, input_path)).collect()
 
     def measure(count: int) -> tuple[float, bool]:
@@ -109,7 +111,7 @@ def executor_scaling(
         "executor_count int, seconds double, speedup double, genre_count int, same_report boolean",
     )
     if output_path:
-        timings.coalesce(1).write.csv(output_path, header=True)
+        timings.coalesce(1).write.csv(output_path, mode="append", header=True)
     return timings
 
 

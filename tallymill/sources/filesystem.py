@@ -22,6 +22,19 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in storage.globStatus(parsed) or ()]
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path``, or only an empty folder."""
+    storage, parsed = hadoop_path(spark, path)
+    return not storage.exists(parsed) or not storage.listStatusIterator(parsed).hasNext()
+
+
+def check_vacant(spark: SparkSession, *paths: str | None) -> None:
+    """Raise ``FileExistsError`` if anything is stored at one of the paths that are given."""
+    for path in filter(None, paths):
+        if not is_vacant(spark, path):
+            raise FileExistsError(f"{path} already holds data")
+
+
 def check_replaceable(spark: SparkSession, output_path: str, *other_paths: str) -> None:
     """Raise ``ValueError`` unless writing over ``output_path`` can destroy nothing but an earlier Spark output.
 
@@ -32,7 +45,5 @@ def check_replaceable(spark: SparkSession, output_path: str, *other_paths: str)
         other = qualified(spark, path).rstrip("/") + "/"
         if other.startswith(output) or output.startswith(other):
             raise ValueError(f"the output {output_path} overlaps {path}")
-    storage, parsed = hadoop_path(spark, output_path)
-    is_empty = not storage.exists(parsed) or not storage.listStatusIterator(parsed).hasNext()
-    if not is_empty and not find(spark, f"{output_path}/{{_SUCCESS,_temporary}}"):
+    if not is_vacant(spark, output_path) and not find(spark, f"{output_path}/{{_SUCCESS,_temporary}}"):
         raise ValueError(f"{output_path} is not the output of an earlier run, so it will not be replaced")

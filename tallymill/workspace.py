@@ -15,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import is_local
+from tallymill.sources.filesystem import check_vacant
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,10 +48,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def store(df: DataFrame, path: str | None = None, replace: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table, by default in the shared folder, and return a scan of that table.
 
-    It is an error if ``path`` exists, unless ``replace`` is set.
+    It is an error if ``path`` already holds data, unless ``replace`` is set.
     """
+    if not replace:
+        check_vacant(df.sparkSession, path)
     path = path or scratch_path(df.sparkSession, "table")
-    df.write.mode("overwrite" if replace else "errorifexists").parquet(path)
+    df.write.mode("overwrite" if replace else "append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
