@@ -1,7 +1,7 @@
 """Intermediate results that outlive any executor.
 
 They are kept in the shared folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave
-that setting out; it then gets a temporary folder that is removed when the process ends.
+that setting out; it then gets a temporary folder. What the library puts there is removed when the process ends.
 """
 
 import atexit
@@ -15,9 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.session import is_local
-from tallymill.sources.filesystem import check_vacant
+from tallymill.sources.filesystem import check_vacant, hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER_NAME = f"scratch-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,8 +36,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. It goes with this process."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``scratch_path`` that is removed after the block."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        storage, parsed = hadoop_path(spark, path)
+        storage.delete(parsed, True)
+
+
+@contextmanager
+def scratch_table(df: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Compute ``df`` once into a Parquet table with these write ``options``, and remove it after the block."""
+    with scratch_folder(df.sparkSession, "table") as path:
+        df.write.options(**options).parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -80,3 +100,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _own_folder(spark: SparkSession) -> str:
+    """The folder that this process makes for itself inside the shared one."""
+    folder = f"{shared_folder(spark)}/{_OWN_FOLDER_NAME}"
+    storage, parsed = hadoop_path(spark, folder)
+    storage.mkdirs(parsed)
+    storage.deleteOnExit(parsed)
+    return folder

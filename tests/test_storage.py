@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallymill import workspace
+from tallymill.sources.filesystem import hadoop_path, is_vacant
 from tallymill.sources.tables import local_table
 from tallymill.sources.versioned import VersionedTable
 from tests.support import rows_of
@@ -71,7 +72,22 @@ def fake_session(master, configured):
 def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(fake_session("yarn", None))
-    assert workspace.scratch_path(fake_session("yarn", "hdfs:///shared/"), "x").startswith("hdfs:///shared/x-")
+    assert workspace.shared_folder(fake_session("yarn", "hdfs:///shared/")) == "hdfs:///shared"
+
+
+def test_scratch_paths_lie_in_a_folder_of_this_process_inside_the_shared_one(spark):
+    own_folder, name = workspace.scratch_path(spark, "x").rsplit("/", 1)
+    assert own_folder.startswith(f"{workspace.shared_folder(spark)}/scratch-") and name.startswith("x-")
+    storage, parsed = hadoop_path(spark, own_folder)
+    was_marked_for_removal = storage.cancelDeleteOnExit(parsed)
+    assert was_marked_for_removal
+
+
+def test_a_scratch_table_lasts_as_long_as_its_block(spark):
+    with workspace.scratch_table(spark.range(5)) as table:
+        files = table.inputFiles()
+        assert table.count() == 5
+    assert files and all(is_vacant(spark, file) for file in files)
 
 
 def test_a_local_session_gets_one_temporary_folder():
