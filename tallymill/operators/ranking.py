@@ -3,8 +3,10 @@
 Every ``order`` should be total, or tie only on rows that are alike, so that results are repeatable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,25 +14,27 @@ from tallymill.workspace import checkpoint
 
 Order = Sequence[Column | str]
 
+# The low bits of monotonically_increasing_id count the rows of a partition.
+_ROW_IN_PARTITION = 2**33 - 1
+
 
 def top_n(df: DataFrame, order: Order, n: int, rank: str = "place") -> DataFrame:
-    """The first ``n`` rows, led by their ``rank`` from 1. Each task passes on only its own best ``n``."""
-    if n > _map_side_limit(df):
-        return top_k_per_group(df, [], order, n, rank)
-    return df.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
+    """The first ``n`` rows, led by their 32-bit ``rank`` from 1. Each task passes on only its own best ``n``."""
+    return top_k_per_group(df.orderBy(*order).limit(n) if n <= _map_side_limit(df) else df, [], order, n, rank)
 
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str = "place") -> DataFrame:
-    """The first ``k`` rows of each group, led by the keys and their ``rank`` from 1.
+    """The first ``k`` rows of each group, led by the keys and their 32-bit ``rank`` from 1.
 
     For a small ``k`` Spark cuts every group to ``k`` rows per task before the shuffle. Beyond the size up to which
-    it does so, the groups are numbered across many tasks instead.
+    it does so, the groups are numbered across many tasks instead. Rows and types are the same either way.
     """
     if k <= _map_side_limit(df):
         ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     else:
         ranked = number_rows(df, keys, order, rank)
-    return ranked.where(F.col(rank) <= k).select(*keys, rank, *[name for name in df.columns if name not in keys])
+    others = [name for name in df.columns if name not in keys]
+    return ranked.where(F.col(rank) <= k).select(*keys, F.col(rank).cast("int"), *others)
 
 
 def number_rows(
@@ -38,28 +42,56 @@ def number_rows(
 ) -> DataFrame:
     """Add ``number``, a 64-bit row number from 1 within each group, or over all rows if there are no ``keys``.
 
-    The rows are sorted into evenly sized ranges, so a huge group spans many tasks. A row's number is its index in
-    its range plus the size of its group's earlier ranges. The sort runs when this function is called.
+    The rows are sorted once into evenly sized ranges, so a huge group spans many tasks, and are counted off inside
+    each range. Only the group that opens a range can have earlier rows, so one carry per range is broadcast. The sort
+    runs when this function is called.
 
     ``after`` continues an earlier numbering: it has one row per group, with the keys and the last ``number`` given.
     """
-    ranged = df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    # Range bounds come from a sample. The checkpoint makes both uses below see the same ranges.
-    positions = {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-    ranged = checkpoint(ranged.withColumns(positions))
-
-    pieces = ranged.groupBy("_range", *keys).agg(F.count("*").alias("_size"), F.max("_index").alias("_last_index"))
-    last_number = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_range"))
+    rows = df.withColumns({"_is_row": F.lit(True), "_weight": F.lit(1).cast("bigint")})
     if after is not None:
-        pieces = _join_on(pieces, after.select(*keys, F.col(number).alias("_start")), keys, "left")
-        last_number += F.coalesce("_start", F.lit(0))
-    shifts = pieces.select("_range", *keys, (last_number - F.col("_last_index")).alias("_shift"))
-    if not keys:
-        # One row per range, so never more than spark.sql.shuffle.partitions.
-        shifts = F.broadcast(shifts)
-
-    numbered = _join_on(ranged, shifts, ["_range", *keys], "inner")
-    return numbered.select(*df.columns, (F.col("_index") + F.col("_shift")).alias(number))
+        earlier = after.select(*keys, F.lit(False).alias("_is_row"), F.col(number).alias("_weight"))
+        rows, order = rows.unionByName(earlier, allowMissingColumns=True), ["_is_row", *order]
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    index = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    ranged = ranged.withColumns({"_range": F.spark_partition_id(), "_index": index})
+    count = _sum_in_group("_weight", keys) if keys or after is not None else F.col("_index") + 1
+    # Range bounds come from a sample. The checkpoint makes all uses below see the same ranges.
+    ranged = checkpoint(ranged.withColumn("_count", count))
+
+    # There is one opening group per range, so neither broadcast exceeds spark.sql.shuffle.partitions rows.
+    openers = F.broadcast(ranged.where("_index = 0").select(*keys))
+    spanning = _join_on(ranged, openers, keys, "semi") if keys else ranged
+    size = F.sum("_weight")
+    carry = F.sum(size).over(Window.partitionBy(*keys).orderBy("_range")) - size
+    carries = F.broadcast(spanning.groupBy("_range", *keys).agg(carry.alias("_carry")).where("_carry != 0"))
+
+    numbered = _join_on(ranged.where("_is_row"), carries, ["_range", *keys], "left")
+    return numbered.select(*df.columns, (F.col("_count") + F.coalesce("_carry", F.lit(0))).alias(number))
+
+
+def _sum_in_group(weight: str, keys: Sequence[str]) -> Column:
+    """The running sum of ``weight`` along a partition, which starts anew wherever the keys change.
+
+    A window would shuffle and sort the rows again, as Spark cannot know that they are grouped already.
+    """
+
+    @F.arrow_udf("bigint")
+    def running_sum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_row, last_sum = None, 0
+        for batch in batches:
+            rows = pa.concat_arrays([batch[:1] if last_row is None else last_row, batch])
+            starts_group = np.zeros(len(rows), np.bool_)
+            for key in rows.flatten()[1:]:
+                starts_group[1:] |= np.diff(key.dictionary_encode(null_encoding="encode").indices) != 0
+            weights = np.append(last_sum, batch.field(0))
+            totals = np.cumsum(weights)
+            first_rows = np.maximum.accumulate(np.arange(len(rows)) * starts_group)
+            sums = totals - (totals - weights)[first_rows]
+            last_row, last_sum = batch[-1:], sums[-1]
+            yield pa.array(sums[1:])
+
+    return F.coalesce(running_sum.asNondeterministic()(F.struct(weight, *keys)), F.lit(0))
 
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
