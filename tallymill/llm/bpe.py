@@ -7,6 +7,7 @@ texts where the split pattern is sure to cut them, and has the ``tokenizers`` li
 import base64
 import codecs
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -59,6 +60,12 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.token_bytes)
 
+    def decode(self, ids: Ragged) -> pa.Array:
+        """The joined bytes of each row of ids. An unknown id gives those of U+FFFD."""
+        table = pa.concat_arrays([self.token_bytes, pa.array(["\ufffd".encode()], pa.large_binary())])
+        is_known = (ids.values >= 0) & (ids.values < len(self))
+        return Ragged(np.where(is_known, ids.values, len(self)), ids.offsets).spell(table).to_binary()
+
 
 def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     """Read a ``.tiktoken`` rank file or a ``tokenizers`` JSON file from ``folder``, by default ``$TOKENIZER_DIR``.
@@ -85,36 +92,27 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     return encoder.column(lambda texts: encoder.encode(Ragged.of_bytes(texts)).to_lists(), text, "array<int>")
 
 
-def encode_with_offsets(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """A struct of ``token_ids`` as in ``encode``, and each token's ``char_starts`` and ``char_ends`` in code points.
+def tokenise(text: Column | str, vocabulary: Vocabulary, offsets: bool = False, decoded: bool = False) -> Column:
+    """A struct of the ``token_ids`` as in ``encode``, and of what else is asked for from the same pass.
 
-    Ends are exclusive. The tokens that share the bytes of one character all cover that character.
+    ``offsets`` adds each token's ``char_starts`` and exclusive ``char_ends`` in code points. The tokens that share the
+    bytes of one character all cover that character. ``decoded`` adds the ``decode_bytes`` of the ids, as a proof.
     """
     encoder = Encoder(vocabulary)
 
     def compute(chunk: pa.Array) -> list[pa.Array]:
         texts = Ragged.of_bytes(chunk)
         ids = encoder.encode(texts)
-        byte_bounds = offsets_of(vocabulary.token_lengths[ids.values])
-        characters_begun = offsets_of(is_in(texts.values, STARTS_CHARACTER))
-        before_text = np.repeat(characters_begun[texts.offsets[:-1]], ids.lengths)
-        starts = characters_begun[byte_bounds[:-1] + 1] - 1 - before_text
-        ends = characters_begun[byte_bounds[1:]] - before_text
-        return [Ragged(values.astype(np.int32), ids.offsets).to_lists() for values in (ids.values, starts, ends)]
+        lists = [ids, *_character_offsets(texts, ids, vocabulary)] if offsets else [ids]
+        return [values.to_lists() for values in lists] + ([vocabulary.decode(ids)] if decoded else [])
 
-    return encoder.column(compute, text, "token_ids array<int>, char_starts array<int>, char_ends array<int>")
+    fields = "token_ids array<int>" + offsets * ", char_starts array<int>, char_ends array<int>"
+    return encoder.column(compute, text, fields + decoded * ", decoded binary")
 
 
 def decode_bytes(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. A null list gives no bytes, and a null or unknown id those of U+FFFD."""
-    unknown = len(vocabulary)
-    table = pa.concat_arrays([vocabulary.token_bytes, pa.array(["\ufffd".encode()], pa.large_binary())])
-
-    def compute(chunk: pa.Array) -> pa.Array:
-        ids, offsets = Ragged.of_lists(chunk)
-        return Ragged(np.where((ids >= 0) & (ids < unknown), ids, unknown), offsets).spell(table).to_binary()
-
-    return chunked(compute, token_ids, "binary")
+    return chunked(lambda lists: vocabulary.decode(Ragged.of_lists(lists)), token_ids, "binary")
 
 
 def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -132,7 +130,7 @@ class Encoder:
         self._memo: dict[str, bytes] = {}
 
     @staticmethod
-    def column(compute, text: Column | str, result_type: str) -> Column:
+    def column(compute: Callable, text: Column | str, result_type: str) -> Column:
         """Apply ``compute`` to valid UTF-8, in chunks large enough for most pieces to repeat within one."""
         return chunked(compute, F.make_valid_utf8(text), result_type, 2 * CHUNK_SIZE)
 
@@ -171,6 +169,15 @@ class Encoder:
         return Ragged(ids, first_tokens).to_binary().to_numpy(zero_copy_only=False).tolist()
 
 
+def _character_offsets(texts: Ragged, ids: Ragged, vocabulary: Vocabulary) -> list[Ragged]:
+    byte_bounds = offsets_of(vocabulary.token_lengths[ids.values])
+    characters_begun = offsets_of(is_in(texts.values, STARTS_CHARACTER))
+    before_text = np.repeat(characters_begun[texts.offsets[:-1]], ids.lengths)
+    starts = characters_begun[byte_bounds[:-1] + 1] - 1 - before_text
+    ends = characters_begun[byte_bounds[1:]] - before_text
+    return [Ragged(values.astype(np.int32), ids.offsets) for values in (starts, ends)]
+
+
 def _safe_cuts(texts: Ragged) -> np.ndarray:
     """Byte positions at which the texts can be cut without changing any match of the split pattern.
 

@@ -47,11 +47,21 @@ def chunked(compute: Callable, column: Column | str, result_type: str, size: int
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
-    holder = f"fields_{uuid.uuid4().hex}"
+    holder = _unused_name()
     held = df.withColumn(holder, struct)
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def where_measured(df: DataFrame, measure: Column, condition: Callable[[Column], Column]) -> DataFrame:
+    """The rows whose ``measure`` meets ``condition``. It is computed once, however often the condition uses it."""
+    holder = _unused_name()
+    return df.withColumn(holder, measure).where(condition(F.col(holder))).drop(holder)
+
+
+def _unused_name() -> str:
+    return f"held_{uuid.uuid4().hex}"
+
+
 def _as_arrow(result: Sequence, arrow_type: pa.DataType) -> pa.Array:
     if pa.types.is_struct(arrow_type):
         fields = [_as_arrow(values, field.type) for values, field in zip(result, arrow_type, strict=True)]

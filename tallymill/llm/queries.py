@@ -1,28 +1,58 @@
 """Each operator applied to the whole tables of a data folder, with compact results that are easy to compare."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, decontamination, interleaving, simhash, token_files
+from tallymill.llm import bpe, decontamination, interleaving, isolation, licenses, quality, simhash, token_files, toxicity
 from tallymill.llm.chunks import with_fields
-from tallymill.llm.settings import RANK_FILE, SHARDS, TOKENIZER_FILE
+from tallymill.llm.labels import Holdout
+from tallymill.llm.settings import DECISION_SCORE, QUALITY_HOLDOUT, RANK_FILE, SHARDS, TOKENIZER_FILE, TOXICITY_HOLDOUT
 from tallymill.llm.tables import read_corpus_table
-from tallymill.workspace import scratch_path
+from tallymill.llm.text_statistics import text_statistics
+from tallymill.workspace import scratch_path, store
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its best ``license`` and that one's ``coverage``, null without any, and all ``matches``."""
+    scanned = _documents(spark, data_dir).select("doc_id", licenses.find_licenses("text").alias("matches"))
+    best = F.get("matches", 0)
+    return scanned.select("doc_id", best["license"].alias("license"), best["coverage"].alias("coverage"), "matches")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, learnt from the labels that are not held out."""
+    measured = _measured(spark, data_dir)
+    model = quality.fit_quality(measured, quality_labels(spark, data_dir))
+    return _predictions(measured, model.score(F.col("statistics")), QUALITY_HOLDOUT)
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule statistics, whether it fails the fixed limits, and whether the forest keeps it too."""
+    measured, statistics = _measured(spark, data_dir), F.col("statistics")
+    rules = isolation.fit_rules(measured, quality_labels(spark, data_dir))
+    return measured.withColumn("anomaly", rules.anomaly(statistics)).select(
+        "doc_id",
+        *[f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+        isolation.fails_base_rules(statistics).alias("base_failed"),
+        rules.keeps(statistics, F.col("anomaly")).alias("kept"),
+        "anomaly",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, learnt from the labels that are not held out."""
+    docs = _documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, toxicity_labels(spark, data_dir))
+    return _predictions(docs, model.score("text"), TOXICITY_HOLDOUT)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, digests of the ids and of their decoding, and the characters they cover."""
     vocabulary = bpe.load_vocabulary(RANK_FILE)
-    encoded = with_fields(_documents(spark, data_dir), bpe.encode_with_offsets("text", vocabulary))
-    digests = encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.coalesce(F.try_element_at("char_ends", F.lit(-1)), F.lit(0)).alias("n_covered_chars"),
-        "token_ids",
-    )
-    decoded = F.sha2(bpe.decode_bytes("token_ids", vocabulary), 256).alias("decoded_sha256")
-    return digests.select("doc_id", "n_tokens", "ids_sha256", decoded, "n_covered_chars")
+    encoded = with_fields(_documents(spark, data_dir), bpe.tokenise("text", vocabulary, offsets=True))
+    covered = F.coalesce(F.try_element_at("char_ends", F.lit(-1)), F.lit(0)).alias("n_covered_chars")
+    summarised = encoded.select("doc_id", "token_ids", covered)
+    return summarised.select("doc_id", *token_digests("token_ids", bpe.decode_bytes("token_ids", vocabulary)), "n_covered_chars")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +92,34 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def token_digests(token_ids: str, decoded: Column | str) -> list[Column]:
+    """The number of ids, the SHA-256 of them as decimals joined by spaces, and that of the bytes they decode to."""
+    return [
+        F.size(token_ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col(token_ids).cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(decoded, 256).alias("decoded_sha256"),
+    ]
+
+
+def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels that may be learnt from."""
+    return QUALITY_HOLDOUT.training_labels(read_corpus_table(spark, data_dir, "labels"), "quality")
+
+
+def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity labels that may be learnt from."""
+    return TOXICITY_HOLDOUT.training_labels(read_corpus_table(spark, data_dir, "labels"), "toxic")
+
+
+def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored statistics serve both the fit and the scores, so the texts are read once."""
+    return store(_documents(spark, data_dir).select("doc_id", text_statistics("text").alias("statistics")))
+
+
+def _predictions(docs: DataFrame, score: Column, holdout: Holdout) -> DataFrame:
+    scored = docs.select("doc_id", holdout.contains().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")

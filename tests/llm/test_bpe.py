@@ -64,10 +64,12 @@ def test_offsets_are_those_of_the_library(spark):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     tokenizer.encode_special_tokens = True
     docs = with_clashes(documents(spark, TRICKY), "token_ids", "char_ends")
-    for row in by_id(with_fields(docs, bpe.encode_with_offsets("text", bpe.load_vocabulary(TOKENIZER_FILE)))).values():
+    tokens = bpe.tokenise("text", bpe.load_vocabulary(TOKENIZER_FILE), offsets=True, decoded=True)
+    for row in by_id(with_fields(docs, tokens)).values():
         wanted = tokenizer.encode(row["text"] or "", add_special_tokens=False)
         assert row["token_ids"] == wanted.ids and row["odd.name"] == "mine"
         assert list(zip(row["char_starts"], row["char_ends"])) == wanted.offsets
+        assert row["decoded"].decode() == (row["text"] or "")
 
 
 def test_decoding_split_characters_and_unknown_ids(spark, vocabulary, expected_ids):
