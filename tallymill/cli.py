@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.jobs import catalogue, dashboard, digits, inspection, movies, stored, words
-from tallymill.reporting import format_table
+from tallymill.reporting import format_table, in_reading_order
 from tallymill.session import build_session
 from tallymill.streaming import metrics as live_metrics
 from tallymill.streaming import movies as live_movies
@@ -30,10 +30,12 @@ JOBS = (
     inspection.profile_csv,
     catalogue.ingest_movies,
     catalogue.clean_movies,
+    catalogue.load_exports,
     catalogue.merge_movies,
     catalogue.export_movies,
     movies.analyse_movies,
     movies.movie_sql,
+    movies.genre_pairs,
     movies.genre_report,
     movies.strict_genre_report,
     movies.executor_scaling,
@@ -79,7 +81,8 @@ def run(spark: SparkSession, options: Mapping[str, Any]) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        rows = result.take(options["show"] + 1)
+        # A user's own SQL brings its own order.
+        rows = (result if options["job"] is movies.movie_sql else in_reading_order(result)).take(options["show"] + 1)
         print(format_table(rows[: options["show"]]))
         if len(rows) > options["show"]:
             print(f"(first {options['show']} rows; see --show)")
@@ -141,8 +144,6 @@ def _reading(kind: Any) -> dict[str, Any]:
         return {"action": "store_true"}
     if get_origin(kind) is Literal:
         return {"choices": get_args(kind)}
-    if get_origin(kind) is Sequence:
-        return {"nargs": "+", **_reading(get_args(kind)[0])}
     return {"type": {datetime: datetime.fromisoformat, timedelta: time_span}.get(kind, kind)}
 
 

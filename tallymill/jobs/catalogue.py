@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import profiling
 from tallymill.operators.cleaning import clean
-from tallymill.plans.catalogue import FLOATING_COLUMNS, LENIENT, MEASURED_COLUMNS
+from tallymill.plans.catalogue import FLOATING_COLUMNS, LENIENT, MEASURED_COLUMNS, REQUIRED_COLUMNS
 from tallymill.plans.catalogue_merge import best_per_movie, upserts, with_delivery_times, without_origin
 from tallymill.reporting import log_table, log_values
-from tallymill.sources.csv_files import write_csv
+from tallymill.sources.csv_files import open_csv, write_csv
+from tallymill.sources.csv_records import is_well_formed, lacking_columns
 from tallymill.sources.filesystem import check_replaceable
-from tallymill.sources.movies import DEFAULT_INPUT, read_movie_records, read_movies
+from tallymill.sources.movies import DEFAULT_INPUT, file_id, further_fields, movie_records, read_movies
 from tallymill.sources.tables import MOVIE_COLUMNS, read_as
 from tallymill.sources.versioned import VersionedTable
 from tallymill.workspace import cached, run_through, store
@@ -53,7 +54,7 @@ def clean_movies(
     Args:
         input_path: A CSV file or a folder of them.
         output_path: The folder that the cleaned rows replace. Without it nothing is written.
-        by_header: Take the columns from the header instead of by position, and carry further ones along.
+        by_header: Carry along any further columns that the headers name.
     """
     if output_path:
         check_replaceable(spark, output_path, input_path)
@@ -88,19 +89,48 @@ def ingest_movies(spark: SparkSession, input_path: str, table_path: str, quarant
 
     Args:
         input_path: A CSV file or a folder of them.
-        table_path: The table of the records that have exactly eleven fields. An earlier load is replaced.
+        table_path: The table of the records with exactly the eleven columns. An earlier load is replaced.
         quarantine_path: The table of the other records, with their text and their file. It is replaced too.
     """
     check_replaceable(spark, table_path, input_path, quarantine_path)
     check_replaceable(spark, quarantine_path, input_path)
-    with cached(read_movie_records(spark, input_path)) as records:
-        sound = records.where(F.col("well_formed")).select("file_id", *MOVIE_COLUMNS)
-        malformed = records.where(~F.col("well_formed")).select(*sound.columns, "source_file", "raw_record")
+    has_every_column = (F.size("header") == len(MOVIE_COLUMNS)) & (F.size(lacking_columns(MOVIE_COLUMNS)) == 0)
+    raw_record = F.when(~(has_every_column & is_well_formed()), F.col("record")).alias("raw_record")
+    parsed = movie_records(open_csv(spark, input_path)).select("file_id", *MOVIE_COLUMNS, "source_file", raw_record)
+    with cached(parsed) as records:
+        sound = records.where(F.col("raw_record").isNull()).select("file_id", *MOVIE_COLUMNS)
+        malformed = records.where(F.col("raw_record").isNotNull())
         loaded = Loaded(store(sound, table_path, replace=True), store(malformed, quarantine_path, replace=True))
     log_values("Loaded", stored=loaded.table.count(), quarantined=loaded.quarantine.count())
     return loaded
 
 
+def load_exports(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> Loaded:
+    """Clean exports whose headers differ into one table, and quarantine the files that lack a required column.
+
+    Columns are bound by name. The non-null values of a record's further columns are kept in extra_values, under the
+    sorted extra_names.
+
+    Args:
+        input_path: A CSV file or a folder of them.
+        table_path: The table of the cleaned rows. An earlier load is replaced.
+        quarantine_path: The table of the refused files, with the columns that each lacks. It is replaced too.
+    """
+    check_replaceable(spark, table_path, input_path, quarantine_path)
+    check_replaceable(spark, quarantine_path, input_path)
+    files, counts = open_csv(spark, input_path), Observation()
+    checked = files.headers.select(file_id(), "source_file", lacking_columns(REQUIRED_COLUMNS).alias("lacking_columns"))
+    refused = store(checked.where(F.size("lacking_columns") > 0), quarantine_path, replace=True)
+    # The records of a refused file have no value in a required column, so cleaning removes them.
+    records = movie_records(files).observe(counts, F.count("*").alias("rows"))
+    cleaned = clean(records, LENIENT).select("file_id", *MOVIE_COLUMNS, further_fields().alias("further"))
+    extras = {"extra_names": F.col("further.name"), "extra_values": F.col("further.value")}
+    table = store(cleaned.withColumns(extras).drop("further"), table_path, replace=True)
+    before, after = counts.get["rows"], table.count()
+    log_values("Loaded", rows_before=before, rows_after=after, rows_removed=before - after, refused=refused.count())
+    return Loaded(table, refused)
+
+
 def export_movies(spark: SparkSession, table_path: str, output_path: str) -> DataFrame:
     """Export the raw catalogue as CSV files, and return what reading them back gives.
 
@@ -132,7 +162,7 @@ def merge_movies(
     Args:
         input_path: The exports, a CSV file or a folder of them.
         table_path: The catalogue table.
-        quarantine_path: The table that cleaned records without a usable id are added to.
+        quarantine_path: The table that cleaned records without a usable id are added to, once per delivered file.
         base_path: The raw catalogue from which the table is built if it does not exist yet.
         deliveries_path: The log that says when each file was received. Without it, its modification time counts.
     """
@@ -148,10 +178,11 @@ def merge_movies(
         table.write(best_per_movie(base).withColumn("outcome", F.lit("kept")), version)
 
     deliveries = read_as(spark, deliveries_path, "movie_files") if deliveries_path else None
-    records = read_movie_records(spark, input_path).select(*MOVIE_COLUMNS, "file_id", "modified_at")
+    records = movie_records(open_csv(spark, input_path)).select(*MOVIE_COLUMNS, "file_id", "modified_at")
     with cached(clean(records, LENIENT)) as cleaned:
         exported = with_delivery_times(cleaned, deliveries)
-        quarantine.write(exported.where(unidentified), version + 1)
+        not_yet_quarantined = exported.where(unidentified).exceptAll(quarantine.read())
+        quarantine.write(not_yet_quarantined, quarantine.latest_version() + 1)
         table.write(upserts(table.read(version), exported), version + 1)
     return Loaded(table.read(), quarantine.read())
 

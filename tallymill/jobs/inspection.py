@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators import profiling
-from tallymill.sources.csv_files import read_by_header
+from tallymill.sources.csv_files import open_csv
 from tallymill.workspace import store
 
 
@@ -12,10 +12,10 @@ def profile_csv(spark: SparkSession, input_path: str, table_path: str | None = N
     """Infer the type of every column of CSV files, and report how much of each is missing.
 
     Args:
-        input_path: A CSV file, or a folder of files with the same header.
+        input_path: A CSV file or a folder of them. A column that a file lacks is missing in its rows.
         table_path: A new folder in which to save the rows as Parquet, with their inferred types.
     """
-    typed = profiling.with_inferred_types(read_by_header(spark, input_path))
+    typed = profiling.with_inferred_types(open_csv(spark, input_path).table())
     if table_path:
         typed = store(typed, table_path)
     types = F.create_map(*[F.lit(text) for name_and_type in typed.dtypes for text in name_and_type])

@@ -1,35 +1,56 @@
 """Reports straight from catalogue CSV files."""
 
 import time
-from collections.abc import Callable, Sequence
-from statistics import median
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import ratio
 from tallymill.operators.cleaning import clean
 from tallymill.plans import movies
 from tallymill.plans.catalogue import LENIENT, STRICT, genre_rows
 from tallymill.reporting import log_values
-from tallymill.sources.filesystem import check_vacant
 from tallymill.sources.movies import DEFAULT_INPUT, read_movies
 from tallymill.sources.tables import local_table
 from tallymill.workspace import store
 
-
-def analyse_movies(spark: SparkSession, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
+TIMINGS_SCHEMA = "executor_count int, seconds double"
+
+# Only the genres of one movie are paired, and only one row per pair of genres is ordered.
+GENRE_PAIRS_SQL = """
+WITH listed AS (SELECT movie_id, collect_set(genre) AS genres FROM genre_movies WHERE movie_id IS NOT NULL GROUP BY 1),
+shared AS (
+    SELECT genre_a, genre_b, count(*) AS movie_count
+    FROM listed LATERAL VIEW explode(genres) AS genre_a LATERAL VIEW explode(genres) AS genre_b
+    WHERE genre_a < genre_b
+    GROUP BY genre_a, genre_b
+),
+sizes AS (SELECT genre, double(count(*)) AS size FROM listed LATERAL VIEW explode(genres) AS genre GROUP BY genre)
+SELECT
+    row_number() OVER (ORDER BY movie_count DESC, genre_a, genre_b) AS place,
+    genre_a,
+    genre_b,
+    movie_count,
+    movie_count * (SELECT double(count(DISTINCT movie_id)) FROM movies) / (a.size * b.size) AS lift
+FROM shared JOIN sizes a ON a.genre = genre_a JOIN sizes b ON b.genre = genre_b
+"""
+
+
+def analyse_movies(spark: SparkSession, input_path: str = DEFAULT_INPUT) -> DataFrame:
     """Report the largest genres, the best movies, the yearly trend and the best movies of each genre.
 
-    The files are parsed once, into Parquet. The cleaned rows and their genre rows stay available for further SQL as
-    the views ``movies`` and ``genre_movies``.
+    The files are parsed once, and only the columns that the reports read are kept. The whole cleaned rows and their
+    genre rows stay available for further SQL as the views ``movies`` and ``genre_movies``.
 
     Args:
         input_path: A catalogue CSV file or a folder of them.
-        by_header: Take the columns from the header instead of by position.
     """
-    cleaned = store(clean(read_movies(spark, input_path, by_header), LENIENT))
+    cleaned = clean(read_movies(spark, input_path), LENIENT)
     _create_views(cleaned)
-    log_values("Analysing", cleaned_rows=cleaned.count())
-    return movies.analysis(cleaned)
+    analysed = store(cleaned.select(*movies.ANALYSED_COLUMNS))
+    log_values("Analysing", cleaned_rows=analysed.count())
+    return movies.analysis(analysed)
 
 
 def movie_sql(spark: SparkSession, sql: str, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
@@ -38,28 +59,45 @@ def movie_sql(spark: SparkSession, sql: str, input_path: str = DEFAULT_INPUT, by
     Args:
         sql: A query on the views movies, with one row per record, and genre_movies, with one per listed genre.
         input_path: A catalogue CSV file or a folder of them.
-        by_header: Take the columns from the header instead of by position.
+        by_header: Also offer any further columns that the headers name.
     """
     _create_views(clean(read_movies(spark, input_path, by_header), LENIENT))
     return spark.sql(sql)
 
 
+def genre_pairs(spark: SparkSession, input_path: str = DEFAULT_INPUT) -> DataFrame:
+    """Report which genres share movies, and their lift: how many times more often than by chance.
+
+    A movie is an id, with every genre that any of its records lists. The report is SQL on the views of movie-sql.
+
+    Args:
+        input_path: A catalogue CSV file or a folder of them.
+    """
+    report = store(movie_sql(spark, GENRE_PAIRS_SQL, input_path))
+    for pair in report.orderBy("place").toLocalIterator():
+        log_values("Genre pair", **pair.asDict())
+    return report
+
+
 def genre_report(
-    spark: SparkSession, input_path: str = DEFAULT_INPUT, executors: str = "unknown", by_header: bool = False
+    spark: SparkSession, input_path: str = DEFAULT_INPUT, executors: int | None = None, timings_path: str | None = None
 ) -> DataFrame:
     """Report the fifteen largest genres with their mean rating and vote count, and log the seconds it took.
 
     Args:
         input_path: A catalogue CSV file or a folder of them.
-        executors: A label for the size of the cluster, logged with the time so that runs can be compared.
-        by_header: Take the columns from the header instead of by position.
+        executors: The size of the cluster, noted with the time. By default, spark.executor.instances or else 1.
+        timings_path: A table to which the time is added, for executor-scaling to compare.
     """
-    report, seconds = _timed(lambda: _largest_genres(read_movies(spark, input_path, by_header)))
+    executors = executors or int(spark.conf.get("spark.executor.instances", "1"))
+    report, seconds = _timed(lambda: _largest_genres(read_movies(spark, input_path)))
     log_values("Genre report", executors=executors, seconds=seconds)
+    if timings_path:
+        local_table(spark, [(executors, seconds)], TIMINGS_SCHEMA).write.mode("append").parquet(timings_path)
     return report
 
 
-def strict_genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT, by_header: bool = False) -> DataFrame:
+def strict_genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT) -> DataFrame:
     """Report the largest genres under the strict cleaning rules, and log the seconds it took.
 
     Placeholders such as NA count as null, a record needs a readable year and score, genres are trimmed of all white
@@ -67,52 +105,22 @@ def strict_genre_report(spark: SparkSession, input_path: str = DEFAULT_INPUT, by
 
     Args:
         input_path: A catalogue CSV file or a folder of them.
-        by_header: Take the columns from the header instead of by position.
     """
-    report, seconds = _timed(lambda: _strictly_largest_genres(read_movies(spark, input_path, by_header)))
+    report, seconds = _timed(lambda: _strictly_largest_genres(read_movies(spark, input_path)))
     log_values("Strict genre report", seconds=seconds)
     return report
 
 
-def executor_scaling(
-    spark: SparkSession,
-    input_path: str = DEFAULT_INPUT,
-    executors: Sequence[int] = (1, 2),
-    repeats: int = 1,
-    output_path: str | None = None,
-) -> DataFrame:
-    """Time the genre report on different numbers of single-core executors, with the speed-up over the first.
-
-    A running application cannot give up its executors, so each run is confined to that many tasks at a time instead.
-    An untimed run on the whole cluster first warms caches and generated code, and gives the report that each timed
-    run must repeat.
+def executor_scaling(spark: SparkSession, timings_path: str) -> DataFrame:
+    """Compare past runs of the genre report: the median time by executors, and the speed-up over the fewest.
 
     Args:
-        input_path: A folder of catalogue CSV files.
-        executors: The numbers of executors to compare.
-        repeats: The runs for each number, of which the median is reported.
-        output_path: A new folder in which to save the timings as CSV.
+        timings_path: The table to which runs of genre-report on clusters of different sizes added their times.
     """
-    check_vacant(spark, output_path)
-    expected = _largest_genres(read_movies(spark, input_path)).collect()
-
-    def measure(count: int) -> tuple[float, bool]:
-        runs = [_timed(lambda: _largest_genres(read_movies(spark, input_path).coalesce(count))) for _ in range(repeats)]
-        return median(seconds for _, seconds in runs), all(report.collect() == expected for report, _ in runs)
-
-    measured = {count: measure(count) for count in executors}
-    baseline = measured[executors[0]][0]
-    timings = local_table(
-        spark,
-        [
-            (count, seconds, baseline / seconds if seconds else 0.0, len(expected), same_report)
-            for count, (seconds, same_report) in measured.items()
-        ],
-        "executor_count int, seconds double, speedup double, genre_count int, same_report boolean",
-    )
-    if output_path:
-        timings.coalesce(1).write.csv(output_path, mode="append", header=True)
-    return timings
+    timings = spark.read.schema(TIMINGS_SCHEMA).parquet(timings_path)
+    medians = timings.groupBy("executor_count").agg(F.count("*").alias("runs"), F.median("seconds").alias("seconds"))
+    baseline = medians.agg(F.min_by("seconds", "executor_count")).scalar()
+    return medians.withColumn("speedup", ratio(baseline, F.col("seconds")))
 
 
 def _create_views(cleaned: DataFrame) -> None:

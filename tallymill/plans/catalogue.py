@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import ratio
 from tallymill.functions.text import list_items
 from tallymill.operators.cleaning import CleaningRules
-from tallymill.sources.csv_records import parse_records, split_records
+from tallymill.sources import csv_records
 from tallymill.sources.tables import MOVIE_COLUMNS
 from tallymill.workspace import checkpoint
 
@@ -69,16 +69,15 @@ def compare_rules(raw: DataFrame) -> DataFrame:
 
 def file_quality(files: DataFrame) -> DataFrame:
     """For each archived delivery (``file_id``, ``content``): its record counts, and the earlier file it repeats."""
-    texts = files.withColumn("digest", F.sha2("content", 256)).select(
-        "file_id", "digest", F.posexplode_outer(split_records(F.col("content"))).alias("record_no", "record")
-    )
+    digested = files.select("file_id", "content", F.sha2("content", 256).alias("digest"))
+    records = csv_records.with_fields(csv_records.split_files(digested, keep_empty=True))
     # Contents are parsed and hashed once; only one short row per file is kept and shuffled.
     counts = checkpoint(
-        parse_records(texts, "record", MOVIE_COLUMNS)
+        records.select("*", *csv_records.named_fields(REQUIRED_COLUMNS))
         .groupBy("file_id", "digest")
         .agg(
-            F.count("record_no").alias("record_count"),
-            F.count_if(~F.col("well_formed")).alias("malformed_count"),
+            F.count("record").alias("record_count"),
+            F.count_if(~csv_records.is_well_formed()).alias("malformed_count"),
             F.count_if(LENIENT.keeps_row()).alias("kept_count"),
         )
     )
@@ -92,3 +91,26 @@ def file_quality(files: DataFrame) -> DataFrame:
         ratio(F.col("kept_count"), F.col("record_count")).alias("kept_ratio"),
         F.nullif("original_id", "file_id").alias("copy_of"),
     )
+
+
+def header_check(files: DataFrame) -> DataFrame:
+    """Compare the header of each archived delivery (``file_id``, ``content``) with the catalogue's columns.
+
+    The ``status`` is 'empty' without a header, 'refused' if a required column is lacking, 'standard' for exactly the
+    catalogue's columns in their order, and else 'mapped'. Nothing after the header is parsed.
+    """
+    header, standard = F.col("header"), F.lit(list(MOVIE_COLUMNS))
+    names = F.coalesce(header, F.array())
+    status = (
+        F.when(header.isNull(), "empty")
+        .when(F.size(csv_records.lacking_columns(REQUIRED_COLUMNS)) > 0, "refused")
+        .when(header == standard, "standard")
+        .otherwise("mapped")
+    )
+    return files.withColumn("header", csv_records.header_of(F.col("content"))).select(
+        "file_id",
+        status.alias("status"),
+        csv_records.lacking_columns(MOVIE_COLUMNS).alias("missing_columns"),
+        F.array_except(names, standard).alias("extra_columns"),
+        (F.array_intersect(names, standard) != F.array_intersect(standard, names)).alias("reordered"),
+    )

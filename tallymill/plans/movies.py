@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import rounded_mean
 from tallymill.functions.text import list_items, words
-from tallymill.operators.ranking import number_rows, top_k_per_group, top_n
+from tallymill.operators.ranking import top_k_per_group, top_n
 from tallymill.operators.sketches import group_quantiles
 from tallymill.plans.catalogue import genre_rows
 
 FIRST_YEAR, LAST_YEAR = 2000, 2021
 RANKED_COLUMNS = ("movie_id", "title", "original_title", "year", "rating_score", "rating_count")
+ANALYSED_COLUMNS = (*RANKED_COLUMNS, "collect_count", "genres")
 ANALYSIS_COLUMNS = (
     "report",
     "place",
@@ -72,7 +73,7 @@ def analysis(movies: DataFrame) -> DataFrame:
         "genres": largest_genres(genre_stats(movies)),
         "top": top_rated(movies),
         "years": top_n(yearly_trend(movies), ["year"], LAST_YEAR - FIRST_YEAR + 1),
-        "genre_top": number_rows(top_per_genre(movies), [], ["genre", "rank_in_genre"], "place"),
+        "genre_top": _top_per_genre_in_places(movies),
     }
     lines = [rows.withColumn("report", F.lit(name)) for name, rows in reports.items()]
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), lines)
@@ -175,3 +176,11 @@ def _best_first(movies: DataFrame) -> list[Column]:
 
 def _distinct_items(column: str) -> Column:
     return F.array_distinct(list_items(F.col(column)))
+
+
+def _top_per_genre_in_places(movies: DataFrame, top: int = 3) -> DataFrame:
+    """``top_per_genre`` with a ``place`` that runs through the genres in order. Only a count per genre is ordered."""
+    listed = F.least(F.count("*"), F.lit(top))
+    before = (F.sum(listed).over(Window.orderBy("genre")) - listed).alias("before")
+    placed = top_per_genre(movies, top).join(genre_rows(movies).groupBy("genre").agg(before), "genre")
+    return placed.withColumn("place", F.col("before") + F.col("rank_in_genre")).drop("before")

@@ -50,6 +50,11 @@ def movie_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.file_quality(read_table(spark, data_dir, "movie_files"))
 
 
+def movie_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each export: whether it can be loaded, and the columns that its header lacks, adds or reorders."""
+    return catalogue.header_check(read_table(spark, data_dir, "movie_exports"))
+
+
 def movie_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalogue after an export to CSV in the shared folder and back."""
     return export_movies(spark, table_path(data_dir, "movies_raw"), scratch_path(spark, "export"))

@@ -1,71 +1,102 @@
-"""Multi-line CSV files, read as text columns and written back without loss. ``csv_records`` describes the dialect.
+"""Multi-line CSV files, each read by its own header, and written back without loss. ``csv_records`` has the dialect."""
 
-Readers return the given columns by position, then:
-
-- ``well_formed``: whether the record had exactly that many fields. Lacking ones are null, surplus ones ignored.
-- ``raw_record``: the text of a malformed record, null for the others.
-- ``source_file`` and ``modified_at``: the path and modification time of its file.
-"""
-
-import csv
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.names import column_named
-from tallymill.sources.csv_records import DIALECT, PARSING, parse_records, text_schema, without_return
-from tallymill.sources.csv_splitting import assemble_records
-
-# One task parses a file of this size in less time than it takes to share the file out.
-SMALL_FILE_BYTES = 256 * 1024 * 1024
-# Sharing a file out takes about this many times the work of parsing it in one piece.
-SPLITTING_COST = 5
-# Endings of the compression formats that can only be read from the start.
-UNSPLITTABLE = r"\.(deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+from tallymill.sources.csv_records import fields_of, header_of, named_fields, split_files, with_fields
+from tallymill.sources.csv_splitting import FILE, assemble_records
+from tallymill.workspace import store
+
+# A file up to this size is cut into records in memory. A larger one is shared out, at the cost of a shuffle.
+SMALL_FILE_BYTES = 32 * 1024 * 1024
+# Endings of compressed files, and how many times their size is allowed for their content.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+COMPRESSION_RATIO = 10
+# Keeps written files of typical records small.
+RECORDS_PER_FILE = 20_000
 # The number that ends a file's name, as in catalog-000042.csv.
 FILE_NUMBER = r"[-_/](-?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 
+WRITING = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    # The default is NUL, which would then be doubled inside quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """Scans of some files.
+
+    Attributes:
+        headers: ``source_file`` and ``header`` of each file that has one.
+        records: Every other ``record`` as text and as ``fields``, with its ``header``, ``source_file`` and that one's
+            ``modified_at``.
+    """
 
-def read_csv(spark: SparkSession, path: str, columns: Sequence[str], allow_crlf: bool = True) -> DataFrame:
-    """Read a file or a folder of files.
+    headers: DataFrame
+    records: DataFrame
 
-    Most files are parsed by one task each, without a shuffle. A file that would keep one core busy long after the
-    others have finished is split among many tasks instead.
+    def column_names(self) -> list[str]:
+        """The names in any header, in the order in which they first appear."""
+        names = self.headers.select("source_file", F.posexplode("header").alias("position", "name")).dropna()
+        firsts = names.groupBy("name").agg(F.min(F.struct("source_file", "position")).alias("first")).collect()
+        return [row.name for row in sorted(firsts, key=lambda row: row.first)]
 
-    A carriage return that ends a record's last field may be taken as part of the line end, even if it was quoted.
-    Pass ``allow_crlf=False`` to keep it when the files are known to use LF only.
-    """
-    parsed = spark.read.schema(text_schema(columns)).options(header="true", **PARSING).csv(path)
-    is_large = _large_files(parsed, path)
-    if is_large is None:
-        return _as_records(parsed, columns, allow_crlf)
-    shared_out = assemble_records(spark.read.text(path, lineSep="\n").where(is_large))
-    return _as_records(parsed.where(~is_large), columns, allow_crlf).unionByName(
-        parse_records(shared_out, "record", columns)
-    )
+    def table(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The records as text ``columns``, by default all. A column is null in the rows of a file that lacks it."""
+        columns = columns or self.column_names()
+        if not columns:
+            raise ValueError("no file has a header")
+        return self.records.select(*named_fields(columns))
+
+
+def open_csv(spark: SparkSession, path: str | list[str]) -> CsvFiles:
+    """Open files or folders of files. A file's size decides how it is cut into records, but never what they are."""
+    expansion = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), COMPRESSION_RATIO).otherwise(1)
+    is_large = F.col("_metadata.file_size") * expansion > SMALL_FILE_BYTES
+    # Filters on a file's size and name are answered from the listing, without reading the files that fail them.
+    whole = spark.read.text(path, wholetext=True)
+    small = whole.where(~is_large).select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    small = small.toDF(*FILE, "content")
+    headers, records = small.select("source_file", header_of(F.col("content")).alias("header")), split_files(small)
 
+    if not spark.read.format("binaryFile").load(path).where(is_large).isEmpty():
+        assembled = assemble_records(spark.read.text(path, lineSep="\n").where(is_large))
+        # As a stored table the headers have a known size, so Spark broadcasts them if, and only if, they are few.
+        large = store(assembled.where("is_header").select("source_file", fields_of(F.col("record")).alias("header")))
+        headers = headers.unionByName(large)
+        records = records.unionByName(assembled.where("NOT is_header").drop("is_header").join(large, "source_file"))
+    return CsvFiles(headers.dropna(), with_fields(records))
 
-def stream_csv(reader: DataStreamReader, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the files that arrive in a folder, each by one task."""
-    parsed = reader.schema(text_schema(columns)).options(header="true", **PARSING).csv(path)
-    return _as_records(parsed, columns, allow_crlf=True)
 
+def arriving_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file that arrives. No file is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.format("binaryFile").schema(schema).load(folder).select("path")
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Just the columns that the header names, from files that all have the same one."""
-    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    columns = next(csv.reader(row.value for row in lines.take(1)), None)
-    if not columns:
-        raise ValueError(f"no file at {path} has a header")
-    return read_csv(spark, path, columns).select(*map(column_named, columns))
+
+def open_arrived(files: DataFrame) -> CsvFiles:
+    """Open a micro-batch of ``arriving_files``, so that a stream shares out a large file as a batch job does."""
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.path) for row in files.collect()]
+    return open_csv(files.sparkSession, literal_paths)
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` with ``df`` as CSV files, and return a scan of them with the same types."""
-    df.write.mode("overwrite").options(header="true", **DIALECT).csv(path)
-    written = read_csv(df.sparkSession, path, df.columns, allow_crlf=False)
+    df.write.mode("overwrite").options(maxRecordsPerFile=RECORDS_PER_FILE, **WRITING).csv(path)
+    written = open_csv(df.sparkSession, path).table(df.columns)
     return written.select(*[column_named(field.name).cast(field.dataType) for field in df.schema])
 
 
@@ -73,37 +104,3 @@ def file_number(path: Column) -> Column:
     """The id that a delivered file carries at the end of its name. Null if there is none."""
     name = F.concat(F.lit("/"), F.substring_index(path, "/", -1))
     return F.nullif(F.regexp_extract(name, FILE_NUMBER, 1), F.lit("")).try_cast("bigint")
-
-
-def _large_files(scan: DataFrame, path: str) -> Column | None:
-    """A filter for the splittable files that are worth sharing out. None if there are none."""
-
-    def larger_than(size: int) -> Column:
-        return (F.col("_metadata.file_size") > size) & ~F.col("_metadata.file_name").rlike(UNSPLITTABLE)
-
-    # Filters on a file's size and name are answered from the listing, without reading the files that fail them.
-    if scan.where(larger_than(SMALL_FILE_BYTES)).isEmpty():
-        return None
-    spark = scan.sparkSession
-    total_bytes = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0]
-    bytes_per_core = total_bytes // spark.sparkContext.defaultParallelism
-    is_large = larger_than(max(SMALL_FILE_BYTES, SPLITTING_COST * bytes_per_core))
-    return None if scan.where(is_large).isEmpty() else is_large
-
-
-def _as_records(parsed: DataFrame, columns: Sequence[str], allow_crlf: bool) -> DataFrame:
-    """Finish what Spark's parser has cut at LF."""
-    well_formed = F.col("raw_record").isNull()
-    fields = [column_named(name) for name in columns]
-    if allow_crlf:
-        # An empty CRLF line parses as a record whose only field is the carriage return.
-        parsed = parsed.where(~(fields[0].eqNullSafe("\r") & F.col("raw_record").rlike('[,"]').eqNullSafe(False)))
-        ends_record = [~well_formed & following.isNull() for following in fields[1:]] + [well_formed]
-        fields = [F.when(last, without_return(field)).otherwise(field) for field, last in zip(fields, ends_record)]
-    return parsed.select(
-        *[field.alias(name) for field, name in zip(fields, columns)],
-        well_formed.alias("well_formed"),
-        "raw_record",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )

@@ -1,7 +1,8 @@
-"""The CSV dialect, and records of it that Spark holds as text.
+"""The CSV dialect, and the one parser of it that every reader uses.
 
-The dialect: a header in each file, commas, LF or CRLF after a record, and double quotes around fields that hold
-commas, line breaks or doubled quotes. Backslashes and spaces are ordinary characters. An empty field is null.
+The dialect: commas, LF or CRLF after a record, and double quotes around fields that hold commas, line breaks or doubled
+quotes. Backslashes and spaces are ordinary characters. An empty field is null. A byte order mark and empty lines belong
+to no record. The first record of a file is its header.
 """
 
 from collections.abc import Sequence
@@ -9,63 +10,67 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.names import quoted_name
-
-DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    # The default is NUL, which the parser would then swallow inside quotes.
-    "charToEscapeQuoteEscaping": '"',
-    # Spark would guess one line end per file and garble files that mix both, so records are always cut at LF.
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-PARSING = {
-    **DIALECT,
-    "multiLine": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "raw_record",
-    # The default of a million characters is allocated anew for every file, however small.
-    "inputBufferSize": "16384",
-}
-
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
-NON_EMPTY_RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
+QUOTED_PARTS = r'(?:"[^"]*+(?:"|\z))*+'
+NON_EMPTY_RECORD = rf"(?!\r?(?:\n|\z)){QUOTED_PARTS}[^,\n]*+(?:,{QUOTED_PARTS}[^,\n]*+)*+"
+# A carriage return that ends a record outside quotes belongs to the line end.
+FIELD_OF_RECORD = rf",({QUOTED_PARTS}[^,\r]*+(?:\r(?!\z)[^,\r]*+)*+)"
+# After an opening quote: a doubled quote, or the closing one with whatever follows it.
+QUOTE_MARK = r'(?s)"(?:(")|(.*))'
 
 
-def text_schema(columns: Sequence[str]) -> str:
-    """The schema for parsing: ``columns`` as text, and a place for the text of a malformed record."""
-    return ", ".join(f"{quoted_name(name)} string" for name in [*columns, "raw_record"])
+def header_of(content: Column) -> Column:
+    """The column names of a whole file held in a column. Null if it has no record."""
+    return fields_of(F.regexp_substr(_body(content), F.lit(NON_EMPTY_RECORD)))
 
 
-def split_records(content: Column) -> Column:
-    """The texts of the records of a whole file held in a column, without its header and its empty lines."""
-    records = F.regexp_extract_all(F.ltrim(content, F.lit(BYTE_ORDER_MARK)), F.lit(NON_EMPTY_RECORD), 0)
-    return F.filter(records, lambda _, position: position > 0)
+def split_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Replace the column ``content``, a whole file, by its ``header`` and the text of each other ``record``.
 
+    With ``keep_empty``, a file without such a record gives one row in which it is null.
+    """
+    texts = F.regexp_extract_all(_body(F.col("content")), F.lit(NON_EMPTY_RECORD), 0)
+    split = _computed_once(files, "texts", texts).withColumn("header", fields_of(F.get("texts", 0)))
+    explode = F.explode_outer if keep_empty else F.explode
+    return split.withColumn("record", explode(F.slice("texts", 2, F.size("texts")))).drop("content", "texts")
 
-def parse_records(df: DataFrame, record: str, columns: Sequence[str]) -> DataFrame:
-    """Replace the column ``record``, the text of one record up to its LF, by its fields.
 
-    Also adds ``well_formed``, whether there was one field per column, and ``raw_record``, the text if there was not.
-    """
-    # The parser would take a U+FEFF that starts a task's first record for a byte order mark. An empty field shields it.
-    shielded = F.concat(F.lit(","), without_return(F.col(record)))
-    fields = F.from_csv(shielded, text_schema(["_shield", *columns]), PARSING)
-    # As a plain column, the parsing would be copied into every filter on a field.
-    parsed = df.withColumn("_fields", F.explode(F.array(fields)))
-    well_formed = F.col("_fields.raw_record").isNull()
-    return parsed.select(
-        *[name for name in df.columns if name != record],
-        *[F.col("_fields")[name].alias(name) for name in columns],
-        well_formed.alias("well_formed"),
-        F.when(~well_formed, F.col(record)).alias("raw_record"),
-    )
-
-
-def without_return(text: Column) -> Column:
-    """``text`` without the carriage return that may end it. Null if nothing else is left."""
-    return F.when(text.endswith("\r"), F.nullif(F.left(text, F.length(text) - 1), F.lit(""))).otherwise(text)
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``record``."""
+    return _computed_once(records, "fields", fields_of(F.col("record")))
+
+
+def fields_of(record: Column) -> Column:
+    """The fields in the text of a record up to its LF."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.regexp_replace(F.substr(field, F.lit(2)), QUOTE_MARK, "$1$2")
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_OF_RECORD), 1), unquoted)
+
+
+def named_fields(columns: Sequence[str]) -> list[Column]:
+    """The ``fields`` that the ``header`` gives these names. Null where the header or the record lacks one."""
+    return [F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name in columns]
+
+
+def is_well_formed() -> Column:
+    """Whether a record has as many ``fields`` as its ``header`` has names."""
+    return F.array_size("fields") == F.array_size("header")
+
+
+def lacking_columns(columns: Sequence[str]) -> Column:
+    """Those of ``columns`` that the ``header`` does not name, in their order."""
+    return F.array_except(F.lit(list(columns)), F.coalesce("header", F.array()))
+
+
+def _body(content: Column) -> Column:
+    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.rtrim(unmarked, F.lit("\n"))
+
+
+def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """As a plain column, ``value`` would be copied into every filter on it."""
+    return df.withColumn(name, F.explode(F.array(value)))

@@ -1,7 +1,7 @@
 """Reading one large multi-line CSV file with many tasks.
 
-Spark gives such a file to a single task, because a task that starts in the middle cannot tell a line break that ends
-a record from one inside quotes. Here the file is read as plain lines, which Spark does split, and cut into chunks:
+A task that starts in the middle of such a file cannot tell a line break that ends a record from one inside quotes.
+So the file is read as plain lines, which Spark can split, and cut into chunks:
 
 1. Each chunk follows its quotes twice: ``from_outside`` and ``from_inside`` say whether it ends inside quotes if it
    begins outside them, and if it begins inside.
@@ -25,7 +25,7 @@ RECORD_OR_REST = rf'(?!\r?\n)(?:(?:[^"\n]++|{QUOTING})*+\n|(?s:.+))'
 
 
 def assemble_records(scan: DataFrame) -> DataFrame:
-    """From files scanned as lines, the ``source_file``, ``modified_at`` and text of each ``record`` but the header."""
+    """From files scanned as lines, each ``record`` with ``source_file``, ``modified_at`` and ``is_header``."""
     chunks = checkpoint(_chunks(scan))
     # As a stored table the flags have a known size, so Spark broadcasts them if, and only if, they are few.
     chunks = chunks.join(store(_beginnings(chunks)), ["source_file", *POSITION])
@@ -34,7 +34,8 @@ def assemble_records(scan: DataFrame) -> DataFrame:
     piece, is_first = F.col("piece"), F.col("piece_no") == 0
     continues = F.col("begins_inside") & is_first
     is_fragment = continues | (ends_inside & (F.col("piece_no") == F.col("piece_count") - 1))
-    whole = _pieces(chunks).where(piece.isNotNull() & ~is_fragment & ~(F.col("holds_header") & is_first))
+    is_header = F.col("holds_header") & is_first
+    whole = _pieces(chunks).where(piece.isNotNull() & ~is_fragment).withColumn("is_header", is_header)
 
     fragment = F.when(continues, F.substr(piece, F.lit(2))).otherwise(piece).alias("fragment")
     in_order = F.sort_array(F.collect_list(F.struct(*POSITION, fragment)))["fragment"]
@@ -43,10 +44,10 @@ def assemble_records(scan: DataFrame) -> DataFrame:
         .where(is_fragment)
         .withColumn("record_no", F.count_if(~continues).over(_in_file_order("piece_no")))
         .groupBy(*FILE, "record_no")
-        .agg(F.array_join(in_order, "").alias("piece"))
+        .agg(F.array_join(in_order, "").alias("piece"), F.max(is_header).alias("is_header"))
     )
     record = F.rtrim(piece, F.lit("\n")).alias("record")
-    return whole.select(*FILE, record).unionByName(rejoined.select(*FILE, record))
+    return whole.select(*FILE, "is_header", record).unionByName(rejoined.select(*FILE, "is_header", record))
 
 
 def _chunks(scan: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _chunks(scan: DataFrame) -> DataFrame:
         .agg(text.alias("text"))
         .withColumn("from_outside", ~F.col("text").rlike(ALL_QUOTES_CLOSED))
         .withColumn("from_inside", ~_reopened(F.col("text")).rlike(ALL_QUOTES_CLOSED))
-        .withColumn("has_content", F.col("text").rlike(r"[^\r\n]"))
+        .withColumn("has_content", F.col("text").rlike(r"[^\r\n]|\r\r"))
     )
 
 

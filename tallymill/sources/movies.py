@@ -1,26 +1,35 @@
-"""Catalogue exports: CSV files with the eleven movie columns, all read as text."""
+"""Catalogue exports: CSV files whose headers name the eleven movie columns, in any order. All are read as text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources.csv_files import file_number, read_by_header, read_csv
+from tallymill.sources.csv_files import CsvFiles, file_number, open_csv
+from tallymill.sources.csv_records import named_fields
 from tallymill.sources.tables import MOVIE_COLUMNS
 
 DEFAULT_INPUT = "data/movies"
 
 
 def read_movies(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
-    """The raw movies in the files at ``path``.
+    """The raw movies in the files at ``path``. A column that a file lacks is null in its rows.
 
-    With ``by_header`` the files may order their columns freely and have further ones. Those they lack are null.
+    With ``by_header``, any further columns that the headers name come along.
     """
-    if not by_header:
-        return read_csv(spark, path, MOVIE_COLUMNS).select(*MOVIE_COLUMNS)
-    raw = read_by_header(spark, path)
-    lacking = [name for name in MOVIE_COLUMNS if name not in raw.columns]
-    return raw.select("*", *[F.lit(None).cast("string").alias(name) for name in lacking])
+    files = open_csv(spark, path)
+    return files.table(list(dict.fromkeys([*files.column_names(), *MOVIE_COLUMNS])) if by_header else MOVIE_COLUMNS)
 
 
-def read_movie_records(spark: SparkSession, path: str) -> DataFrame:
-    """The raw movies with all that ``read_csv`` knows of them, and the ``file_id`` that ends their file's name."""
-    return read_csv(spark, path, MOVIE_COLUMNS).withColumn("file_id", file_number(F.col("source_file")))
+def movie_records(files: CsvFiles) -> DataFrame:
+    """The ``records`` of the files, with the raw movie columns and the ``file_id`` beside them."""
+    return files.records.select("*", *named_fields(MOVIE_COLUMNS), file_id())
+
+
+def file_id() -> Column:
+    """The number that ends the name of the ``source_file``."""
+    return file_number(F.col("source_file")).alias("file_id")
+
+
+def further_fields() -> Column:
+    """The ``name`` and ``value`` of a record's non-null fields outside the movie columns, sorted by name."""
+    fields = F.zip_with("header", "fields", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
+    return F.sort_array(F.filter(fields, lambda field: ~field["name"].isin(*MOVIE_COLUMNS) & field["value"].isNotNull()))

@@ -22,6 +22,7 @@ MOVIE_COLUMNS = (
 
 SCHEMAS = {
     "movie_files": "file_id bigint, file_name string, received_at timestamp, content string",
+    "movie_exports": "file_id bigint, file_name string, received_at timestamp, content string",
     "movies_raw": ", ".join(f"{name} string" for name in MOVIE_COLUMNS),
     "text_lines": "line_id bigint, file_name string, line_text string",
     "metric_samples": (

@@ -8,7 +8,8 @@ from tallymill.operators.cleaning import clean
 from tallymill.plans.catalogue import LENIENT
 from tallymill.plans.movies import genre_stats
 from tallymill.reporting import log_values
-from tallymill.sources.csv_files import file_number, stream_csv
+from tallymill.sources.csv_files import arriving_files, open_arrived
+from tallymill.sources.movies import movie_records
 from tallymill.sources.tables import MOVIE_COLUMNS
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
@@ -24,16 +25,14 @@ def stream_movie_clean(spark: SparkSession, config: StreamConfig) -> StreamingQu
     """Clean catalogue CSV files as they arrive, and append the kept records to a table exactly once."""
     table = cleaned_movie_table(spark, config.table_path)
 
-    def append(records: DataFrame, batch_id: int) -> None:
-        counts = Observation()
+    def append(files: DataFrame, batch_id: int) -> None:
+        records, counts = movie_records(open_arrived(files)).select("file_id", *MOVIE_COLUMNS), Observation()
         counted = records.observe(counts, F.count("*").alias("before"), F.count_if(LENIENT.keeps_row()).alias("after"))
         table.write(clean(counted, LENIENT), batch_id)
         before, after = counts.get["before"], counts.get["after"]
         log_values("Cleaned", batch=batch_id, rows_before=before, rows_after=after, rows_removed=before - after)
 
-    arriving = stream_csv(config.reader(spark), config.input_path, MOVIE_COLUMNS)
-    records = arriving.select(file_number(F.col("source_file")).alias("file_id"), *MOVIE_COLUMNS)
-    return start(records, config, append, output_mode="append")
+    return start(arriving_files(config.reader(spark), config.input_path), config, append, output_mode="append")
 
 
 def genre_stats_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 
 import pytest
@@ -14,11 +15,23 @@ from tests.awkward import csv_text
 from tests.support import assert_same_rows, rows_of, write_files
 
 COLUMNS = ("a", "b", "c")
-PIECES = ["x", " ", ",", '"', "\n", "\r\n", "\rx", "\\", "#", "\t", "é", "😀", "\ufeff", "\x00", "NA"]
+PIECES = ["x", " ", ",", '"', "\n", "\r\n", "\r", "\\", "#", "\t", "é", "😀", "\ufeff", "\x00", "NA"]
 
 
-def random_field(rng, pieces=PIECES):
-    return "".join(rng.choices(pieces, k=rng.choice([0, 0, 1, 1, 2, 5]))) or None
+def random_field(rng):
+    return "".join(rng.choices(PIECES, k=rng.choice([0, 0, 1, 1, 2, 5]))) or None
+
+
+def named(records):
+    return records.select("*", *csv_records.named_fields(COLUMNS), csv_records.is_well_formed().alias("well_formed"))
+
+
+def read_folder(spark, path):
+    return named(csv_files.open_csv(spark, path).records)
+
+
+def read_column(files):
+    return named(csv_records.with_fields(csv_records.split_files(files)))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +51,7 @@ def dirty_folder(tmp_path, dirty_files):
 
 
 def test_reading_a_folder(spark, dirty_folder, dirty_files):
-    records = csv_files.read_csv(spark, dirty_folder, COLUMNS)
+    records = read_folder(spark, dirty_folder)
     file_id = csv_files.file_number(F.col("source_file"))
     assert_same_rows(rows_of(records, file_id, *COLUMNS, "well_formed"), dirty_files[1])
 
@@ -48,7 +61,7 @@ def tiny_splits(spark, monkeypatch):
     """Treat files of a few hundred bytes as large, and cut them into chunks shorter than many a record."""
     monkeypatch.setattr(csv_splitting, "CHUNK_LINES", 3)
     monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 200)
-    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
+    monkeypatch.setattr(csv_files, "COMPRESSION_RATIO", 0)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "7"}):
         yield
 
@@ -59,7 +72,7 @@ def test_a_large_file_is_shared_out_among_tasks(spark, tmp_path, tiny_splits, ma
     records = [[random_field(rng) for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))] for _ in range(1500)]
     records.insert(700, ["spans", "a,b,c\n\n1,2,3\r\n" * 60, "splits"])
     contents = {"large.csv": csv_text(rng, "a,b,c", records), "small.csv": "a,b,c\nx,y,z", "empty.csv": ""}
-    read = csv_files.read_csv(spark, write_files(tmp_path, contents), COLUMNS)
+    read = read_folder(spark, write_files(tmp_path, contents))
     expected = [(*[*record, None, None][:3], len(record) == 3) for record in [*records, "xyz"]]
     assert_same_rows(rows_of(read, *COLUMNS, "well_formed"), expected)
     assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) < len(records) / 3
@@ -69,22 +82,58 @@ def test_stray_quotes_read_the_same_in_a_large_file(spark, tmp_path, tiny_splits
     lines = ['1,a 5" disk,x', '2,ends in",y', '3,"two\nlines",z', '4,"",""""', '5,x"y"z,"a\n""\nb"']
     content = "\n".join(["", "a,b,c", *random.Random(1).choices(lines, k=300)])
     (tmp_path / "whole.csv.gz").write_bytes(gzip.compress(content.encode()))
-    whole = csv_files.read_csv(spark, str(tmp_path / "whole.csv.gz"), COLUMNS)
-    split = csv_files.read_csv(spark, write_files(tmp_path / "plain", {"split.csv": content}), COLUMNS)
+    whole = read_folder(spark, str(tmp_path / "whole.csv.gz"))
+    split = read_folder(spark, write_files(tmp_path / "plain", {"split.csv": content}))
     assert whole.count() == 300
     assert rows_of(split, *COLUMNS, "well_formed") == rows_of(whole, *COLUMNS, "well_formed")
 
 
+@pytest.mark.parametrize("reader", ["small", "large", "stream", "column"])
+def test_every_reader_agrees_with_pythons_csv_module(spark, tmp_path, request, reader):
+    rng, contents, expected = random.Random(8), {}, []
+    for number in range(12):
+        records = [[random_field(rng) for _ in range(rng.choice([2, 3, 3, 4]))] for _ in range(25)]
+        header = rng.choice(["", "\n", "\r\n", "\r\n\n\r\n\n"]) + ",".join(rng.sample([*COLUMNS, '"d\n\n\n\n"'], 3))
+        body = csv_text(rng, header, [*records, ["1", "2", "end\r"], ["1", "2", "\r"]])
+        contents[f"{number}.csv"] = text = body + rng.choice(["", '\n"x"y"z",5" disk,""', '\n1,"never\nclosed'])
+        names, *lines = filter(None, csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")))
+        for fields in lines:
+            expected.append((*[dict(zip(names, fields)).get(name) or None for name in COLUMNS], len(fields) == 3))
+
+    folder, found = write_files(tmp_path / "in", contents), []
+    if reader == "large":
+        request.getfixturevalue("tiny_splits")
+
+    def gather(records):
+        found.extend(rows_of(records, *COLUMNS, "well_formed"))
+
+    if reader == "stream":
+        writer = csv_files.arriving_files(spark.readStream, folder).writeStream.trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda files, _: gather(named(csv_files.open_arrived(files).records)))
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    elif reader == "column":
+        gather(read_column(local_table(spark, list(contents.items()), "name string, content string")))
+    else:
+        gather(read_folder(spark, folder))
+    assert_same_rows(found, expected)
+
+
+def test_columns_may_have_the_names_of_helper_columns(spark, tmp_path):
+    contents = {"a.csv": "modified_at,header\n1,2", "b.csv": "fields,modified_at\n3,4"}
+    table = csv_files.open_csv(spark, write_files(tmp_path, contents)).table()
+    assert (table.columns, rows_of(table)) == (["modified_at", "header", "fields"], [("1", "2", None), ("4", None, "3")])
+
+
 def test_reading_the_header(spark, tmp_path):
     contents = {"a.csv": "", "b.csv": '\ufeffid,"x,y",z.z\r\n1,2,3'}
-    read = csv_files.read_by_header(spark, write_files(tmp_path, contents))
+    read = csv_files.open_csv(spark, write_files(tmp_path, contents)).table()
     assert (read.columns, rows_of(read)) == (["id", "x,y", "z.z"], [("1", "2", "3")])
     with pytest.raises(ValueError, match="has a header"):
-        csv_files.read_by_header(spark, str(tmp_path / "a.csv"))
+        csv_files.open_csv(spark, str(tmp_path / "a.csv")).table()
 
 
 def test_reading_one_column_keeps_every_record(spark, dirty_folder, dirty_files):
-    records = csv_files.read_csv(spark, dirty_folder, COLUMNS)
+    records = read_folder(spark, dirty_folder)
     assert_same_rows(rows_of(records, "b"), [(row[2],) for row in dirty_files[1]])
     assert records.count() == len(dirty_files[1])
     assert records.where("well_formed").count() == sum(row[-1] for row in dirty_files[1])
@@ -92,24 +141,22 @@ def test_reading_one_column_keeps_every_record(spark, dirty_folder, dirty_files)
 
 def test_reading_files_held_in_a_column(spark, dirty_files):
     files = local_table(spark, list(dirty_files[0].items()), "file_id bigint, content string")
-    texts = files.select("file_id", F.explode(csv_records.split_records(F.col("content"))).alias("record"))
-    records = csv_records.parse_records(texts, "record", COLUMNS)
+    records = read_column(files)
     assert_same_rows(rows_of(records, "file_id", *COLUMNS, "well_formed"), dirty_files[1])
 
 
 def test_a_huge_field_is_read_whole(spark, tmp_path):
     field = 'line with "quotes",\n' * 100_000
     content = 'a,b,c\n1,"' + field.replace('"', '""') + '",3\n'
-    from_folder = csv_files.read_csv(spark, write_files(tmp_path, {"big.csv": content}), COLUMNS)
+    from_folder = read_folder(spark, write_files(tmp_path, {"big.csv": content}))
     files = local_table(spark, [(content,)], "content string")
-    texts = files.select(F.explode(csv_records.split_records(F.col("content"))))
-    for records in (from_folder, csv_records.parse_records(texts, "col", COLUMNS)):
+    for records in (from_folder, read_column(files)):
         assert rows_of(records, *COLUMNS) == [("1", field, "3")]
 
 
 def test_writing_and_reading_back_loses_nothing(spark, tmp_path):
     rng = random.Random(5)
-    rows = [tuple(random_field(rng, [*PIECES, "\r"]) for _ in COLUMNS) for _ in range(2000)]
+    rows = [tuple(random_field(rng) for _ in COLUMNS) for _ in range(2000)]
     df = local_table(spark, rows, "a string, b string, c string").repartition(3)
     csv_files.write_csv(df, str(tmp_path))
     assert_same_rows(rows_of(csv_files.write_csv(df, str(tmp_path))), rows)
