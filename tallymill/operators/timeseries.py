@@ -36,17 +36,21 @@ class Grid:
         if self.lookback % self.step or self.block % self.step:
             raise ValueError("lookback and block must be multiples of the step")
 
+    def first_point(self, ts: Column) -> Column:
+        """The first point that sees a sample taken at ``ts``, in epoch microseconds."""
+        return F.unix_micros(ts) + F.pmod(-F.unix_micros(ts), micros(self.step))
+
+    def points_seeing(self, ts: Column) -> Column:
+        """The times of all points that see a sample taken at ``ts``."""
+        delays = F.sequence(F.lit(0), F.lit(micros(self.lookback) - 1), F.lit(micros(self.step)))
+        return F.transform(delays, lambda delay: F.timestamp_micros(self.first_point(ts) + delay))
+
     def block_window(self) -> Column:
         """Overlapping windows on ``ts``, each with all the samples that the points of one block can see."""
         # Spark's windows hold their start but not their end; starting a microsecond later reverses that.
         return F.window("ts", interval(self.block + self.lookback), interval(self.block), "1 microsecond")
 
 
-def block_end(window: Column) -> Column:
-    """The last point of a ``Grid.block_window``, in epoch microseconds."""
-    return (F.unix_micros(window["end"]) - 1).alias("block_end")
-
-
 def latest_time(feed: DataFrame) -> datetime:
     """The greatest ``ts``, which stands in for the wall clock. For an empty feed, the epoch."""
     return EPOCH + timedelta(microseconds=feed.agg(F.unix_micros(F.max("ts"))).first()[0] or 0)
@@ -71,7 +75,7 @@ def latest_samples(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
 def sample_blocks(feed: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
     """The distinct samples, once for each block that needs them. This is the input of the sliding operators."""
     windows = distinct_samples(feed, labels).withColumn("window", grid.block_window())
-    return windows.select(*labels, block_end(F.col("window")), "ts", "value")
+    return windows.select(*labels, (F.unix_micros("window.end") - 1).alias("block_end"), "ts", "value")
 
 
 def sliding_aggregate(blocks: DataFrame, labels: Sequence[str], grid: Grid, **measures: Column) -> DataFrame:
@@ -100,21 +104,24 @@ def sliding_latest(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> Data
 def sliding_rate(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
     """The ``sample_count`` and per-second ``rate`` of a counter at each point that sees two or more samples.
 
-    The rate is the counter's growth from the first to the last of those samples over the time between them, without
-    extrapolation to the edges of the window. What the counter lost by restarting in between is added back.
+    The rate is the sum of the rises between those samples over the time from the first to the last, without
+    extrapolation to the edges of the window. No total is ever subtracted, so a huge value cannot swallow small rises.
     """
-    restarts = F.lead("value").over(_in_time_order(*labels, "block_end")) < F.col("value")
+    in_order = _in_time_order(*labels, "block_end")
+    rise = F.coalesce(_rise(F.col("value"), F.lead("value").over(in_order)), F.lit(0.0))
+    same_point = grid.first_point(F.lead("ts").over(in_order)).eqNullSafe(grid.first_point(F.col("ts")))
     windows = sliding_aggregate(
-        blocks.withColumn("lost", F.when(restarts, F.col("value")).otherwise(0.0)),
+        blocks.withColumns({"inner_rise": F.when(same_point, rise), "onward_rise": F.when(~same_point, rise)}),
         labels,
         grid,
         sample_count=F.count("ts"),
         first_ts=F.min("ts"),
-        first_value=F.min_by("value", "ts"),
-        all_lost=F.sum("lost"),
+        inner_rises=F.sum("inner_rise"),
+        # At most one per point of the lookback, in time order. The last one leads out of the window.
+        onward_rises=F.collect_list("onward_rise"),
     )
-    lost_between = F.col("all_lost") - F.col("latest.lost")
-    growth = lost_between - F.col("first_value") + F.col("latest.value")
+    inside = F.slice("onward_rises", 1, F.size("onward_rises") - 1)
+    growth = F.aggregate(inside, F.coalesce("inner_rises", F.lit(0.0)), lambda total, part: total + part)
     rate = growth / seconds_between(F.col("first_ts"), F.col("latest.ts"))
     return windows.where(F.col("sample_count") >= 2).select(*labels, "eval_ts", "sample_count", rate.alias("rate"))
 
@@ -171,7 +178,7 @@ def _at_points(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFram
     step, instant = micros(grid.step), F.unix_micros("ts")
     next_instant = F.unix_micros(F.lead("ts").over(_in_time_order(*labels, "block_end")))
     stale_from = F.least(next_instant, instant + micros(grid.lookback), F.col("block_end") + 1)
-    first = instant + F.pmod(-instant, step)
+    first = grid.first_point(F.col("ts"))
     points = F.sequence(first, F.greatest(first, F.col("stale_from") - 1), F.lit(step))
     in_block = F.col("point") > F.col("block_end") - micros(grid.block)
     return (

@@ -50,43 +50,34 @@ def last_and_mean(feed: DataFrame, now: datetime, span: timedelta = DASHBOARD_RA
 
 
 def feed_health(feed: DataFrame, lateness: timedelta = MAX_LATENESS, gap: timedelta = GRID.lookback) -> DataFrame:
-    """Per instance: its unusable and late rows, its series and samples, conflicting samples and long gaps."""
-    rows = feed.fillna("", list(LABELS)).withColumn("value", F.when(is_finite(F.col("value")), F.col("value")))
-    counts = _arrival_counts(rows, lateness, gap).join(_sample_counts(rows), "instance", "left")
-    return counts.select("instance", *HEALTH_COUNTS).fillna(0)
+    """Per instance: its unusable and late rows, its series and samples, conflicting samples and long gaps.
 
-
-def _sample_counts(rows: DataFrame) -> DataFrame:
-    """Per instance: its distinct samples, and those that were sent with more than one value."""
-    return (
-        rows.where(F.col("value").isNotNull())
-        .groupBy(*SERIES, "ts")
-        .agg((F.min("value") < F.max("value")).alias("conflicts"))
-        .groupBy("instance")
-        .agg(F.count("*").alias("sample_count"), F.count_if("conflicts").alias("conflict_count"))
-    )
-
-
-def _arrival_counts(rows: DataFrame, lateness: timedelta, gap: timedelta) -> DataFrame:
-    """Per instance: its rows, its series and their gaps.
-
-    No gap fits inside a stretch of time as long as a gap, so only the ends of such stretches are shuffled and ordered.
+    One scan is rolled up from instants to stretches of time as long as a gap. No gap fits inside such a stretch, so
+    only their ends are ordered.
     """
-    sampled_at = F.when(F.col("value").isNotNull(), F.unix_micros("ts"))
-    stretches = rows.groupBy(*SERIES, floor_time(F.col("ts"), gap).alias("stretch")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col("value").isNull()).alias("unusable_rows"),
-        F.count_if(is_late(lateness)).alias("late_rows"),
-        F.min(sampled_at).alias("opened"),
-        F.max(sampled_at).alias("closed"),
-    )
+    value = F.when(is_finite(F.col("value")), F.col("value"))
+    by_instant = {
+        "row_count": F.count("*"),
+        "unusable_rows": F.count_if(value.isNull()),
+        "late_rows": F.count_if(is_late(lateness)),
+        "sample_count": F.max(value).isNotNull().cast("int"),
+        "conflict_count": (~F.min(value).eqNullSafe(F.max(value))).cast("int"),
+    }
+    sums = [F.sum(name).alias(name) for name in by_instant]
+    sampled_at = F.when(F.col("sample_count") > 0, F.unix_micros("ts"))
     previous = F.lag("closed").over(Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("opened")))
     return (
-        stretches.withColumn("previous", previous)
+        feed.fillna("", list(LABELS))
+        .groupBy(*SERIES, "ts")
+        .agg(*[measure.alias(name) for name, measure in by_instant.items()])
+        .groupBy(*SERIES, floor_time(F.col("ts"), gap))
+        .agg(*sums, F.min(sampled_at).alias("opened"), F.max(sampled_at).alias("closed"))
+        .withColumn("previous", previous)
         .groupBy("instance")
         .agg(
-            *[F.sum(name).alias(name) for name in ("row_count", "unusable_rows", "late_rows")],
+            *sums,
             F.count_if(F.col("opened").isNotNull() & F.col("previous").isNull()).alias("series_count"),
             F.count_if(F.col("opened") - F.col("previous") > micros(gap)).alias("gap_count"),
         )
+        .select("instance", *HEALTH_COUNTS)
     )

@@ -1,6 +1,5 @@
 """Memory use of pods and containers, from the metric feed."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from tallymill.operators.ranking import Order, top_k_per_group, top_n
 from tallymill.operators.sketches import group_quantiles
 from tallymill.operators.timeseries import Grid
 from tallymill.plans.feed import GRID, WORKING_SET
-from tallymill.workspace import checkpoint
+from tallymill.workspace import store
 
 POD = ("namespace", "pod")
 CONTAINER_LABELS = ("instance", *POD, "container")
@@ -47,28 +46,24 @@ def largest_pods(readings: DataFrame, top: int = TOP_PODS) -> DataFrame:
 def pod_memory_history(feed: DataFrame, top: int = TOP_PODS, grid: Grid = GRID) -> DataFrame:
     """Every pod's working set at every point of the grid, with its ``top_place`` while it is among the largest."""
     blocks = timeseries.sample_blocks(feed.where(is_container_memory()), CONTAINER_LABELS, grid)
-    usage = checkpoint(
+    usage = store(
         timeseries.sliding_latest(blocks, CONTAINER_LABELS, grid)
         .groupBy(*POD, "eval_ts")
         .agg(F.count("*").alias("series_count"), mib(F.sum("value")).alias("memory_mib"))
     )
     # Ranking all pods of an instant would put them in one task, so the leaders are found apart and joined back.
-    leaders = top_k_per_group(usage, ["eval_ts"], _largest_first(), top, "top_place")
-    return usage.withColumn("band", band(F.col("memory_mib"), MIB_BANDS)).join(
-        leaders.select(*POD, "eval_ts", "top_place").hint("shuffle_hash"), [*POD, "eval_ts"], "left"
-    )
+    # As a stored table they have a known size, so Spark broadcasts them if, and only if, they are few.
+    ranked = top_k_per_group(usage, ["eval_ts"], _largest_first(), top, "top_place")
+    leaders = store(ranked.select(*POD, "eval_ts", "top_place"))
+    return usage.withColumn("band", band(F.col("memory_mib"), MIB_BANDS)).join(leaders, [*POD, "eval_ts"], "left")
 
 
 def container_windows(feed: DataFrame, grid: Grid = GRID) -> DataFrame:
     """The least, greatest and mean working set of each container over the lookback of every point."""
-    return window_stats(timeseries.sample_blocks(feed.where(is_container_memory()), CONTAINER_LABELS, grid), grid)
-
-
-def window_stats(blocks: DataFrame, grid: Grid, labels: Sequence[str] = CONTAINER_LABELS) -> DataFrame:
-    """``container_windows`` for samples that are already cut into the blocks of ``grid``."""
+    blocks = timeseries.sample_blocks(feed.where(is_container_memory()), CONTAINER_LABELS, grid)
     return timeseries.sliding_aggregate(
         blocks.withColumn("value", mib(F.col("value"))),
-        labels,
+        CONTAINER_LABELS,
         grid,
         sample_count=F.count("value"),
         min_mib=F.min("value"),

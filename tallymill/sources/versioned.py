@@ -28,7 +28,7 @@ class VersionedTable:
         path: The table's folder.
         keys: The latest write of a key replaces earlier ones. Without keys, writes are appended.
         snapshot_every: After this many writes the current rows are saved as a snapshot, and readers skip all that
-            came before it. Leave it out for a table whose rows stop changing soon after they are first written.
+            came before it. Leave it out for a table that keeps all that is appended to it.
         retain: Chooses the rows that a snapshot carries on; by default all.
         schema: If it is given, the table can be read before its first write, and is then empty.
     """
@@ -70,7 +70,15 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after the write numbered ``as_of``, by default the last. Filters on the keys reach the files."""
-        snapshot = self._snapshots.versions(as_of)[-1:]
+        return self.read_from(self.latest_snapshot(as_of), as_of)
+
+    def latest_snapshot(self, as_of: int | None = None) -> int | None:
+        """The number of the last complete snapshot up to ``as_of``, if there is one."""
+        return max(self._snapshots.versions(as_of), default=None)
+
+    def read_from(self, snapshot_version: int | None, as_of: int | None = None) -> DataFrame:
+        """The rows of one snapshot, or of none, with the writes that followed it up to ``as_of``."""
+        snapshot = [] if snapshot_version is None else [snapshot_version]
         writes = [version for version in self._writes.versions(as_of) if not snapshot or version > snapshot[0]]
         needed = ((self._snapshots, snapshot), (self._writes, writes))
         parts = [folders.scan(versions, self._schema) for folders, versions in needed if versions]

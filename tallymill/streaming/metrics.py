@@ -1,36 +1,41 @@
 """Live cluster metrics.
 
 The windowed jobs expect samples in the order of ``received_at`` and leave out those received too long after they were
-taken. They write a point as soon as it has data and correct it when a late sample comes, so no result waits for the
-watermark; it only frees the state of points that can no longer change.
+taken. They write a point as soon as it has data and correct it when a late sample comes, so no result waits.
+
+Their state is a side table of the recent samples, on which the batch plans evaluate just the points that a batch
+changes. Spark's watermark could not free such state: it would have to follow ``ts``, and then one node with a fast
+clock would make every other node's samples look late.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+import logging
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import interval, micros, within
+from tallymill.functions.times import EPOCH, within
 from tallymill.operators import timeseries
 from tallymill.plans import nodes, pods
 from tallymill.plans.feed import GRID, MAX_LATENESS, is_late
 from tallymill.sources.versioned import VersionedTable
+from tallymill.streaming.points import PointTable
 from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
 
-# A changed block is evaluated anew, so a stream uses short ones: some twenty samples of one series.
-LIVE_GRID = replace(GRID, block=GRID.lookback)
+log = logging.getLogger(__name__)
+
+_LATEST_SAMPLE_SCHEMA = "instance string, namespace string, pod string, container string, ts timestamp, value double"
 
 
-def gauge_window_table(spark: SparkSession, path: str) -> VersionedTable:
+def gauge_window_table(spark: SparkSession, path: str) -> PointTable:
     """The table that ``stream_gauge_windows`` keeps."""
     schema = (
         "instance string, namespace string, pod string, container string, eval_ts timestamp, "
         "sample_count bigint, min_mib double, max_mib double, mean_mib double"
     )
-    return VersionedTable(spark, path, [*pods.CONTAINER_LABELS, "eval_ts"], schema=schema)
+    return PointTable(spark, path, pods.CONTAINER_LABELS, "eval_ts", schema)
 
 
 def stream_gauge_windows(
@@ -42,19 +47,15 @@ def stream_gauge_windows(
         config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
         lateness: Samples received more than this long after they were taken are left out.
     """
+    feed = _timely_feed(spark, config, lateness, pods.is_container_memory(), pods.CONTAINER_LABELS)
     table = gauge_window_table(spark, config.table_path)
-
-    def upsert(blocks: DataFrame, batch_id: int) -> None:
-        table.write(pods.window_stats(blocks, LIVE_GRID, [*pods.CONTAINER_LABELS, "window"]).drop("window"), batch_id)
-
-    feed = _timely_feed(spark, config, lateness).where(pods.is_container_memory())
-    return start(_changed_blocks(feed, pods.CONTAINER_LABELS), config, upsert)
+    return _keep_points(feed, config, lateness, table, pods.container_windows, GRID.points_seeing(F.col("ts")))
 
 
-def cpu_point_table(spark: SparkSession, path: str) -> VersionedTable:
+def cpu_point_table(spark: SparkSession, path: str) -> PointTable:
     """The table that ``stream_cpu_utilisation`` keeps."""
     schema = "instance string, eval_ts timestamp, cpu_count bigint, cpu_pct double, band string"
-    return VersionedTable(spark, path, ["instance", "eval_ts"], schema=schema)
+    return PointTable(spark, path, ["instance"], "eval_ts", schema)
 
 
 def stream_cpu_utilisation(
@@ -62,38 +63,19 @@ def stream_cpu_utilisation(
 ) -> StreamingQuery:
     """Compute each node's CPU use every 30 seconds from its idle counters, safe against counter resets.
 
-    State is held per CPU, never per node. A point also needs the rates of the node's CPUs that sent nothing in this
-    batch, so the rates of points that may still change are kept in a side table.
-
     Args:
         config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
         lateness: Samples received more than this long after they were taken are left out.
     """
+    feed = _timely_feed(spark, config, lateness, nodes.is_idle_counter(), nodes.CPU_MODE_LABELS)
+    table = cpu_point_table(spark, config.table_path)
+    return _keep_points(feed, config, lateness, table, nodes.cpu_utilisation, GRID.points_seeing(F.col("ts")))
 
-    def still_open(rates: DataFrame) -> DataFrame:
-        clock = rates.agg(F.max("received")).scalar()
-        return rates.where(F.unix_micros("eval_ts") >= clock - micros(lateness + LIVE_GRID.block))
-
-    points = cpu_point_table(spark, config.table_path)
-    rate_keys = [*nodes.CPU_LABELS, "eval_ts"]
-    rates = VersionedTable(spark, f"{config.progress_path}/idle_rates", rate_keys, SNAPSHOT_EVERY, still_open)
-
-    def upsert(blocks: DataFrame, batch_id: int) -> None:
-        # ``received`` is the same for a whole block, so it can ride along as one more label.
-        changed = timeseries.sliding_rate(blocks, [*nodes.CPU_LABELS, "window", "received"], LIVE_GRID)
-        rates.write(changed.drop("window"), batch_id)
-        touched = rates.changes(batch_id).select(*points.keys).distinct()
-        current = rates.read(batch_id).join(touched, points.keys, "left_semi")
-        points.write(nodes.utilisation_from_idle_rates(current), batch_id)
 
-    feed = _timely_feed(spark, config, lateness).where(nodes.is_idle_counter())
-    return start(_changed_blocks(feed, nodes.CPU_LABELS), config, upsert)
-
-
-def memory_point_table(spark: SparkSession, path: str) -> VersionedTable:
+def memory_point_table(spark: SparkSession, path: str) -> PointTable:
     """The table that ``stream_memory_utilisation`` keeps."""
     schema = "instance string, ts timestamp, available_bytes double, total_bytes double, memory_pct double, band string"
-    return VersionedTable(spark, path, ["instance", "ts"], schema=schema)
+    return PointTable(spark, path, ["instance"], "ts", schema)
 
 
 def stream_memory_utilisation(
@@ -105,8 +87,9 @@ def stream_memory_utilisation(
         config: Where Parquet files of metric samples arrive, and where the table and the progress are kept.
         lateness: Samples received more than this long after they were taken are left out.
     """
-    matched = nodes.memory_utilisation(_timely_feed(spark, config, lateness))
-    return start(matched, config, memory_point_table(spark, config.table_path).write)
+    feed = _timely_feed(spark, config, lateness, nodes.is_memory_gauge(), ["instance"])
+    table = memory_point_table(spark, config.table_path)
+    return _keep_points(feed, config, lateness, table, nodes.memory_utilisation, F.array("ts"))
 
 
 def top_pod_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -116,8 +99,8 @@ def top_pod_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def latest_sample_table(spark: SparkSession, path: str) -> VersionedTable:
     """The latest sample of every container, which ``stream_top_pods`` keeps beside its list."""
-    schema = "instance string, namespace string, pod string, container string, ts timestamp, value double"
-    return VersionedTable(spark, f"{path}/latest_samples", pods.CONTAINER_LABELS, SNAPSHOT_EVERY, schema=schema)
+    folder = f"{path}/latest_samples"
+    return VersionedTable(spark, folder, pods.CONTAINER_LABELS, SNAPSHOT_EVERY, schema=_LATEST_SAMPLE_SCHEMA)
 
 
 def stream_top_pods(spark: SparkSession, config: StreamConfig, top: int = pods.TOP_PODS) -> StreamingQuery:
@@ -128,41 +111,61 @@ def stream_top_pods(spark: SparkSession, config: StreamConfig, top: int = pods.T
         top: The number of pods on the list.
     """
     latest, listing = latest_sample_table(spark, config.table_path), top_pod_table(spark, config.table_path)
+    # Only the containers seen within the lookback are carried from batch to batch, however many have come and gone.
+    live = VersionedTable(spark, f"{config.progress_path}/live_samples", schema=_LATEST_SAMPLE_SCHEMA)
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         latest.write(changed, batch_id)
-        readings = latest.read(batch_id)
+        readings = live.read(batch_id - 1).unionByName(latest.changes(batch_id))
         current = readings.where(within(F.col("ts"), GRID.lookback, timeseries.latest_time(readings)))
-        listing.replace(pods.largest_pods(current, top), batch_id)
+        live.replace(timeseries.latest_samples(current, pods.CONTAINER_LABELS), batch_id)
+        listing.replace(pods.largest_pods(live.read(batch_id), top), batch_id)
 
     feed = config.arriving(spark, "metric_samples").where(pods.is_container_memory())
     return start(timeseries.latest_samples(feed, pods.CONTAINER_LABELS), config, refresh)
 
 
-def _timely_feed(spark: SparkSession, config: StreamConfig, lateness: timedelta) -> DataFrame:
-    """The rows that came in time, with a watermark on ``ts`` that never overtakes such a row.
-
-    The watermark follows ``received_at``: following ``ts``, one node with a fast clock would make every other node's
-    samples look late. The extra second keeps a row that is exactly ``lateness`` old.
-    """
-    feed = config.arriving(spark, "metric_samples").where(~is_late(lateness))
-    marked = feed.withWatermark("received_at", interval(lateness + timedelta(seconds=1)))
-    event_time = marked.schema["received_at"].metadata
-    received = F.unix_micros("received_at")
-    return marked.withMetadata("ts", event_time).withColumn("received", received).drop("received_at")
+def _timely_feed(
+    spark: SparkSession, config: StreamConfig, lateness: timedelta, is_wanted: Column, labels: Sequence[str]
+) -> DataFrame:
+    timely = config.arriving(spark, "metric_samples").where(is_wanted & ~is_late(lateness))
+    return timeseries.usable_rows(timely, labels).select("metric", *labels, "ts", "value", "received_at")
 
 
-def _changed_blocks(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """All samples so far of each block that a batch touches, as ``timeseries.sample_blocks`` would give them.
+def _keep_points(
+    feed: DataFrame,
+    config: StreamConfig,
+    lateness: timedelta,
+    table: PointTable,
+    plan: Callable[[DataFrame], DataFrame],
+    changed_points: Column,
+) -> StreamingQuery:
+    """Keep ``table`` equal to ``plan`` over the feed, given the times of the points that each sample can change.
 
-    They are partitioned by the labels and the block's ``window``. An operator that takes ``window`` for one more label
-    therefore needs no shuffle.
+    No timely sample is older than the latest arrival less ``lateness``, so the points before that time are closed. If
+    files come out of order and bring such samples nevertheless, they are left out with a warning.
     """
-    held = (
-        timeseries.usable_rows(feed, labels)
-        .groupBy(*labels, LIVE_GRID.block_window())
-        .agg(F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("sent"), F.max("received").alias("received"))
-    )
-    # The values sent for one instant are adjacent and ascending, so the last of them is the sample.
-    samples = F.filter("sent", lambda sample, i: ~sample["ts"].eqNullSafe(F.get("sent", i + 1)["ts"]))
-    return held.select(*labels, "window", timeseries.block_end(F.col("window")), "received", F.inline(samples))
+    spark, keys = feed.sparkSession, [*table.labels, table.time]
+    recent = VersionedTable(spark, f"{config.progress_path}/recent_samples", schema=feed.schema)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        earlier, is_open = recent.read(batch_id - 1), F.lit(True)
+        if (clock := earlier.agg(F.unix_micros(F.max("received_at"))).first()[0]) is not None:
+            closed_before = EPOCH + timedelta(microseconds=clock) - lateness
+            is_open = F.col("ts") >= closed_before
+            if batch_id % SNAPSHOT_EVERY == 0:
+                table.close(closed_before, batch_id - 1)
+                recent.replace(earlier.where(F.col("ts") > closed_before - GRID.lookback), batch_id - 1)
+
+        refused = Observation()
+        recent.write(batch.observe(refused, F.count_if(~is_open).alias("rows")).where(is_open), batch_id)
+        if refused.get["rows"]:
+            log.warning("Batch %d: %d samples came out of order, after their points closed", batch_id, refused.get["rows"])
+
+        new = recent.changes(batch_id)
+        reach = new.groupBy(*table.labels).agg((F.min("ts") - GRID.lookback).alias("needed_from"))
+        needed = recent.read(batch_id).join(reach, list(table.labels)).where("ts > needed_from").drop("needed_from")
+        changed = new.select(*table.labels, F.explode(changed_points).alias(table.time)).distinct()
+        table.write(plan(needed).join(changed, keys, "left_semi"), batch_id)
+
+    return start(feed, config, upsert, output_mode="append")

@@ -13,6 +13,8 @@ from tallymill.sources.versioned import VersionedTable
 
 # Writes between two snapshots of a table whose rows keep changing.
 SNAPSHOT_EVERY = 24
+# The version of the rows that a table starts from.
+BEFORE_FIRST_BATCH = -1
 
 # Used unless the session sets them.
 STREAM_DEFAULTS = {
@@ -21,10 +23,6 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No job holds results back for the watermark, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # A block of samples takes some 2 KB, so a task can hash this many. Beyond the default of 128 it would sort them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
 }
 
 # Also used if the progress is on a mounted disk, where the default file manager starts a process for every rename.
@@ -77,7 +75,7 @@ def start(
     """Start ``stream`` and hand each micro-batch with its id to ``store``."""
     spark = stream.sparkSession
     is_resumed = find(spark, f"{config.progress_path}/offsets/*")
-    if not is_resumed and VersionedTable(spark, config.table_path).latest_version() is not None:
+    if not is_resumed and VersionedTable(spark, config.table_path).latest_version() not in (None, BEFORE_FIRST_BATCH):
         # Batch ids would begin at 0 again and be mistaken for replays.
         raise ValueError(f"{config.table_path} was not written with the progress in {config.progress_path}")
 

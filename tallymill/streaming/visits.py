@@ -1,21 +1,16 @@
 """Durable visit counters on a stream of requests, each of which may be delivered more than once."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.functions.times import interval
 from tallymill.operators.ranking import number_rows
 from tallymill.plans.visits import keyed
 from tallymill.sources.tables import SCHEMAS, local_table, read_as
 from tallymill.sources.versioned import VersionedTable
-from tallymill.streaming.runner import SNAPSHOT_EVERY, StreamConfig, start
+from tallymill.streaming.runner import BEFORE_FIRST_BATCH, SNAPSHOT_EVERY, StreamConfig, start
 from tallymill.workspace import cached
 
-BEFORE_FIRST_BATCH = -1
-
 
 def counter_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``stream_visit_counters`` keeps."""
@@ -27,21 +22,23 @@ def stream_visit_counters(spark: SparkSession, config: StreamConfig, saved_path:
     """Keep visit counters current while requests arrive, in any order.
 
     A visit counts once however late its copies come, so the ids seen stay in the state store for good. The saved
-    counters enter the state once, as a second stream; from then on a batch touches only the counters it changes.
+    counters are copied once, at the first start; from then on a batch writes only the counters it changes.
 
     Args:
         config: Where Parquet files of visits arrive, and where the counter table and the progress are kept.
-        saved_path: A folder with the values that the counters start from. Other counters start from 0.
+        saved_path: The values that the counters start from. Other counters start from 0.
     """
-    first_deliveries = keyed(config.arriving(spark, "visits")).dropDuplicates(["visit_id"])
-    increments = first_deliveries.select("counter_key", F.lit(1).alias("visits"), F.lit(0).alias("saved_count"))
-    if saved_path:
-        saved = spark.readStream.schema(SCHEMAS["visit_counters"]).parquet(saved_path)
-        increments = increments.unionByName(saved.withColumn("visits", F.lit(0)))
-    counters = increments.groupBy("counter_key").agg(
-        F.sum("visits").alias("new_visits"), (F.sum("saved_count") + F.sum("visits")).alias("visit_count")
-    )
-    return start(counters, config, counter_table(spark, config.table_path).write)
+    table = counter_table(spark, config.table_path)
+    saved = _seeded(VersionedTable(spark, f"{config.progress_path}/saved"), saved_path).read()
+    if table.latest_version() is None:
+        unvisited = saved.select("counter_key", F.lit(0).cast("bigint").alias("new_visits"), "visit_count")
+        table.replace(unvisited, BEFORE_FIRST_BATCH)
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        visit_count = F.coalesce("visit_count", F.lit(0)) + F.col("new_visits")
+        table.write(changed.join(saved, "counter_key", "left").withColumn("visit_count", visit_count), batch_id)
+
+    return start(_first_deliveries(spark, config).groupBy("counter_key").agg(F.count("*").alias("new_visits")), config, upsert)
 
 
 def numbered_visit_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -49,28 +46,20 @@ def numbered_visit_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema="visit_id bigint, counter_key string, visit_count bigint")
 
 
-def stream_visit_numbers(
-    spark: SparkSession,
-    config: StreamConfig,
-    saved_path: str | None = None,
-    disorder: timedelta = timedelta(hours=3),
-) -> StreamingQuery:
+def stream_visit_numbers(spark: SparkSession, config: StreamConfig, saved_path: str | None = None) -> StreamingQuery:
     """Give every request the value of its counter right after its own increment.
 
-    Requests are expected in the order of ``received_at``. A busy counter is numbered by many tasks at once, from the
+    A batch is numbered in the order of ``received_at``. A delayed request gets its counter's next number, however late
+    it is, so the ids seen stay in the state store for good. A busy counter is numbered by many tasks at once, from the
     value that a side table holds for the previous batch.
 
     Args:
         config: Where Parquet files of visits arrive, and where the table and the progress are kept.
         saved_path: The values that the counters start from. Other counters start from 0.
-        disorder: How far a request may trail the latest one received. Ids are remembered for that long.
     """
     numbered = numbered_visit_table(spark, config.table_path)
     counters = VersionedTable(spark, f"{config.progress_path}/counters", ["counter_key"], SNAPSHOT_EVERY)
-    if counters.latest_version() is None:
-        nothing_saved = local_table(spark, [], SCHEMAS["visit_counters"])
-        saved = read_as(spark, saved_path, "visit_counters") if saved_path else nothing_saved
-        counters.replace(saved.withColumnRenamed("saved_count", "visit_count"), BEFORE_FIRST_BATCH)
+    _seeded(counters, saved_path)
 
     def append(visits: DataFrame, batch_id: int) -> None:
         with cached(visits):
@@ -80,10 +69,17 @@ def stream_visit_numbers(
         reached = numbered.changes(batch_id).groupBy("counter_key").agg(F.max("visit_count").alias("visit_count"))
         counters.write(reached, batch_id)
 
-    first_deliveries = (
-        keyed(config.arriving(spark, "visits"))
-        .select("visit_id", "counter_key", "received_at")
-        .withWatermark("received_at", interval(disorder))
-        .dropDuplicates(["visit_id", "received_at"])
-    )
-    return start(first_deliveries, config, append, output_mode="append")
+    return start(_first_deliveries(spark, config), config, append, output_mode="append")
+
+
+def _first_deliveries(spark: SparkSession, config: StreamConfig) -> DataFrame:
+    return keyed(config.arriving(spark, "visits")).drop("ts").dropDuplicates(["visit_id"])
+
+
+def _seeded(counters: VersionedTable, saved_path: str | None) -> VersionedTable:
+    """Start a new table from the saved counters. Later changes to those have no effect."""
+    if counters.latest_version() is None:
+        spark = counters.spark
+        saved = read_as(spark, saved_path, "visit_counters") if saved_path else local_table(spark, [], SCHEMAS["visit_counters"])
+        counters.replace(saved.withColumnRenamed("saved_count", "visit_count"), BEFORE_FIRST_BATCH)
+    return counters

@@ -11,7 +11,7 @@ from tallymill.operators.cleaning import clean
 from tallymill.plans import nodes, pods
 from tallymill.plans import movies as movie_plans
 from tallymill.plans.catalogue import LENIENT
-from tallymill.plans.feed import CPU_SECONDS, MEMORY_AVAILABLE, MEMORY_TOTAL, WORKING_SET, is_late
+from tallymill.plans.feed import CPU_SECONDS, MAX_LATENESS, MEMORY_AVAILABLE, MEMORY_TOTAL, WORKING_SET, is_late
 from tallymill.sources.versioned import VersionedTable
 from tallymill.streaming import metrics, movies, visits, words
 from tallymill.streaming.runner import StreamConfig
@@ -53,9 +53,7 @@ def replay(spark, config, tmp_path, monkeypatch):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
                     patch.setattr(VersionedTable, "write", write_and_die)
                     job(spark, config).awaitTermination()
-            query = job(spark, config)
-            query.awaitTermination()
-        return query
+            job(spark, config).awaitTermination()
 
     return run
 
@@ -103,10 +101,26 @@ def test_genre_stats(spark, config, replay):
 )
 def test_windowed_metrics_equal_the_batch_result_on_timely_rows(spark, config, replay, job, table, batch_plan):
     rows = sorted(TABLES["metric_samples"], key=lambda row: row["received_at"])
-    query = replay(job, in_parts(rows, 7), "metric_samples")
+    replay(job, in_parts(rows, 7), "metric_samples")
     expected = batch_plan(frame(spark, "metric_samples", rows).where(~is_late()))
-    assert_same_rows(rows_of(table(spark, config.table_path).read()), rows_of(expected))
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+    points, now = table(spark, config.table_path), rows[-1]["received_at"]
+    assert_same_rows(rows_of(points.read()), rows_of(expected))
+
+    state = VersionedTable(spark, f"{config.progress_path}/recent_samples")
+    assert state.read().count() < sum(state.changes(batch).count() for batch in range(7))
+    since = now - MAX_LATENESS
+    assert_same_rows(rows_of(points.read(since=since)), rows_of(expected.where(expected[points.time] >= since)))
+    assert any("/closed/" in file for file in points.read().inputFiles())
+    assert len({file.rsplit("/", 1)[0] for file in points.read(since=since).inputFiles()}) <= 3
+
+
+def test_one_sample_changes_ten_windows_and_a_delayed_file_is_reported(spark, config, replay, caplog):
+    usage = partial(sample, WORKING_SET, value=1.0, pod="web", container="app")
+    deliveries = [[usage(second) for second in range(0, 1000, 30)], [usage(1010)], [usage(5)]]
+    replay(metrics.stream_gauge_windows, deliveries, "metric_samples")
+    writes = VersionedTable(spark, config.table_path)
+    assert rows_of(writes.changes(1), "eval_ts") == [(at(second),) for second in range(1020, 1320, 30)]
+    assert writes.changes(2).isEmpty() and "1 samples came out of order" in caplog.text
 
 
 def test_a_fast_clock_does_not_make_other_samples_late(spark, config, replay):
@@ -169,6 +183,20 @@ def test_visit_numbers_are_consecutive(spark, config, replay, saved_path, from_s
     assert_same_rows(rows_of(visits.numbered_visit_table(spark, config.table_path).read()), expected.values())
 
 
+def test_saved_counters_are_read_once_and_may_be_one_file(spark, config, tmp_path):
+    for number in range(2):
+        saved = write_table(tmp_path / "saved.parquet", "visit_counters", [("home", 100 + number), ("idle", 7)])
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "visits", [(number, "home", at(0), at(0))])
+        visits.stream_visit_counters(spark, config, saved).awaitTermination()
+    assert rows_of(visits.counter_table(spark, config.table_path).read()) == [("home", 2, 102), ("idle", 0, 7)]
+
+
+def test_a_visit_that_is_days_late_is_numbered_once(spark, config, replay):
+    early, late = (1, "home", at(0), at(0)), (2, "home", at(10**6), at(10**6))
+    replay(visits.stream_visit_numbers, [[late], [late], [early], [early]], "visits")
+    assert rows_of(visits.numbered_visit_table(spark, config.table_path).read()) == [(1, "home", 2), (2, "home", 1)]
+
+
 def test_a_table_is_not_continued_with_other_progress(spark, config, replay, tmp_path):
     replay(words.stream_word_counts, [{"a.txt": "word"}])
     with pytest.raises(ValueError, match="was not written with the progress"):
