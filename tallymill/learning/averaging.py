@@ -17,29 +17,30 @@ from tallymill.learning.network import Network
 from tallymill.workspace import broadcast_value, cached
 
 BATCH_SIZE = 32
-# A smaller shard takes too few steps in a pass to learn from; a larger one is more than 100 MB to cache.
-MIN_SHARD_ROWS = 256
-MAX_SHARD_ROWS = 65_536
-
-
-def shard_count(sample_count: int, cores: int) -> int:
-    """One shard per core, as far as the limits on a shard's size allow."""
-    return max(min(cores, sample_count // MIN_SHARD_ROWS), sample_count // MAX_SHARD_ROWS + 1)
+# Copies that take only a few steps in a pass learn little from it. This many images are 128 steps.
+SHARD_ROWS = 4096
 
 
 def train_averaged(
-    examples: DataFrame, sample_count: int, network: Network, start: np.ndarray, passes: int, seed: int
-) -> tuple[np.ndarray, float]:
-    """Train on ``sample_count`` examples. Returns the parameters and the mean loss met in the last pass."""
-    shards = shard_count(sample_count, examples.sparkSession.sparkContext.defaultParallelism)
+    examples: DataFrame,
+    sample_count: int,
+    network: Network,
+    start: np.ndarray,
+    passes: int,
+    seed: int,
+    shard_rows: int = SHARD_ROWS,
+) -> np.ndarray:
+    """Train on ``sample_count`` examples in shards of about ``shard_rows`` or less, whatever the cluster's size."""
+    if not sample_count:
+        return start
+    shards = -(-sample_count // shard_rows)
     at_random = F.xxhash64(F.lit(seed), "image_id")
     shuffled = examples.repartition(shards, at_random).sortWithinPartitions(at_random)
-    parameters, mean_loss = start, 0.0
+    parameters = start
     with cached(shuffled.select(picture(examples), "label")) as data:
         for _ in range(passes):
-            copies = _train_copies(data, shards, network, parameters.astype(np.float32))
-            parameters, mean_loss = copies.mean_vector, copies.mean_loss
-    return parameters, mean_loss
+            parameters = _train_copies(data, shards, network, parameters.astype(np.float32)).mean_vector
+    return parameters
 
 
 def _train_copies(data: DataFrame, shards: int, network: Network, parameters: np.ndarray) -> Totals:

@@ -9,10 +9,11 @@ import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import number_rows, top_n
+from tallymill.workspace import run_through
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +52,10 @@ def load_digits(
     """
     limits = {"train": limit_train, "test": limit_test}
     try:
-        # Leaving the schema to Spark makes it open the files now, so that a broken source fails here.
         images = spark.read.parquet(path).select("image_id", "split_name", "pixels", "label")
+        if allow_fallback:
+            # Any page of any file may be broken, and after this point it is too late to fall back.
+            run_through(images)
     except (PySparkException, Py4JJavaError) as error:
         if not allow_fallback:
             raise
@@ -60,10 +63,9 @@ def load_digits(
         sizes = {split: limit if limit > 0 else FALLBACK_SIZES[split] for split, limit in limits.items()}
         noise = synthetic_digits(spark, sizes, seed).withColumnRenamed("sample_no", "image_id")
         return DigitSet(noise, "synthetic-fallback")
-    limited = {split: limit for split, limit in limits.items() if limit > 0}
-    if limited:
-        whole = images.where(~F.col("split_name").isin(*limited))
-        images = whole.unionByName(first_images(images, limited).drop("sample_no"))
+    for split, limit in limits.items():
+        if limit > 0:
+            images = images.where((F.col("split_name") != split) | _is_among_first(images, split, limit))
     return DigitSet(images, "stored")
 
 
@@ -73,7 +75,7 @@ def first_images(images: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     def first(split: str, limit: int) -> DataFrame:
         rows = images.where(F.col("split_name") == split)
         if limit > 0:
-            return top_n(rows, ["image_id"], limit, "sample_no")
+            return top_n(rows.where(_is_among_first(rows, split, limit)), ["image_id"], limit, "sample_no")
         return number_rows(rows, [], ["image_id"], "sample_no")
 
     numbered = reduce(DataFrame.unionByName, [first(split, limit) for split, limit in limits.items()])
@@ -89,16 +91,32 @@ def synthetic_digits(spark: SparkSession, sizes: Mapping[str, int], seed: int =
     return reduce(DataFrame.unionByName, parts)
 
 
+def _is_among_first(images: DataFrame, split: str, limit: int) -> Column:
+    """The cut-off is found on the ids alone, so no picture beyond it is ever sorted."""
+    ids = top_n(images.where(F.col("split_name") == split).select("image_id"), ["image_id"], limit)
+    return F.col("image_id") <= ids.agg(F.max("image_id")).first()[0]
+
+
+def _standard_normal(keys: np.ndarray, count: int) -> np.ndarray:
+    """An even ``count`` of values for each random key: SplitMix64 from that key, then the Box-Muller transform."""
+    bits = keys.view(np.uint64)[:, None] + np.arange(count // 2, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = (bits ^ bits >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ bits >> 27) * np.uint64(0x94D049BB133111EB)
+    first, second = ((bits ^ bits >> 31).view(np.uint32).reshape(-1, 2).T.astype(np.float32) + 0.5) / 2**32
+    radius, angle = np.sqrt(-2 * np.log(first)), 2 * np.pi * second
+    return np.column_stack([radius * np.cos(angle), radius * np.sin(angle)]).ravel()
+
+
 def _noise(spark: SparkSession, split: str, size: int, seed: int) -> DataFrame:
     @F.arrow_udf("array<float>")
-    def pictures(sample_nos: pa.Array) -> pa.Array:
-        generators = (np.random.default_rng((seed % 2**64, number)) for number in sample_nos.to_pylist())
-        return pa.array([rng.standard_normal(PIXEL_COUNT, np.float32) for rng in generators], pa.list_(pa.float32()))
+    def pictures(keys: pa.Array) -> pa.Array:
+        values = _standard_normal(keys.to_numpy(), PIXEL_COUNT)
+        return pa.FixedSizeListArray.from_arrays(values, PIXEL_COUNT).cast(pa.list_(pa.float32()))
 
     partitions = max(spark.sparkContext.defaultParallelism, size // NOISE_ROWS_PER_TASK)
     return spark.range(size, numPartitions=partitions).select(
         F.lit(split).alias("split_name"),
         F.col("id").alias("sample_no"),
-        pictures("id").alias("features"),
+        pictures(F.xxhash64(F.lit(seed), "id", F.lit("features"))).alias("features"),
         F.pmod(F.xxhash64(F.lit(seed), "id"), CLASS_COUNT).cast("int").alias("label"),
     )

@@ -92,3 +92,10 @@ def test_an_unreadable_source_falls_back_only_if_allowed(spark, tmp_path, caplog
     summary = split_summary(load_digits(spark, path, limit_train=300, allow_fallback=True))
     assert rows_of(summary) == [("test", "synthetic-fallback", 10_000, 10), ("train", "synthetic-fallback", 300, 10)]
     assert f"Cannot read {path}" in caplog.text
+
+
+def test_a_corrupt_later_file_triggers_the_fallback(spark, tmp_path):
+    write_table(tmp_path / "a.parquet", "digit_images", blank_images(range(5)))
+    # The broken file is made up for the test.
+    write_files(tmp_path, {"b.parquet": "not a Parquet file"})
+    assert load_digits(spark, str(tmp_path), allow_fallback=True).source == "synthetic-fallback"

@@ -14,6 +14,7 @@ from tallymill.plans import digits as digit_plans
 from tallymill.plans.feed import CPU_SECONDS, WORKING_SET
 from tallymill.queries import digits, metrics, movies, runs, visits, words
 from tallymill.session import overridden
+from tallymill.sources.digits import load_digits
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.versioned import VersionedTable
 from tests.support import rows_of
@@ -75,6 +76,21 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, query, pushed, c
     assert any(pushed in filters and re.findall(r"(\w+):", schema) == columns.split() for filters, schema in scans)
 
 
+def test_feed_health_scans_the_feed_once(spark, awkward_dir):
+    assert plan_of(metrics.metric_feed_health(spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_few_leaders_reach_the_pod_history_without_a_shuffle(spark, awkward_dir):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "Exchange hashpartitioning" not in plan_of(metrics.pod_memory_history(spark, awkward_dir))
+
+
+def test_a_large_limit_is_a_filter_on_the_images(spark, data_root):
+    limited = load_digits(spark, table_path(f"{data_root}/sf0.1", "digit_images"), limit_train=5000).images
+    assert "Exchange" not in plan_of(limited) and "LessThanOrEqual(image_id" in plan_of(limited)
+    assert limited.where("split_name = 'train'").count() == 5000
+
+
 def test_a_filter_on_the_key_reaches_the_files_of_a_versioned_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     for version in (0, 1):
