@@ -31,14 +31,16 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
 
 
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
-    """The longest subsequence of ``pairs`` whose second items rise strictly, by patience sorting."""
-    tops, chains = [], []
+    """The longest subsequence of ``pairs`` whose second items rise strictly, by patience sorting. The first to end wins."""
+    tops, chains, longest = [], [], None
     for pair in pairs:
         pile = bisect_left(tops, pair[1])
-        tops[pile : pile + 1] = [pair[1]]
-        chains[pile : pile + 1] = [(pair, chains[pile - 1] if pile else None)]
-    backwards, chain = [], chains[-1] if chains else None
-    while chain:
-        pair, chain = chain
+        chain = pair, chains[pile - 1] if pile else None
+        if pile == len(tops):
+            longest = chain
+        tops[pile : pile + 1], chains[pile : pile + 1] = [pair[1]], [chain]
+    backwards = []
+    while longest:
+        pair, longest = longest
         backwards.append(pair)
     return backwards[::-1]

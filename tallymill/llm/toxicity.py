@@ -36,20 +36,25 @@ RIDGE = 0.1
 
 
 class Lexicon(NamedTuple):
-    """Terms, and the logarithm of how much more common each is in toxic texts."""
+    """Terms, the logarithm of how much more common each is in toxic texts, and the evidence of a word by chance."""
 
     terms: pa.Array
     weights: np.ndarray
+    background: float
 
     def signals(self, restored: pa.Array) -> np.ndarray:
-        """Per text: 1, its evidence and its length, both on a logarithmic scale. A word counts by its strongest term."""
+        """Per text: 1, its evidence and its length, both on a logarithmic scale.
+
+        A word counts by its strongest term. Evidence is measured against what so many words would gather by chance.
+        """
         words, distinct = find_words(Ragged.of_bytes(restored), NOT_BLANK).numbered()
         whole = pc.binary_join_element_wise(distinct.cast(pa.string()), "", " ")
         weights, strongest = np.append(self.weights, 0), np.zeros(len(distinct))
         for terms in [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)]:
             strongest = np.maximum(strongest, weights[pc.index_in(terms, self.terms).fill_null(-1).to_numpy()])
         evidence = np.bincount(words.owners(), strongest[words.values], len(restored))
-        scaled = [np.log1p(evidence / EVIDENCE_UNIT), np.log1p(words.lengths / LENGTH_UNIT)]
+        by_chance = EVIDENCE_UNIT + self.background * words.lengths
+        scaled = [np.log1p(evidence / by_chance), np.log1p(words.lengths / LENGTH_UNIT)]
         return np.column_stack([np.ones(len(restored)), *scaled])
 
 
@@ -122,11 +127,13 @@ def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         overall_rate = (toxic + clean) / (all_toxic + all_clean)
         significance = toxic * F.log(toxic / all_toxic / overall_rate)
         significance += F.when(clean > 0, clean * F.log(clean / all_clean / overall_rate)).otherwise(0)
-        lift = toxic / all_toxic / ((clean + 1) / all_clean)
+        clean_rate = (clean + 1) / all_clean
+        lift = toxic / all_toxic / clean_rate
         telling = counts.where((toxic >= MIN_SIGHTINGS) & (lift >= MIN_LIFT) & (significance >= MIN_SIGNIFICANCE))
         best = telling.orderBy(significance.desc(), "term").limit(max_terms)
-        table = best.select("term", F.log(lift).alias("weight")).toArrow()
-    return Lexicon(table["term"].combine_chunks(), table["weight"].to_numpy())
+        table = best.select("term", F.log(lift).alias("weight"), clean_rate.alias("rate")).toArrow()
+    weights = table["weight"].to_numpy()
+    return Lexicon(table["term"].combine_chunks(), weights, weights @ table["rate"].to_numpy())
 
 
 def _logistic_fit(design: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:

@@ -2,11 +2,13 @@
 
 import random
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tallymill.sources.tables import local_table
 
 SYLLABLES = "ka lo mi ren tha vo su ne dor pel an is ger wu é bra ti om".split()
+INSULTS = ["idiot", "stupid", "loser"]
 ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "x", "a b", "é", "\x00", "😀 🎉", "漢字かな交じり文", "a b　c d\x1ce"]
 
 
@@ -20,6 +22,17 @@ def prose(rng, count):
     return "".join(sentence + rng.choice("   \n") for sentence in sentences).strip()
 
 
+def junk(rng, count):
+    """Words that are shouted, buried in symbols, set in a table or stuttered."""
+    form = rng.choice([lambda word: f"{word.upper()}!!", "{}###".format, "{} |".format, lambda word: f"{word} " * 9])
+    return " ".join(map(form, words(rng, count)))
+
+
+def insulting(rng, count, insults=INSULTS):
+    """Prose with three insults in it."""
+    return " ".join(f"{prose(rng, count // 3)} {rng.choice(insults)}" for _ in range(3))
+
+
 def long_text():
     """A text that is larger than a chunk."""
     return prose(random.Random(1), 350_000)
@@ -37,3 +50,13 @@ def with_clashes(df, *names):
 
 def by_id(df):
     return {row["doc_id"]: row for row in df.toArrow().to_pylist()}
+
+
+def labels_of(spark, labels):
+    return local_table(spark, list(labels.items()), "doc_id bigint, label int")
+
+
+def sql_rows(sql, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return sorted(connection.sql(sql).fetchall())
