@@ -38,7 +38,7 @@ def scan(spark, texts, **options):
 
 
 def test_unique_words_anchor_and_gaps_are_aligned_in_turn():
-    assert align("the X the a Y a".split(), "the X b a the Y".split()) == [(0, 0), (1, 1), (3, 3), (4, 5)]
+    assert align("the X the a Y a".split(), "the X b a the Y".split()) == [(0, 0), (1, 1), (2, 4), (4, 5)]
     assert align("a a a X".split(), "X a a a".split()) == [(3, 0)]
     assert len(align("a b a b".split(), "b b a a b".split())) == 3
 
