@@ -32,4 +32,5 @@ def file_id() -> Column:
 def further_fields() -> Column:
     """The ``name`` and ``value`` of a record's non-null fields outside the movie columns, sorted by name."""
     fields = F.zip_with("header", "fields", lambda name, value: F.struct(name.alias("name"), value.alias("value")))
-    return F.sort_array(F.filter(fields, lambda field: ~field["name"].isin(*MOVIE_COLUMNS) & field["value"].isNotNull()))
+    further = F.filter(fields, lambda field: ~field["name"].isin(*MOVIE_COLUMNS) & field["value"].isNotNull())
+    return F.sort_array(further)

@@ -159,8 +159,8 @@ def _keep_points(
 
         refused = Observation()
         recent.write(batch.observe(refused, F.count_if(~is_open).alias("rows")).where(is_open), batch_id)
-        if refused.get["rows"]:
-            log.warning("Batch %d: %d samples came out of order, after their points closed", batch_id, refused.get["rows"])
+        if count := refused.get["rows"]:
+            log.warning("Batch %d: %d samples came out of order, after their points closed", batch_id, count)
 
         new = recent.changes(batch_id)
         reach = new.groupBy(*table.labels).agg((F.min("ts") - GRID.lookback).alias("needed_from"))

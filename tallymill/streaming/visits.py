@@ -38,7 +38,8 @@ def stream_visit_counters(spark: SparkSession, config: StreamConfig, saved_path:
         visit_count = F.coalesce("visit_count", F.lit(0)) + F.col("new_visits")
         table.write(changed.join(saved, "counter_key", "left").withColumn("visit_count", visit_count), batch_id)
 
-    return start(_first_deliveries(spark, config).groupBy("counter_key").agg(F.count("*").alias("new_visits")), config, upsert)
+    counts = _first_deliveries(spark, config).groupBy("counter_key").agg(F.count("*").alias("new_visits"))
+    return start(counts, config, upsert)
 
 
 def numbered_visit_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -79,7 +80,7 @@ def _first_deliveries(spark: SparkSession, config: StreamConfig) -> DataFrame:
 def _seeded(counters: VersionedTable, saved_path: str | None) -> VersionedTable:
     """Start a new table from the saved counters. Later changes to those have no effect."""
     if counters.latest_version() is None:
-        spark = counters.spark
-        saved = read_as(spark, saved_path, "visit_counters") if saved_path else local_table(spark, [], SCHEMAS["visit_counters"])
+        nothing_saved = local_table(counters.spark, [], SCHEMAS["visit_counters"])
+        saved = read_as(counters.spark, saved_path, "visit_counters") if saved_path else nothing_saved
         counters.replace(saved.withColumnRenamed("saved_count", "visit_count"), BEFORE_FIRST_BATCH)
     return counters

@@ -121,7 +121,8 @@ def test_every_reader_agrees_with_pythons_csv_module(spark, tmp_path, request, r
 def test_columns_may_have_the_names_of_helper_columns(spark, tmp_path):
     contents = {"a.csv": "modified_at,header\n1,2", "b.csv": "fields,modified_at\n3,4"}
     table = csv_files.open_csv(spark, write_files(tmp_path, contents)).table()
-    assert (table.columns, rows_of(table)) == (["modified_at", "header", "fields"], [("1", "2", None), ("4", None, "3")])
+    assert table.columns == ["modified_at", "header", "fields"]
+    assert rows_of(table) == [("1", "2", None), ("4", None, "3")]
 
 
 def test_reading_the_header(spark, tmp_path):
