@@ -32,6 +32,7 @@ def chunked(compute: Callable, column: Column | str, result_type: str, size: int
     """The column that ``compute`` makes of chunks of ``column``. No other column leaves the JVM.
 
     ``compute`` takes an Arrow array and returns a value for each row. For a struct, it returns an array per field.
+    Where one such column is made directly of another, both share one Python worker.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
@@ -40,6 +41,8 @@ def chunked(compute: Callable, column: Column | str, result_type: str, size: int
         for batch in batches:
             for chunk in chunks_of(batch, size):
                 yield _as_arrow(compute(chunk), arrow_type)
+        # A worker outlives its task, and would hold on to its peak memory while idle.
+        pa.default_memory_pool().release_unused()
 
     # Without this mark, the optimizer would compute the column once more for every filter on it.
     return F.arrow_udf(run, spark_type).asNondeterministic()(column)
@@ -47,21 +50,11 @@ def chunked(compute: Callable, column: Column | str, result_type: str, size: int
 
 def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
-    holder = _unused_name()
+    holder = f"fields_{uuid.uuid4().hex}"
     held = df.withColumn(holder, struct)
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
-def where_measured(df: DataFrame, measure: Column, condition: Callable[[Column], Column]) -> DataFrame:
-    """The rows whose ``measure`` meets ``condition``. It is computed once, however often the condition uses it."""
-    holder = _unused_name()
-    return df.withColumn(holder, measure).where(condition(F.col(holder))).drop(holder)
-
-
-def _unused_name() -> str:
-    return f"held_{uuid.uuid4().hex}"
-
-
 def _as_arrow(result: Sequence, arrow_type: pa.DataType) -> pa.Array:
     if pa.types.is_struct(arrow_type):
         fields = [_as_arrow(values, field.type) for values, field in zip(result, arrow_type, strict=True)]

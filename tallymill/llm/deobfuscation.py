@@ -73,7 +73,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     """
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        return sum(map(_count_grams, chunks_of(batch["text"], 4 * CHUNK_SIZE)))
+        return sum(map(_count_grams, chunks_of(batch["text"])))
 
     counts = sum_over_batches(docs.select(F.make_valid_utf8("text").alias("text")), count, (SYMBOLS**ORDER,))
     probabilities = np.full(SYMBOLS, 1 / SYMBOLS)

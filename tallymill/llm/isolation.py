@@ -12,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.chunks import chunked, where_measured
+from tallymill.llm.chunks import chunked
+from tallymill.llm.labels import labelled
 from tallymill.llm.sums import sum_over_batches
-from tallymill.llm.text_statistics import as_matrix, feature_vector, text_statistics
+from tallymill.llm.text_statistics import counts_of, ratios, text_statistics
 from tallymill.workspace import scratch_table
 
 MIN_WORDS = 10
@@ -34,9 +35,8 @@ class IsolationForest(NamedTuple):
     # Of the nodes on the last level, as multiples of the length expected among random rows.
     path_lengths: np.ndarray
 
-    def anomaly(self, vectors: pa.Array) -> np.ndarray:
+    def anomaly(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1, and the higher the shorter a row's mean path."""
-        points = as_matrix(vectors, len(vectors[0]))
         rows, total = np.arange(len(points)), np.zeros(len(points))
         for features, splits, path_lengths in zip(*self):
             nodes = np.ones(len(points), np.int64)
@@ -53,16 +53,17 @@ class QualityRules(NamedTuple):
     forest: IsolationForest
     threshold: float
 
-    def anomaly(self, statistics: Column) -> Column:
-        """The forest's score for a text's statistics."""
-        return chunked(self.forest.anomaly, feature_vector(statistics, self.features), "double")
+    def verdict(self, statistics: Column) -> Column:
+        """A struct of ``base_failed``, the forest's ``anomaly`` score, and ``kept``: whether a text passes both."""
 
-    def keeps(self, statistics: Column, anomaly: Column) -> Column:
-        """Whether a text passes both the fixed limits and the forest."""
-        return ~fails_base_rules(statistics) & (anomaly < self.threshold)
+        def compute(chunk: pa.StructArray) -> list[np.ndarray]:
+            failed, anomaly = fails_base_rules(counts_of(chunk)), self.forest.anomaly(ratios(chunk, self.features))
+            return [failed, ~failed & (anomaly < self.threshold), anomaly]
 
+        return chunked(compute, statistics, "base_failed boolean, kept boolean, anomaly double")
 
-def fails_base_rules(statistics: Column) -> Column:
+
+def fails_base_rules(statistics: Column | dict[str, np.ndarray]) -> Column | np.ndarray:
     """Whether a text is too short or too repetitive. Null and empty texts are too short."""
     words = statistics["n_words"]
     return (words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
@@ -82,16 +83,14 @@ def fit_rules(
     Each tree is grown on ``tree_rows`` of at most ``max_sample`` rows with label 1. Repeated rows count each time.
     Unless there are rows with either label, the forest rejects nothing.
     """
-    statistics = F.col("statistics")
-    eligible = measured.where(~fails_base_rules(statistics))
-    vectors = eligible.select("doc_id", feature_vector(statistics, features).alias("vector"))
-    with scratch_table(vectors.join(labels.select("doc_id", "label"), "doc_id")) as examples:
-        sample = examples.where("label = 1").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "vector").limit(max_sample)
-        points = as_matrix(sample.select("vector").toArrow()["vector"].combine_chunks(), len(features))
+    eligible = measured.where(~fails_base_rules(F.col("statistics")))
+    with scratch_table(labelled(eligible, "statistics", labels)) as examples:
+        good = examples.where("label = 1").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "statistics")
+        points = ratios(good.limit(max_sample).toArrow()["statistics"].combine_chunks(), features)
         forest = grow_forest(points, trees, tree_rows, np.random.default_rng(seed))
 
         def histogram(batch: pa.RecordBatch) -> np.ndarray:
-            scores = forest.anomaly(batch["vector"])
+            scores = forest.anomaly(ratios(batch["statistics"], features))
             return np.histogram2d(scores, batch["label"].to_numpy(), (THRESHOLD_BINS, 2), ((0, 1), (0, 1)))[0]
 
         threshold = best_threshold(sum_over_batches(examples, histogram, (THRESHOLD_BINS, 2)))
@@ -100,7 +99,7 @@ def fit_rules(
 
 def drop_anomalies(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The rows of ``docs`` whose whole text the rules keep, with all their columns unchanged."""
-    return where_measured(docs, text_statistics("text"), lambda counts: rules.keeps(counts, rules.anomaly(counts)))
+    return docs.where(rules.verdict(text_statistics("text"))["kept"])
 
 
 def grow_forest(points: np.ndarray, trees: int, tree_rows: int, rng: np.random.Generator) -> IsolationForest:

@@ -26,3 +26,8 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
     marks = usable.groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("highest"))
     return marks.where("label = highest").select("doc_id", F.col("label").cast("int"))
+
+
+def labelled(docs: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``column`` and ``label`` of the rows that have one of the ``binary_labels``."""
+    return docs.select("doc_id", column).join(labels.select("doc_id", "label"), "doc_id")

@@ -10,11 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallymill.llm.chunks import chunked, where_measured
+from tallymill.llm.chunks import chunked
+from tallymill.llm.labels import labelled
 from tallymill.llm.sums import sum_over_batches
-from tallymill.llm.text_statistics import as_matrix, feature_vector, text_statistics
+from tallymill.llm.text_statistics import ratios, text_statistics
 from tallymill.workspace import scratch_table
 
 FEATURES = ("symbols", "exclamations", "stops", "capitals", "digits", "short_words", "dup_lines", "repeats", "echoes")
@@ -31,9 +31,9 @@ class FourierFeatures(NamedTuple):
     def size(self) -> int:
         return 2 * self.frequencies.shape[1] + 1
 
-    def expand(self, vectors: pa.Array) -> np.ndarray:
-        """The features of arrays of ratios. Square roots give rare and common characters a like spread."""
-        angles = np.sqrt(as_matrix(vectors, len(FEATURES))) @ self.frequencies
+    def expand(self, statistics: pa.StructArray) -> np.ndarray:
+        """The features of each text. Square roots give the shares of rare and common characters a like spread."""
+        angles = np.sqrt(ratios(statistics, FEATURES)) @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
 
@@ -49,10 +49,10 @@ class QualityModel(NamedTuple):
     def score(self, statistics: Column) -> Column:
         """The probability of label 1 for a text's statistics. Null and empty texts are scored like any other."""
 
-        def compute(vectors: pa.Array) -> np.ndarray:
-            return np.interp(self.features.expand(vectors) @ self.weights, self.knots, self.probabilities)
+        def compute(chunk: pa.StructArray) -> np.ndarray:
+            return np.interp(self.features.expand(chunk) @ self.weights, self.knots, self.probabilities)
 
-        return chunked(compute, feature_vector(statistics, FEATURES), "double")
+        return chunked(compute, statistics, "double")
 
 
 def fit_quality(
@@ -64,20 +64,19 @@ def fit_quality(
     score is that label, and with none it is 1, as nothing is known to be bad.
     """
     features = FourierFeatures(np.random.default_rng(seed).normal(0, 1 / bandwidth, (len(FEATURES), waves)))
-    vectors = measured.select("doc_id", feature_vector(F.col("statistics"), FEATURES).alias("vector"))
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
-        design = features.expand(batch["vector"])
+        design = features.expand(batch["statistics"])
         return design.T @ np.column_stack([design, batch["label"]])
 
-    with scratch_table(vectors.join(labels, "doc_id").select("vector", "label")) as examples:
+    with scratch_table(labelled(measured, "statistics", labels)) as examples:
         equations = sum_over_batches(examples, normal_equations, (features.size, features.size + 1))
         # The threaded LU behind np.linalg.inv can deadlock in a process that has forked, as this one did for the JVM.
         inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(features.size), hermitian=True)
         weights = inverse @ equations[:, -1]
 
         def score_histogram(batch: pa.RecordBatch) -> np.ndarray:
-            design, label = features.expand(batch["vector"]), batch["label"].to_numpy()
+            design, label = features.expand(batch["statistics"]), batch["label"].to_numpy()
             leverage = ((design @ inverse) * design).sum(axis=1)
             left_out = (design @ weights - leverage * label) / (1 - leverage)
             return np.histogram2d(left_out.clip(0, 1), label, (CALIBRATION_BINS, 2), ((0, 1), (0, 1)))[0]
@@ -104,4 +103,4 @@ def isotonic_curve(histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     """The rows of ``docs`` whose whole text scores at least ``min_score``, with all their columns unchanged."""
-    return where_measured(docs, text_statistics("text"), lambda statistics: model.score(statistics) >= min_score)
+    return docs.where(model.score(text_statistics("text")) >= min_score)

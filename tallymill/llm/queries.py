@@ -28,15 +28,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, whether it fails the fixed limits, and whether the forest keeps it too."""
-    measured, statistics = _measured(spark, data_dir), F.col("statistics")
+    measured = _measured(spark, data_dir)
     rules = isolation.fit_rules(measured, quality_labels(spark, data_dir))
-    return measured.withColumn("anomaly", rules.anomaly(statistics)).select(
-        "doc_id",
-        *[f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
-        isolation.fails_base_rules(statistics).alias("base_failed"),
-        rules.keeps(statistics, F.col("anomaly")).alias("kept"),
-        "anomaly",
-    )
+    counts = [f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return measured.withColumn("verdict", rules.verdict(F.col("statistics"))).select("doc_id", *counts, "verdict.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tallymill.llm.chunks import chunked
 from tallymill.llm.ragged import Ragged
@@ -36,31 +35,27 @@ def text_statistics(text: Column | str) -> Column:
     return chunked(_count, text, ", ".join(f"{name} bigint" for name in COUNTS))
 
 
-def ratios(statistics: Column) -> dict[str, Column]:
-    """Shares from 0 to 1 that do not grow with the text. They are damped, so that no tiny text looks extreme."""
-    characters, words = statistics["word_chars"] + 20, statistics["n_words"] + 4
-    return {
-        "symbols": statistics["n_symbols"] / characters,
-        "exclamations": statistics["n_exclamations"] / characters,
-        "stops": statistics["n_stops"] / characters,
-        "capitals": statistics["n_capitals"] / characters,
-        "digits": statistics["n_digits"] / characters,
-        "short_words": words / characters,
-        "dup_lines": statistics["n_dup_lines"] / (statistics["n_lines"] + 1),
-        "repeats": statistics["n_repeat_words"] / words,
-        "echoes": statistics["n_echo_words"] / words,
-    }
-
+def counts_of(statistics: pa.StructArray) -> dict[str, np.ndarray]:
+    """The fields of ``text_statistics`` by name."""
+    return {name: statistics.field(name).to_numpy() for name in COUNTS}
 
-def feature_vector(statistics: Column, names: tuple[str, ...]) -> Column:
-    """The named ``ratios`` as an array."""
-    shares = ratios(statistics)
-    return F.array(*[shares[name] for name in names])
 
-
-def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Feature vectors as the rows of a matrix."""
-    return vectors.flatten().to_numpy().reshape(-1, width)
+def ratios(statistics: pa.StructArray, names: tuple[str, ...]) -> np.ndarray:
+    """A column for each named share. They lie from 0 to 1, and are damped so that no tiny text looks extreme."""
+    counts = counts_of(statistics)
+    characters, words = counts["word_chars"] + 20, counts["n_words"] + 4
+    shares = {
+        "symbols": counts["n_symbols"] / characters,
+        "exclamations": counts["n_exclamations"] / characters,
+        "stops": counts["n_stops"] / characters,
+        "capitals": counts["n_capitals"] / characters,
+        "digits": counts["n_digits"] / characters,
+        "short_words": words / characters,
+        "dup_lines": counts["n_dup_lines"] / (counts["n_lines"] + 1),
+        "repeats": counts["n_repeat_words"] / words,
+        "echoes": counts["n_echo_words"] / words,
+    }
+    return np.column_stack([shares[name] for name in names])
 
 
 def _count(chunk: pa.Array) -> list[np.ndarray]:

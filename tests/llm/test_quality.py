@@ -6,7 +6,6 @@ import zlib
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tallymill.llm import isolation, quality, queries
 from tallymill.llm.labels import Holdout, binary_labels
 from tallymill.llm.queries_sql import RULE_STATISTICS
 from tallymill.llm.tables import read_corpus_table
-from tallymill.llm.text_statistics import feature_vector, text_statistics
+from tallymill.llm.text_statistics import ratios, text_statistics
 from tallymill.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, junk, labels_of, long_text, prose, sql_rows, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -61,18 +60,17 @@ def test_statistics_of_odd_repetitive_and_long_texts(spark):
     assert found == [(i, *plain_statistics(text)) for i, text in enumerate(texts)]
 
 
-def test_fourier_features_approximate_the_gaussian_kernel():
-    rng = np.random.default_rng(1)
-    points = rng.uniform(0, 0.3, (20, len(quality.FEATURES)))
-    design = quality.FourierFeatures(rng.normal(0, 2, (len(quality.FEATURES), 4000))).expand(pa.array(list(points**2)))
+def test_fourier_features_approximate_the_gaussian_kernel(corpus):
+    statistics = measure(corpus[0]).toArrow()["statistics"].combine_chunks()[:40]
+    design = quality.FourierFeatures(np.random.default_rng(1).normal(0, 2, (9, 4000))).expand(statistics)
+    points = np.sqrt(ratios(statistics, quality.FEATURES))
     kernel = np.exp(-2 * ((points[:, None] - points) ** 2).sum(axis=2))
     np.testing.assert_allclose(design @ design.T - 1, kernel, atol=0.05)
 
 
 def test_summed_equations_give_the_ridge_fit_of_all_rows(corpus, model):
-    vectors = measure(corpus[0]).select("doc_id", feature_vector(F.col("statistics"), quality.FEATURES).alias("x"))
-    rows = vectors.join(corpus[1], "doc_id").toArrow()
-    design = model.features.expand(rows["x"].combine_chunks())
+    rows = measure(corpus[0]).join(corpus[1], "doc_id").toArrow()
+    design = model.features.expand(rows["statistics"].combine_chunks())
     gradient = design.T @ (design @ model.weights - rows["label"].to_numpy()) + 0.1 * model.weights
     np.testing.assert_allclose(gradient, 0, atol=1e-8)
 
@@ -96,7 +94,7 @@ def test_both_methods_tell_unseen_junk_from_prose(corpus, model, rules):
 def test_odd_texts_and_ids_get_a_verdict(spark, model, rules):
     statistics, texts = F.col("statistics"), [*ODD_TEXTS, long_text()]
     measured = measure(documents(spark, texts, [None, None, *[1] * (len(ODD_TEXTS) - 2), 2]))
-    rows = rows_of(measured, "doc_id", model.score(statistics), rules.keeps(statistics, rules.anomaly(statistics)))
+    rows = rows_of(measured, "doc_id", model.score(statistics), rules.verdict(statistics)["kept"])
     assert len(rows) == len(texts) and all(0 <= score <= 1 and kept == (doc_id == 2) for doc_id, score, kept in rows)
     assert_same_rows(rows[-1:], rows[-2:-1])
 
