@@ -31,7 +31,7 @@ def align(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
 
 
 def longest_increasing(pairs: Sequence[Pair]) -> list[Pair]:
-    """The longest subsequence of ``pairs`` whose second items rise strictly, by patience sorting. The first to end wins."""
+    """The longest subsequence whose second items rise strictly, by patience sorting. The first to end wins a tie."""
     tops, chains, longest = [], [], None
     for pair in pairs:
         pile = bisect_left(tops, pair[1])

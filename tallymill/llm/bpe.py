@@ -24,6 +24,7 @@ from tallymill.llm.words import STARTS_CHARACTER, byte_set, is_in
 MEMO_PIECES = 500_000
 MEMO_PIECE_LENGTH = 64
 
+_MATCHES_AT_ONCE = 256
 _BLANK = byte_set(rb"[\x20\x09-\x0d]")
 # First bytes of the characters that cannot be white space. That outside ASCII starts with C2, E1, E2 or E3.
 _SOLID = byte_set(rb"[\x21-\x7e\xc3-\xe0\xe4-\xf4]")
@@ -53,8 +54,8 @@ class Vocabulary:
         self.merger = Tokenizer(model)
         to_bytes = str.maketrans(BYTE_CHARACTERS, "".join(map(chr, range(256))))
         tokens = {token_id: token for token, token_id in self.merger.get_vocab().items()}
-        spelled = [tokens.get(token_id, "").translate(to_bytes).encode("latin-1") for token_id in range(max(tokens) + 1)]
-        self.token_bytes = pa.array(spelled, pa.large_binary())
+        spelled = (tokens.get(token_id, "").translate(to_bytes) for token_id in range(max(tokens) + 1))
+        self.token_bytes = pa.array([token.encode("latin-1") for token in spelled], pa.large_binary())
         self.token_lengths = Ragged.of_bytes(self.token_bytes).lengths
 
     def __len__(self) -> int:
@@ -160,10 +161,10 @@ class Encoder:
                 matches.append(to_characters(data))
             else:
                 matches.extend(match for match, _ in self._splitter.pre_tokenize_str(piece))
-        ids = []
-        for start in range(0, len(matches), 256):
-            batch = [matches[start : start + 256]]
-            ids += self._vocabulary.merger.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)[0].ids
+        merger, ids = self._vocabulary.merger, []
+        for start in range(0, len(matches), _MATCHES_AT_ONCE):
+            batch = [matches[start : start + _MATCHES_AT_ONCE]]
+            ids += merger.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)[0].ids
         ids = np.array(ids, self._dtype)
         first_tokens = np.searchsorted(offsets_of(self._vocabulary.token_lengths[ids]), offsets_of(sizes))
         return Ragged(ids, first_tokens).to_binary().to_numpy(zero_copy_only=False).tolist()

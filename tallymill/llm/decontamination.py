@@ -28,7 +28,7 @@ from tallymill.workspace import store
 SHINGLE_WORDS = 3
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_PROBE_SCHEMA = "n_words bigint, probes array<struct<shingle: bigint, position: int, lead: int, context: string>>"
+_PROBE_SCHEMA = "n_words bigint, probes array<struct<shingle: bigint, position: int, lead: int, context: binary>>"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The golden ratio in 64 bits, an odd multiplier that mixes well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +72,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, wrong_words: int) -> tuple[DataFrame, DataFrame]:
-    """All rows by ``key`` with ``n_words``, and each occurrence with its ``first`` and ``last`` word and ``item_id``."""
+    """All rows by ``key`` with ``n_words``, and each occurrence's ``first`` and ``last`` word and ``item_id``."""
     if window_words < 1 or wrong_words < 0:
         raise ValueError("window_words must be at least 1, and wrong_words at least 0")
     windows = store(_windows(benchmark, window_words))
@@ -81,11 +81,13 @@ def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, wrong_word
 
     probe = _probe(bloom_filter(prefixes, "shingle", n_windows * (1 + wrong_words)), widths, window_words)
     probed = store(with_fields(docs.select(_row_key().alias("key"), "text"), probe).drop("text"))
-    probes = probed.select("key", "n_words", F.inline("probes")).withColumn("context", _words("context"))
+    probes = probed.select("key", "n_words", F.inline("probes"))
+    probes = probes.withColumn("context", _words(F.col("context").cast("string")))
 
     size, first = F.size("words"), F.col("position") - F.col("offset")
     in_place = F.slice("context", F.col("lead") - F.col("offset") + 1, size)
     differences = F.size(F.array_remove(F.zip_with(in_place, "words", lambda found, wanted: found == wanted), True))
+    # The length bound, and the positional one: the shingle's offset fixes where the window would have to lie.
     fits = (size <= F.col("n_words")) & first.between(0, F.col("n_words") - size)
     occurrences = probes.join(prefixes, "shingle").where(F.when(fits, differences <= F.col("tolerance")))
     hits = occurrences.join(windows.select("words", "item_id").distinct(), "words")
@@ -96,7 +98,7 @@ def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
-def _words(lowered: Column | str) -> Column:
+def _words(lowered: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
 
 
@@ -136,11 +138,11 @@ def _prefixes(docs: DataFrame, windows: DataFrame, n_windows: int, widths: list[
 
     partial = docs.select("text").mapInArrow(count, "shingle bigint, n bigint")
     frequencies = partial.groupBy("shingle").agg(F.sum("n").alias("frequency"))
-    rarity = F.row_number().over(Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset"))
+    rarest_first = Window.partitionBy("words").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     tolerance = F.least(F.lit(wrong_words), F.floor(F.size("words") / _shingle_width()) - 1)
     return (
         members.join(frequencies, "shingle", "left")
-        .withColumns({"rarity": rarity, "tolerance": tolerance})
+        .withColumns({"rarity": F.row_number().over(rarest_first), "tolerance": tolerance})
         .where(F.col("rarity") <= F.col("tolerance") * _shingle_width() + 1)
         .select("shingle", "offset", "words", "tolerance")
     )
@@ -156,7 +158,7 @@ def _probe(prefixes: BloomFilter, widths: list[int], window_words: int) -> Colum
         leads = np.minimum(positions, window_words - 1)
         last_words = np.minimum(found.first_words + window_words, words.offsets[found.texts + 1]) - 1
         spans = zip(words.starts[found.first_words - leads], words.ends[last_words])
-        contexts = pa.array([words.data[start:end].tobytes().decode(errors="replace") for start, end in spans], pa.string())
+        contexts = pa.array([words.data[start:end].tobytes() for start, end in spans], pa.binary())
         fields = {"shingle": found.shingles, "position": positions, "lead": leads, "context": contexts}
         probes = Ragged(pa.record_batch(fields).to_struct_array(), np.searchsorted(found.first_words, words.offsets))
         return [np.diff(words.offsets), probes.to_lists()]

@@ -120,7 +120,8 @@ class _Lattice(NamedTuple):
 
 def _spans(words: Words) -> Words:
     """Join the words that may be parts of one: lone characters a byte apart, and any around a dot or a dash."""
-    is_lone = words.ends - words.starts <= 1 + (words.data[words.starts] > 127) + (words.data[words.ends - 1] == ord("!"))
+    is_accented, is_exclaimed = words.data[words.starts] > 127, words.data[words.ends - 1] == ord("!")
+    is_lone = words.ends - words.starts <= 1 + is_accented + is_exclaimed
     joined = np.zeros(len(words.starts) + 1, np.bool_)
     around_joiner = is_in(words.data[words.ends[:-1]], _JOINERS)
     joined[1:-1] = (words.starts[1:] == words.ends[:-1] + 1) & (is_lone[1:] & is_lone[:-1] | around_joiner)
@@ -158,10 +159,13 @@ def _lattice(spans: Ragged) -> _Lattice:
     arcs = [readings_of(chr(case // 4), bool(case & 2), bool(case & 1)) for case in cases.dictionary.to_pylist()]
     bounds, indices = offsets_of(list(map(len, arcs))), cases.indices.to_numpy()
     outputs = np.array([ord(output) if output else _NOTHING for case in arcs for output, _ in case], np.int64)
-    return _Lattice(bounds[indices], np.diff(bounds)[indices], outputs, np.array([cost for case in arcs for _, cost in case]))
+    costs = np.array([cost for case in arcs for _, cost in case])
+    return _Lattice(bounds[indices], np.diff(bounds)[indices], outputs, costs)
 
 
-def _viterbi(lattice: _Lattice, starts: np.ndarray, ends: np.ndarray, model_costs: np.ndarray, outputs: np.ndarray) -> None:
+def _viterbi(
+    lattice: _Lattice, starts: np.ndarray, ends: np.ndarray, model_costs: np.ndarray, outputs: np.ndarray
+) -> None:
     """Write the cheapest path through each segment into ``outputs``. Paths that reach the same context are merged."""
     symbols = symbols_of(lattice.outputs)
     segment, context, cost = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts))
@@ -206,7 +210,8 @@ def _count_grams(texts: pa.Array) -> np.ndarray:
 
 def _is_letter(code_points: np.ndarray) -> np.ndarray:
     coded = pa.array(code_points).dictionary_encode()
-    return np.array([chr(point).isalpha() for point in coded.dictionary.to_pylist()], np.bool_)[coded.indices.to_numpy()]
+    by_character = np.array([chr(point).isalpha() for point in coded.dictionary.to_pylist()], np.bool_)
+    return by_character[coded.indices.to_numpy()]
 
 
 def _code_points(strings: pa.Array) -> Ragged:

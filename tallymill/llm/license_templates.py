@@ -69,7 +69,7 @@ _GNU_LICENSES = (
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
 )
-_CREATIVE_COMMONS_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_TERMS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 TEMPLATES = (
     Template("MIT", _MIT, "sublicense"),
@@ -85,7 +85,7 @@ TEMPLATES = (
         for identifier, name, version in _GNU_LICENSES
         for wording in (_GNU_HEADER, "licensed under the GNU {name} Public License, version {version}")
     ),
-    *(Template(f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", f"CC {terms} 4") for terms in _CREATIVE_COMMONS_TERMS),
+    *(Template(f"CC-{terms}-4.0", f"Licensed under CC {terms} 4.0", f"CC {terms} 4") for terms in _CC_TERMS),
     Template("Unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

@@ -5,6 +5,7 @@ least coverage are aligned, so most documents cost one count of their words.
 """
 
 from collections.abc import Iterator, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,7 @@ def find_licenses(text: Column | str, templates: Sequence[Template] = TEMPLATES,
 class _Match(NamedTuple):
     template: int
     n_aligned: int
+    n_missing: int
     first_word: int
     last_word: int
 
@@ -66,7 +68,8 @@ class _Scanner:
             name, coverage = self._licenses[match.template], match.n_aligned / len(self._wordings[match.template])
             return {"license": name, "coverage": coverage, "n_aligned": match.n_aligned, "start": start, "end": end}
 
-        return [[describe(row, match) for match in self._matches(ids)] for row, ids in enumerate(self._ids(words).rows())]
+        found = map(self._matches, self._ids(words).rows())
+        return [[describe(row, match) for match in matches] for row, matches in enumerate(found)]
 
     def _ids(self, words: Words) -> Ragged:
         numbered, distinct = words.numbered()
@@ -78,9 +81,9 @@ class _Scanner:
 
     def _matches(self, ids: np.ndarray) -> list[_Match]:
         possible = np.flatnonzero(np.minimum(self._counts, self._count(ids)).sum(axis=1) >= self._needed)
-        best = (max(self._places(ids, template), key=lambda match: match.n_aligned, default=None) for template in possible)
+        best = (max(self._places(ids, template), key=attrgetter("n_aligned"), default=None) for template in possible)
         kept: list[_Match] = []
-        for match in sorted(filter(None, best), key=lambda match: len(self._wordings[match.template]) - 2 * match.n_aligned):
+        for match in sorted(filter(None, best), key=lambda match: match.n_missing - match.n_aligned):
             if all(match.last_word < other.first_word or other.last_word < match.first_word for other in kept):
                 kept.append(match)
         return kept
@@ -96,7 +99,8 @@ class _Scanner:
             if np.minimum(counts, self._count(ids[start:end])).sum() >= needed:
                 pairs = align(ids[start:end].tolist(), wording)
                 if len(pairs) >= needed and self._key_words[template] <= {wording[j] for _, j in pairs}:
-                    yield _Match(template, len(pairs), start + pairs[0][0], start + pairs[-1][0])
+                    span = start + pairs[0][0], start + pairs[-1][0]
+                    yield _Match(template, len(pairs), len(wording) - len(pairs), *span)
 
 
 def _split(texts: pa.Array) -> Words:

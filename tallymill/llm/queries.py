@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm import bpe, decontamination, interleaving, isolation, licenses, quality, simhash, token_files, toxicity
+from tallymill.llm import (
+    bpe,
+    decontamination,
+    interleaving,
+    isolation,
+    licenses,
+    quality,
+    simhash,
+    token_files,
+    toxicity,
+)
 from tallymill.llm.chunks import with_fields
 from tallymill.llm.labels import Holdout
 from tallymill.llm.settings import DECISION_SCORE, QUALITY_HOLDOUT, RANK_FILE, SHARDS, TOKENIZER_FILE, TOXICITY_HOLDOUT

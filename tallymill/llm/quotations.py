@@ -103,7 +103,7 @@ def _parse_all(texts: pa.Array) -> list[list]:
         blocks = quote_blocks(text)
         own_texts.append("\n".join(block.strip("\r\n") for level, block in blocks if level == 0 and block.strip()))
         found = dict.fromkeys((level, sentence) for level, block in blocks for sentence in _sentences(block))
-        passages.append([(level, xxh64_intdigest(sentence.encode()) - 2**63, len(sentence)) for level, sentence in found])
+        passages.append([(level, xxh64_intdigest(words.encode()) - 2**63, len(words)) for level, words in found])
     return [own_texts, passages]
 
 

@@ -75,8 +75,8 @@ def fingerprint_groups(
     with scratch_table(_tiles(distinct, _cell(widths, radius), tile_size)) as tiles:
         pairs = _tile_pairs(tiles, _cell_steps(widths, radius))
         components = connected_components(pairs.mapInArrow(lambda batches: _links(batches, radius), EDGE_SCHEMA))
-    groups = distinct.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("id"))
-    component_id = F.when(has_id, F.col("id")).alias("component_id")
+    groups = distinct.join(components, "node", "left")
+    component_id = F.when(has_id, F.coalesce("component", "node")).alias("component_id")
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", component_id)
 
 
@@ -164,12 +164,13 @@ def _tile_pairs(tiles: DataFrame, steps: list[int]) -> DataFrame:
 
 
 def _links(pairs: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """Compare pairs of tiles. Of the links in a batch only a spanning forest is passed on."""
+    """Compare pairs of tiles. Of the links of a pair, and then of a batch, only a spanning forest is passed on."""
+
+    def compare(prints: np.ndarray, nodes: np.ndarray, other_prints: np.ndarray, other_nodes: np.ndarray) -> tuple:
+        distances = np.bitwise_count(prints.view(np.uint64)[:, None] ^ other_prints.view(np.uint64))
+        rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(other_prints))
+        return star_edges(nodes[rows], other_nodes[columns])
+
     for batch in pairs:
-        ends, other_ends = [], []
-        for prints, nodes, other_prints, other_nodes in zip(*(Ragged.of_lists(lists).rows() for lists in batch.columns)):
-            distances = np.bitwise_count(prints.view(np.uint64)[:, None] ^ other_prints.view(np.uint64))
-            rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(other_prints))
-            ends.append(nodes[rows])
-            other_ends.append(other_nodes[columns])
-        yield pa.record_batch(list(star_edges(np.concatenate(ends), np.concatenate(other_ends))), ["high", "low"])
+        forests = map(compare, *(Ragged.of_lists(lists).rows() for lists in batch.columns))
+        yield pa.record_batch(list(star_edges(*map(np.concatenate, zip(*forests)))), ["high", "low"])

@@ -106,10 +106,12 @@ def _sketched(restored: DataFrame) -> DataFrame:
 
 
 def _without_copies(sketched: DataFrame) -> DataFrame:
-    """The examples that are the first with each of their hashes. Else one copied text would make all its words toxic."""
-    firsts = sketched.select("doc_id", F.explode("sketch").alias("hash")).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    """The examples that are the first with each of their hashes. Else a copied text would make all its words toxic."""
+    hashes = sketched.select("doc_id", F.explode("sketch").alias("hash"))
+    firsts = hashes.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
     wins = firsts.groupBy("doc_id").agg(F.count("*").alias("wins"))
-    return sketched.join(wins, "doc_id").where("wins >= size(sketch)").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    originals = sketched.join(wins, "doc_id").where("wins >= size(sketch)")
+    return originals.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:

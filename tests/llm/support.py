@@ -9,7 +9,7 @@ from tallymill.sources.tables import local_table
 
 SYLLABLES = "ka lo mi ren tha vo su ne dor pel an is ger wu é bra ti om".split()
 INSULTS = ["idiot", "stupid", "loser"]
-ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "x", "a b", "é", "\x00", "😀 🎉", "漢字かな交じり文", "a b　c d\x1ce"]
+ODD_TEXTS = [None, "", " ", "\n\t\r\x0b\x0c", "x", "a b", "é", "\x00", "😀 🎉", "漢字かな交じり文", "a\u00a0b\u3000c\u2003d\x1ce"]
 
 
 def words(rng, count):

@@ -22,7 +22,8 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, long_text, with_clash
 from tests.support import rows_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TRICKY = [*ODD_TEXTS, "it's  we'll\n\n\nGo 'd 12ab!'s", "tail \n", "<|endoftext|>", "a  b 　", "ab" * 5000]
+ALPHABET = "  \n\t\r'sltaZ19.,!éß漢か😀\u00a0\u0085\u3000\u2028\u0301\x1c\x00²"
+TRICKY = [*ODD_TEXTS, "it's  we'll\n\n\nGo 'd 12ab!'s", "tail \n", "<|endoftext|>", "a \u00a0b \u3000", "ab" * 5000]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +40,7 @@ def expected_ids():
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.text("  \n\t\r'sltaZ19.,!éß漢か😀 \u0085　 ́\x1c\x00²", max_size=14), min_size=1))
+@given(st.lists(st.text(ALPHABET, max_size=14), min_size=1))
 def test_cutting_texts_into_pieces_changes_no_id(vocabulary, expected_ids, texts):
     ids = bpe.Encoder(vocabulary).encode(Ragged.of_bytes(pa.array(texts)))
     assert [row.tolist() for row in ids.rows()] == list(map(expected_ids, texts))
@@ -75,9 +76,10 @@ def test_offsets_are_those_of_the_library(spark):
 def test_decoding_split_characters_and_unknown_ids(spark, vocabulary, expected_ids):
     ids = expected_ids("a漢")
     lists = [ids, ids[:-1], None, [], [ids[0], None, -1, 10**6]]
-    decoded = local_table(spark, list(enumerate(lists)), "n int, ids array<int>").select("n", bpe.decode("ids", vocabulary))
+    table = local_table(spark, list(enumerate(lists)), "n int, ids array<int>")
+    decoded = table.select("n", bpe.decode("ids", vocabulary))
     assert len(ids) > 2
-    assert rows_of(decoded) == list(enumerate(["a漢", "a�", "", "", "a���"]))
+    assert rows_of(decoded) == list(enumerate(["a漢", "a\ufffd", "", "", "a\ufffd\ufffd\ufffd"]))
 
 
 def test_repeated_rows_and_empty_tables(spark, vocabulary):

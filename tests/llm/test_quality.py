@@ -122,5 +122,6 @@ def test_queries_on_the_sample_corpus(spark, data_dir):
 
     held_out = [i for i in labels if scores[i]["held_out"]]
     assert np.mean([scores[i]["predicted"] == labels[i]["quality"] for i in held_out]) > 0.97
-    assert np.mean([verdicts[i]["kept"] == labels[i]["quality"] for i in held_out if not verdicts[i]["base_failed"]]) > 0.97
+    judged = [i for i in held_out if not verdicts[i]["base_failed"]]
+    assert np.mean([verdicts[i]["kept"] == labels[i]["quality"] for i in judged]) > 0.97
     assert not any(row["kept"] and row["base_failed"] for row in verdicts.values())

@@ -63,7 +63,8 @@ def test_a_deep_tree_is_recovered_from_rewrapped_quotes_with_a_common_footer(spa
 
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     text = long_text() + " The very end."
-    posts = [(None, None, None, text), (None, 1, "user", "> the very end\nYes"), (3, 0, "user", None), (3, 0, "system", "")]
+    posts = [(None, None, None, text), (None, 1, "user", "> the very end\nYes")]
+    posts += [(3, 0, "user", None), (3, 0, "system", "")]
     posts += [posts[1], (4, 0, "user", "> Not yet said.\nEarly"), (4, 1, "user", "Not yet said.")]
     linked = link_replies(with_clashes(messages(spark, posts), "id", "parent", "position", "passages"))
     assert_same_rows(

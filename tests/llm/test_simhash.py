@@ -48,7 +48,9 @@ def test_odd_long_and_repeated_texts(spark):
     assert rows_of(simhash.near_duplicate_groups(docs)) == wanted
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "segments"), [(2, 7, 1), (2, 3, 5), (2, 512, 16), (3, 5, 3), (0, 4, None)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "segments"), [(2, 7, 1), (2, 3, 5), (2, 512, 16), (3, 5, 3), (0, 4, None)]
+)
 def test_no_layout_of_tiles_loses_a_link(spark, radius, tile_size, segments):
     rng = random.Random(radius)
     values = [0, 2**64 - 1, 2**63, *(rng.getrandbits(64) for _ in range(60))]

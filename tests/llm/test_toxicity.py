@@ -1,4 +1,4 @@
-"""Viterbi decoding against trying every path, and toxicity by held-out accuracy. All insults are made up for the tests."""
+"""Viterbi decoding against trying every path, and toxicity by held-out accuracy. All insulting texts are made up."""
 
 import random
 import zlib
@@ -23,7 +23,7 @@ DISGUISED = {
     "l0000s3r": "loser",
     "id*ot": "idiot",
     "s-t-u-p-1-d": "stupid",
-    "lo​ser": "loser",
+    "lo\u200bser": "loser",
 }
 
 
@@ -68,7 +68,8 @@ def test_viterbi_finds_the_cheapest_path(spark, model):
 
 
 def test_disguised_words_are_restored_and_plain_ones_stay(spark, model):
-    plain = {"Kalo, miren 2024.\nLOSER!! idiot$$$": "kalo miren loser idiot", None: "", "42 ...": "", "ka" * 999: "ka" * 999}
+    plain = {"Kalo, miren 2024.\nLOSER!! idiot$$$": "kalo miren loser idiot", None: "", "42 ...": ""}
+    plain["ka" * 999] = "ka" * 999
     assert restored(spark, model, [*DISGUISED, *plain]) == [*DISGUISED.values(), *plain.values()]
 
 
@@ -87,7 +88,7 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert rows_of(documents(spark, texts), "doc_id", model.score("text") >= 0.7) == [(0, False), (1, True)]
 
 
-@pytest.mark.parametrize(("texts", "labels"), [([], {}), ([None, "", "idiot"], {}), ([None, "a b"], {0: 0, 1: 0, 9: 1})])
+@pytest.mark.parametrize(("texts", "labels"), [([], {}), (["", "idiot"], {}), ([None, "a b"], {0: 0, 1: 0, 9: 1})])
 def test_without_toxic_examples_nothing_is_toxic(spark, texts, labels):
     docs = documents(spark, texts)
     scores = docs.select(fit_toxicity(docs, labels_of(spark, labels)).score("text").alias("score"))
@@ -95,7 +96,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, texts, labels):
 
 
 def test_query_on_the_sample_corpus(spark, data_dir):
-    labels, scores = by_id(read_corpus_table(spark, data_dir, "labels")), by_id(queries.toxicity_scores(spark, data_dir))
+    labels = by_id(read_corpus_table(spark, data_dir, "labels"))
+    scores = by_id(queries.toxicity_scores(spark, data_dir))
     assert len(scores) == read_corpus_table(spark, data_dir, "documents").count()
     assert all(row["held_out"] == (zlib.crc32(b"%d" % i) % 3 == 1) for i, row in scores.items())
     assert np.mean([scores[i]["predicted"] == labels[i]["toxic"] for i in labels if scores[i]["held_out"]]) > 0.96
