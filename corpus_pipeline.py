@@ -6,6 +6,8 @@ their rows with all columns unchanged, whatever their names. Every stage reads w
 empty one, and gives no rows for none.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import bpe, decontamination, quality, simhash, toxicity
@@ -14,6 +16,7 @@ from tallymill.llm.queries import quality_labels, token_digests, toxicity_labels
 from tallymill.llm.settings import DECISION_SCORE, RANK_FILE
 from tallymill.llm.tables import read_corpus_table
 from tallymill.llm.text_statistics import text_statistics
+from tallymill.session import build_session
 from tallymill.workspace import store
 
 
@@ -34,7 +37,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one, whatever their ids."""
+    """Drop the rows with ten consecutive words of a benchmark item, or all of a shorter one, whatever their ids."""
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"), window_words=10)
 
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), output_dir and f"{output_dir}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds each table as NAME.parquet")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    with build_session("tallymill corpus pipeline") as spark:
+        run(spark, options.data_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
