@@ -115,17 +115,21 @@ def _without_copies(sketched: DataFrame) -> DataFrame:
 
 
 def _lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """A term is sighted once for each distinct word of a text that has it."""
+    """A term is sighted once for each distinct word of a text that has it.
+
+    A word beginning must be telling without its commonest toxic word. Else an insult would taint all that starts alike.
+    """
     sightings = examples.select("label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     by_label = [F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")]
-    totals = [F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")]
+    toxic, clean = F.col("toxic"), F.col("clean")
     with scratch_table(sightings.where("word != ''").groupBy("word").agg(*by_label)) as words:
-        all_toxic, all_clean = (total or 1 for total in words.agg(*totals).first())
+        all_toxic, all_clean = (total or 1 for total in words.agg(F.sum(toxic), F.sum(clean)).first())
         whole = F.concat("word", F.lit(" "))
         terms = F.array_distinct(F.array(whole, *[F.substring(whole, 1, length) for length in STEM_LENGTHS]))
-        counts = words.select(F.explode(terms).alias("term"), "toxic", "clean").groupBy("term").agg(*totals)
+        by_term = words.select(F.explode(terms).alias("term"), toxic, clean).groupBy("term")
+        left_out = F.when(F.col("term").endswith(" "), 0).otherwise(F.max(toxic))
+        counts = by_term.agg((F.sum(toxic) - left_out).alias("toxic"), F.sum(clean).alias("clean"))
 
-        toxic, clean = F.col("toxic"), F.col("clean")
         overall_rate = (toxic + clean) / (all_toxic + all_clean)
         significance = toxic * F.log(toxic / all_toxic / overall_rate)
         significance += F.when(clean > 0, clean * F.log(clean / all_clean / overall_rate)).otherwise(0)

@@ -76,7 +76,7 @@ def test_disguised_words_are_restored_and_plain_ones_stay(spark, model):
 def test_disguised_insults_are_caught_and_clean_texts_stay(spark, model):
     rng = random.Random(10)
     toxic = [insulting(rng, 150, [disguise]) for disguise in DISGUISED]
-    clean = [*ODD_TEXTS, *(prose(rng, 150) for _ in range(30)), "quuxly quuxly quuxly", long_text()]
+    clean = [*ODD_TEXTS, *(prose(rng, 150) for _ in range(30)), "quuxly " * 3, "idiom stupor " * 3, long_text()]
     ids = [None if i % 2 else 1 for i in range(len(toxic + clean))]
     docs = with_clashes(documents(spark, toxic + clean, ids), "score")
     kept = drop_toxic(docs, model, 0.7)
