@@ -53,11 +53,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, digests of the ids and of their decoding, and the characters they cover."""
-    vocabulary = bpe.load_vocabulary(RANK_FILE)
-    encoded = with_fields(_documents(spark, data_dir), bpe.tokenise("text", vocabulary, offsets=True))
+    tokens = bpe.tokenise("text", bpe.load_vocabulary(RANK_FILE), offsets=True, decoded=True)
     covered = F.coalesce(F.try_element_at("char_ends", F.lit(-1)), F.lit(0)).alias("n_covered_chars")
-    summarised = encoded.select("doc_id", "token_ids", covered)
-    return summarised.select("doc_id", *token_digests("token_ids", bpe.decode_bytes("token_ids", vocabulary)), "n_covered_chars")
+    encoded = with_fields(_documents(spark, data_dir), tokens)
+    return encoded.select("doc_id", *token_digests("token_ids", "decoded"), covered)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
-def token_digests(token_ids: str, decoded: Column | str) -> list[Column]:
+def token_digests(token_ids: str, decoded: str) -> list[Column]:
     """The number of ids, the SHA-256 of them as decimals joined by spaces, and that of the bytes they decode to."""
     return [
         F.size(token_ids).cast("bigint").alias("n_tokens"),
