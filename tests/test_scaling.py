@@ -17,7 +17,7 @@ from tallymill.session import overridden
 from tallymill.sources.digits import load_digits
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.versioned import VersionedTable
-from tests.support import rows_of
+from tests.support import lose_executor, most_rows_shuffled_to_a_task, plan_of, rows_of
 from tests.test_queries import STATED_IN_SQL
 
 SHUFFLE_PARTITIONS = 16
@@ -46,10 +46,6 @@ def name_of(value):
     return getattr(value, "__name__", None)
 
 
-def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("query", [*STATED_IN_SQL, *NOT_STATED_IN_SQL], ids=name_of)
 def test_no_plan_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward_dir, query):
     plan = plan_of(query(spark, awkward_dir))
@@ -119,23 +115,6 @@ def hot_dir(spark, data_dir, tmp_path_factory):
     return folder
 
 
-def most_rows_shuffled_to_a_task(spark, action):
-    """Run ``action``, and give the greatest number of shuffled rows that any of its tasks read."""
-    context = spark.sparkContext
-    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    earlier_jobs = set(tracker.getJobIdsForGroup())
-    action()
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    most = 0
-    for job in set(tracker.getJobIdsForGroup()) - earlier_jobs:
-        for stage in tracker.getJobInfo(job).stageIds:
-            tasks = status.taskList(stage, 0, 1000)
-            for index in range(tasks.size()):
-                most = max(most, tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead())
-    return most
-
-
 @pytest.mark.parametrize(
     ("query", "table"),
     [
@@ -159,15 +138,6 @@ def test_a_hot_key_and_its_copies_do_not_meet_in_one_task(spark, hot_dir, query,
     assert 0 < most_rows_shuffled_to_a_task(spark, lambda: query(spark, hot_dir).toArrow()) < 2.5 * even_share
 
 
-def lose_executor(spark):
-    """Forget all shuffle output and all cached blocks, as the loss of every executor would."""
-    context = spark.sparkContext._jsc.sc()
-    blocks = context.env().blockManager()
-    context.env().mapOutputTracker().removeOutputsOnExecutor(blocks.executorId())
-    for rdd_id in spark.sparkContext._jsc.getPersistentRDDs():
-        blocks.master().removeRdd(rdd_id, True)
-
-
 def test_numbering_survives_a_lost_executor(spark):
     numbered = number_rows(spark.range(5000).repartition(7), [], [F.desc("id")], "n")
     lose_executor(spark)
