@@ -87,20 +87,23 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     return CharacterModel(costs)
 
 
-def readings_of(character: str, repeats: bool, in_long_run: bool) -> list[tuple[str, float]]:
+def readings_of(character: str, repeats: int, in_long_run: bool) -> list[tuple[str, float]]:
     """What a character may stand for, a letter, a space or nothing, and at what channel cost.
 
-    ``repeats`` says that it equals the character before it, and ``in_long_run`` that there are three or more of them.
+    ``repeats`` counts the equal characters right before it, and ``in_long_run`` says that there are three or more.
     """
     letters = LEETSPEAK.get(character, "")
     if not letters and not character.isalpha():
         return [(" ", 0.0), ("", SPACING_COST)]
+    if letters and repeats >= 2:
+        # Two signs can already spell a double letter. A choice for each sign of a long rule would only cost time.
+        return [("", 0.0)]
     if letters:
         readings = [(letter, SUBSTITUTION_COST + np.log(len(letters))) for letter in letters]
         readings.append((" ", 0.0 if repeats or in_long_run or character in TRAILING_SIGNS else LITERAL_COST))
     else:
         readings = [(character, 0.0)]
-    return readings + [("", STRETCHING_COST if in_long_run else DOUBLING_COST)] * repeats
+    return readings + [("", STRETCHING_COST if in_long_run else DOUBLING_COST)] * (repeats > 0)
 
 
 def symbols_of(code_points: np.ndarray) -> np.ndarray:
@@ -155,8 +158,9 @@ def _lattice(spans: Ragged) -> _Lattice:
     repeats[1:-1] = spans.values[1:] == spans.values[:-1]
     repeats[spans.offsets] = False
     runs = np.cumsum(~repeats[:-1])
-    cases = pa.array(4 * spans.values + 2 * repeats[:-1] + (np.bincount(runs)[runs] >= 3)).dictionary_encode()
-    arcs = [readings_of(chr(case // 4), bool(case & 2), bool(case & 1)) for case in cases.dictionary.to_pylist()]
+    up_to_two = repeats[:-1] * (1 + np.roll(repeats[:-1], 1))
+    cases = pa.array(6 * spans.values + 2 * up_to_two + (np.bincount(runs)[runs] >= 3)).dictionary_encode()
+    arcs = [readings_of(chr(case // 6), case % 6 // 2, case % 2 == 1) for case in cases.dictionary.to_pylist()]
     bounds, indices = offsets_of(list(map(len, arcs))), cases.indices.to_numpy()
     outputs = np.array([ord(output) if output else _NOTHING for case in arcs for output, _ in case], np.int64)
     costs = np.array([cost for case in arcs for _, cost in case])

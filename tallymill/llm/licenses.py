@@ -89,7 +89,10 @@ class _Scanner:
         return kept
 
     def _places(self, ids: np.ndarray, template: int) -> Iterator[_Match]:
-        """Windows overlap so far that a wording with up to half as many words again lies wholly in one."""
+        """Windows overlap so far that a wording with up to half as many words again lies wholly in one.
+
+        The search ends with the first whole match, which no later one can beat.
+        """
         wording, counts, needed = self._wordings[template], self._counts[template], self._needed[template]
         starts = np.arange(0, len(ids), max(len(wording) // 2, 1))
         ends = np.minimum(starts + 2 * len(wording), len(ids))
@@ -101,6 +104,8 @@ class _Scanner:
                 if len(pairs) >= needed and self._key_words[template] <= {wording[j] for _, j in pairs}:
                     span = start + pairs[0][0], start + pairs[-1][0]
                     yield _Match(template, len(pairs), len(wording) - len(pairs), *span)
+                if len(pairs) == len(wording):
+                    return
 
 
 def _split(texts: pa.Array) -> Words:

@@ -45,8 +45,8 @@ def restored(spark, model, texts):
 def cost_of_readings(span, costs):
     """The least cost of each reading of ``span``, over all paths through its lattice."""
     choices = [
-        deobfuscation.readings_of(character, span[i - 1 : i] == character, character * 3 in span[max(i - 2, 0) : i + 3])
-        for i, character in enumerate(span)
+        deobfuscation.readings_of(char, i - len(span[:i].rstrip(char)), char * 3 in span[max(i - 2, 0) : i + 3])
+        for i, char in enumerate(span)
     ]
     best = {}
     for path in product(*choices):
@@ -69,7 +69,7 @@ def test_viterbi_finds_the_cheapest_path(spark, model):
 
 def test_disguised_words_are_restored_and_plain_ones_stay(spark, model):
     plain = {"Kalo, miren 2024.\nLOSER!! idiot$$$": "kalo miren loser idiot", None: "", "42 ...": ""}
-    plain["ka" * 999] = "ka" * 999
+    plain |= {"ka" * 999: "ka" * 999, "idiot" + "*" * 100_000: "idiot"}
     assert restored(spark, model, [*DISGUISED, *plain]) == [*DISGUISED.values(), *plain.values()]
 
 
