@@ -13,8 +13,10 @@ from tallymill.sources.csv_records import fields_of, header_of, named_fields, sp
 from tallymill.sources.csv_splitting import FILE, assemble_records
 from tallymill.workspace import store
 
-# A file up to this size is cut into records in memory. A larger one is shared out, at the cost of a shuffle.
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+# A file up to this size is cut into records in memory, which can take twenty times its size. A larger one is shared
+# out, at the cost of a shuffle. Executors with much memory per core can raise the limit through the setting.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+SMALL_FILE_SETTING = "spark.tallymill.smallCsvBytes"
 # Endings of compressed files, and how many times their size is allowed for their content.
 COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 COMPRESSION_RATIO = 10
@@ -65,7 +67,8 @@ class CsvFiles:
 def open_csv(spark: SparkSession, path: str | list[str]) -> CsvFiles:
     """Open files or folders of files. A file's size decides how it is cut into records, but never what they are."""
     expansion = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), COMPRESSION_RATIO).otherwise(1)
-    is_large = F.col("_metadata.file_size") * expansion > SMALL_FILE_BYTES
+    limit = int(spark.conf.get(SMALL_FILE_SETTING, None) or SMALL_FILE_BYTES)
+    is_large = F.col("_metadata.file_size") * expansion > limit
     # Filters on a file's size and name are answered from the listing, without reading the files that fail them.
     whole = spark.read.text(path, wholetext=True)
     small = whole.where(~is_large).select("_metadata.file_path", "_metadata.file_modification_time", "value")

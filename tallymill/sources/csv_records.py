@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_PARTS = r'(?:"[^"]*+(?:"|\z))*+'
-NON_EMPTY_RECORD = rf"(?!\r?(?:\n|\z)){QUOTED_PARTS}[^,\n]*+(?:,{QUOTED_PARTS}[^,\n]*+)*+"
+NON_EMPTY_RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?(?:\n|\z)){QUOTED_PARTS}[^,\n]*+(?:,{QUOTED_PARTS}[^,\n]*+)*+"
 # A carriage return that ends a record outside quotes belongs to the line end.
 FIELD_OF_RECORD = rf",({QUOTED_PARTS}[^,\r]*+(?:\r(?!\z)[^,\r]*+)*+)"
 # After an opening quote: a doubled quote, or the closing one with whatever follows it.
@@ -22,7 +22,7 @@ QUOTE_MARK = r'(?s)"(?:(")|(.*))'
 
 def header_of(content: Column) -> Column:
     """The column names of a whole file held in a column. Null if it has no record."""
-    return fields_of(F.regexp_substr(_body(content), F.lit(NON_EMPTY_RECORD)))
+    return fields_of(F.regexp_substr(content, F.lit(NON_EMPTY_RECORD)))
 
 
 def split_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -30,7 +30,7 @@ def split_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With ``keep_empty``, a file without such a record gives one row in which it is null.
     """
-    texts = F.regexp_extract_all(_body(F.col("content")), F.lit(NON_EMPTY_RECORD), 0)
+    texts = F.regexp_extract_all("content", F.lit(NON_EMPTY_RECORD), 0)
     split = _computed_once(files, "texts", texts).withColumn("header", fields_of(F.get("texts", 0)))
     explode = F.explode_outer if keep_empty else F.explode
     return split.withColumn("record", explode(F.slice("texts", 2, F.size("texts")))).drop("content", "texts")
@@ -48,7 +48,9 @@ def fields_of(record: Column) -> Column:
         inner = F.regexp_replace(F.substr(field, F.lit(2)), QUOTE_MARK, "$1$2")
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_OF_RECORD), 1), unquoted)
+    # Only a quote that is never closed can take in the line feeds that end a file.
+    text = F.concat(F.lit(","), F.rtrim(record, F.lit("\n")))
+    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_OF_RECORD), 1), unquoted)
 
 
 def named_fields(columns: Sequence[str]) -> list[Column]:
@@ -66,11 +68,6 @@ def lacking_columns(columns: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(columns)), F.coalesce("header", F.array()))
 
 
-def _body(content: Column) -> Column:
-    unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.rtrim(unmarked, F.lit("\n"))
-
-
 def _computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """As a plain column, ``value`` would be copied into every filter on it."""
     return df.withColumn(name, F.explode(F.array(value)))

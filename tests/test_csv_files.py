@@ -60,9 +60,9 @@ def test_reading_a_folder(spark, dirty_folder, dirty_files):
 def tiny_splits(spark, monkeypatch):
     """Treat files of a few hundred bytes as large, and cut them into chunks shorter than many a record."""
     monkeypatch.setattr(csv_splitting, "CHUNK_LINES", 3)
-    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", 200)
     monkeypatch.setattr(csv_files, "COMPRESSION_RATIO", 0)
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "7"}):
+    splits = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "7"}
+    with overridden(spark, {csv_files.SMALL_FILE_SETTING: "200", **splits}):
         yield
 
 
