@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.functions.names import column_named
+from tallymill.operators.partitioning import partition_count
 from tallymill.sources.csv_records import fields_of, header_of, named_fields, split_files, with_fields
 from tallymill.sources.csv_splitting import FILE, assemble_records
 from tallymill.workspace import store
@@ -75,7 +76,7 @@ def open_csv(spark: SparkSession, path: str | list[str]) -> CsvFiles:
     small = small.toDF(*FILE, "content")
     headers, records = small.select("source_file", header_of(F.col("content")).alias("header")), split_files(small)
 
-    if not spark.read.format("binaryFile").load(path).where(is_large).isEmpty():
+    if partition_count(whole.where(is_large)):
         assembled = assemble_records(spark.read.text(path, lineSep="\n").where(is_large))
         # As a stored table the headers have a known size, so Spark broadcasts them if, and only if, they are few.
         large = store(assembled.where("is_header").select("source_file", fields_of(F.col("record")).alias("header")))
