@@ -1,25 +1,34 @@
 """Chats from mailing lists and forums, where only a quotation shows which message a reply answers.
 
 Every sentence is normalised and hashed with its quote level. Quoted hashes are joined to the message that first wrote
-them, and the message that is quoted most directly and at most length is the one answered. Only hashes and ids take
-part in the joins. The texts are shuffled once to get their places, and once more to be joined into transcripts.
+them, and the message that is quoted most directly and at most length is the one answered.
+
+Quotations travel only as hashes. A list that fits a task is shuffled once, and is joined and written out in that task.
+Larger lists are spread over the cluster by Spark's joins, sentence by sentence. Both give the same rows.
 """
 
 import re
 import unicodedata
-from collections.abc import Iterator
-from itertools import groupby
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
-from tallymill.llm.chunks import chunked, with_fields
-from tallymill.workspace import store
+from tallymill.llm.chunks import CHUNK_SIZE, chunked, with_fields
+from tallymill.workspace import scratch_table, store
 
 # The ChatML form of a message.
 MESSAGE_FORMAT = "<|im_start|>%s\n%s<|im_end|>\n"
+UNKNOWN_ROLE = "unknown"
+# The largest list that one task links, and what each message counts for beside the bytes of its text.
+TASK_BYTES = 32 * 1024 * 1024
+MESSAGE_BYTES = 256
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 # How mail programs introduce a quotation in English, German, French and Spanish.
@@ -29,7 +38,7 @@ _WORD = re.compile(r"\w+")
 _PARSED_TYPE = "text string, passages array<struct<level: int, hash: bigint, length: int>>"
 
 
-def link_replies(messages: DataFrame) -> DataFrame:
+def link_replies(messages: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Order ``messages`` into conversations in which each answers the one before it, and remove the quotations.
 
     ``conv_id`` is the list, board or thread within which quotations are looked up, and ``turn`` the order of posting.
@@ -39,23 +48,21 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A sentence that several messages wrote belongs to the earliest. Of equally quoted messages the latest is answered.
     Repeated rows count once, and messages of one turn are ordered by a hash. A null ``conv_id`` is a list of its own, a
-    null ``turn`` comes first, and a null text is empty. Other columns are ignored. Most work is done in this call.
+    null ``turn`` comes first, and a null text is empty. Other columns are ignored.
+
+    Lists of over ``task_bytes``, or over a shuffle partition's even share of the table, are linked during this call.
     """
-    identity = F.struct("conv_id", "turn", F.xxhash64(F.coalesce("role", F.lit("")), "text").alias("digest"))
-    named = messages.select(identity.alias("id"), "role", F.make_valid_utf8("text").alias("text"))
-    parsed = store(with_fields(named, chunked(_parse_all, "text", _PARSED_TYPE)))
-    replies = store(_replies(parsed))
-    places = _places(replies.groupBy("parent").agg(F.min("id").alias("id")))
-    linked = parsed.drop("passages").dropDuplicates(["id"]).join(replies, "id", "left").join(places, "id", "left")
-    return linked.select(
-        "id.conv_id",
-        "id.turn",
-        "role",
-        "text",
-        F.col("parent.turn").alias("reply_to"),
-        F.coalesce("top", "id").alias("conversation"),
-        F.coalesce("position", F.lit(0)).alias("position"),
-    )
+    small, large = _parsed_by_size(messages, task_bytes)
+    linked = _link_in_tasks(small, list, _linked_schema(small))
+    return linked if large is None else linked.unionByName(_link_by_joins(large))
+
+
+def reply_chats(messages: DataFrame, part_messages: int = 64, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The ``transcripts`` of ``link_replies``, without a second shuffle of the lists that fit a task."""
+    small, large = _parsed_by_size(messages, task_bytes)
+    schema = transcripts(messages.sparkSession.createDataFrame([], _linked_schema(small)), part_messages).schema
+    chats = _link_in_tasks(small, lambda linked: _list_transcripts(linked, part_messages), schema)
+    return chats if large is None else chats.unionByName(transcripts(_link_by_joins(large), part_messages))
 
 
 def transcripts(linked: DataFrame, part_messages: int = 64) -> DataFrame:
@@ -63,7 +70,9 @@ def transcripts(linked: DataFrame, part_messages: int = 64) -> DataFrame:
 
     ``turns`` lists the part's messages, and ``reply_to`` is what the first one answers. A null role is ``unknown``.
     """
-    rendered = F.format_string(MESSAGE_FORMAT, F.coalesce("role", F.lit("unknown")), "text").alias("rendered")
+    if part_messages < 1:
+        raise ValueError("part_messages must be at least 1")
+    rendered = F.format_string(MESSAGE_FORMAT, F.coalesce("role", F.lit(UNKNOWN_ROLE)), "text").alias("rendered")
     parts = linked.groupBy("conversation", F.expr(f"position div {part_messages}").alias("part")).agg(
         F.sort_array(F.collect_list(F.struct("position", "turn", "reply_to", rendered))).alias("messages")
     )
@@ -107,6 +116,115 @@ def _parse_all(texts: pa.Array) -> list[list]:
     return [own_texts, passages]
 
 
+def _parsed_by_size(messages: DataFrame, task_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """``id``, ``role``, own ``text`` and ``passages`` in the lists that fit a task, and in the others if any."""
+    identity = F.struct("conv_id", "turn", F.xxhash64(F.isnull("role"), "role", "text").alias("digest"))
+    valid = [F.make_valid_utf8(name).alias(name) for name in ("role", "text")]
+    # As a struct, a null conv_id joins like any other.
+    named = messages.select(F.struct("conv_id").alias("list"), identity.alias("id"), *valid)
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return with_fields(rows.drop("list"), chunked(_parse_all, "text", _PARSED_TYPE))
+
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + MESSAGE_BYTES).alias("size")
+    with scratch_table(named.groupBy("list").agg(size)) as sizes:
+        partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        total, largest = (value or 0 for value in sizes.agg(F.sum("size"), F.max("size")).first())
+        limit = min(task_bytes, total // partitions)
+        if largest <= limit:
+            return parsed(named), None
+        # A stored table has a known size, so Spark broadcasts it if, and only if, the large lists are few.
+        large = store(sizes.where(F.col("size") > limit).select("list"))
+    return parsed(named.join(large, "list", "left_anti")), parsed(named.join(large, "list", "left_semi"))
+
+
+def _linked_schema(parsed: DataFrame) -> StructType:
+    place = F.col("id.turn").alias("reply_to"), F.col("id").alias("conversation"), F.expr("0L AS position")
+    return parsed.select("id.conv_id", "id.turn", "role", "text", *place).schema.toNullable()
+
+
+def _link_in_tasks(parsed: DataFrame, finish: Callable[[list[dict]], Iterable[dict]], schema: StructType) -> DataFrame:
+    """The rows that ``finish`` makes of each list's linked messages. A task holds one list at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for _, posts in groupby(_posts(batches), key=lambda post: post["id"]["conv_id"]):
+            linked = _link_list(posts)
+            rows += finish(linked)
+            size += sum(len(message["text"]) + MESSAGE_BYTES for message in linked)
+            if size >= CHUNK_SIZE:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    in_order = parsed.repartition("id.conv_id").sortWithinPartitions("id.conv_id", "id.turn", "id.digest")
+    return in_order.mapInArrow(link, schema)
+
+
+def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Parsed messages, with their passages as tuples."""
+    for batch in batches:
+        passages = zip(*(field.to_numpy().tolist() for field in batch["passages"].flatten().flatten()))
+        for post, count in zip(batch.drop_columns("passages").to_pylist(), batch["passages"].value_lengths().tolist()):
+            yield post | {"passages": list(islice(passages, count))}
+
+
+def _link_list(posts: Iterable[dict]) -> list[dict]:
+    """Link the messages of one list, given in the order of posting, by a hash join with the sentences so far."""
+    linked, originals, answered = [], {}, set()
+    for identity, copies in groupby(posts, key=lambda post: post["id"]):
+        post, votes = next(copies), Counter()
+        for level, digest, length in post["passages"]:
+            if level == 0:
+                originals.setdefault(digest, len(linked))
+            elif originals.get(digest, len(linked)) < len(linked):
+                votes[level, originals[digest]] += length
+        place = {"reply_to": None, "conversation": identity, "position": 0}
+        if votes:
+            *_, parent = max((-level, length, original) for (level, original), length in votes.items())
+            place["reply_to"] = linked[parent]["turn"]
+            if parent not in answered:
+                answered.add(parent)
+                place.update(conversation=linked[parent]["conversation"], position=linked[parent]["position"] + 1)
+        linked.append(identity | {"role": post["role"], "text": post["text"]} | place)
+    return linked
+
+
+def _list_transcripts(linked: list[dict], part_messages: int) -> Iterator[dict]:
+    """The ``transcripts`` of one list. The order of posting is also that of the positions in a conversation."""
+    parts = defaultdict(list)
+    for message in linked:
+        parts[*message["conversation"].values(), message["position"] // part_messages].append(message)
+    for (conv_id, opening_turn, _, part), members in parts.items():
+        roles = [UNKNOWN_ROLE if message["role"] is None else message["role"] for message in members]
+        yield {
+            "conv_id": conv_id,
+            "opening_turn": opening_turn,
+            "part": part,
+            "reply_to": members[0]["reply_to"],
+            "turns": [message["turn"] for message in members],
+            "chat": "".join(MESSAGE_FORMAT % (role, message["text"]) for role, message in zip(roles, members)),
+        }
+
+
+def _link_by_joins(parsed: DataFrame) -> DataFrame:
+    """Link lists of any size. Only hashes and ids take part, until the texts are shuffled to get their places."""
+    parsed = store(parsed)
+    replies = store(_replies(parsed))
+    places = _places(replies.groupBy("parent").agg(F.min("id").alias("id")))
+    linked = parsed.drop("passages").dropDuplicates(["id"]).join(replies, "id", "left").join(places, "id", "left")
+    return linked.select(
+        "id.conv_id",
+        "id.turn",
+        "role",
+        "text",
+        F.col("parent.turn").alias("reply_to"),
+        F.coalesce("top", "id").alias("conversation"),
+        F.coalesce("position", F.lit(0)).alias("position"),
+    )
+
+
 def _replies(parsed: DataFrame) -> DataFrame:
     """The ``parent`` of each message that has one. A sentence has one original, however often it is written."""
     passages = parsed.select("id", F.inline("passages")).withColumn("key", F.struct("id.conv_id", "hash"))

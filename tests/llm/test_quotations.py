@@ -5,22 +5,31 @@ import textwrap
 
 import pytest
 
-from tallymill.llm.quotations import link_replies, quote_blocks, transcripts
+from tallymill.llm.quotations import link_replies, quote_blocks, reply_chats, transcripts
 from tallymill.llm.tables import SCHEMAS
+from tallymill.session import overridden
 from tallymill.sources.tables import local_table
 from tests.llm.support import long_text, prose, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 def messages(spark, rows):
     return local_table(spark, rows, SCHEMAS["conversations"])
 
 
+@pytest.fixture(params=[1, 8], ids=["in one task", "spread out"])
+def either_way(spark, request):
+    """Every list fits the share of a single shuffle partition, and few of these fit an eighth."""
+    with overridden(spark, {"spark.sql.shuffle.partitions": str(request.param)}):
+        yield
+
+
 def test_levels_and_attribution_lines():
     text = "Bo wrote:\r\n\r\n> Al wrote:\n>> first\n> > line\n> second\nShe wrote:\nmine > yours"
     assert quote_blocks(text) == [(0, "\r"), (2, " first\n line"), (1, " second"), (0, "She wrote:\nmine > yours")]
 
 
+@pytest.mark.usefixtures("either_way")
 def test_a_thread_by_hand(spark):
     posts = [
         (1, 10, "user", "Hello all. Why is the build red?"),
@@ -45,7 +54,7 @@ def test_a_thread_by_hand(spark):
     ]
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "either_way")
 def test_a_deep_tree_is_recovered_from_rewrapped_quotes_with_a_common_footer(spark):
     rng, own, posts, places, continued, wanted = random.Random(12), [], [], [], set(), []
     for turn in range(300):
@@ -61,6 +70,7 @@ def test_a_deep_tree_is_recovered_from_rewrapped_quotes_with_a_common_footer(spa
     assert rows_of(linked, "turn", "text", "reply_to", linked.conversation.turn, "position") == wanted
 
 
+@pytest.mark.usefixtures("either_way")
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     text = long_text() + " The very end."
     posts = [(None, None, None, text), (None, 1, "user", "> the very end\nYes")]
@@ -81,5 +91,33 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     assert transcripts(linked).where("chat LIKE '<|im_start|>unknown%Yes<|im_end|>_'").count() == 1
 
 
+def test_the_size_of_a_list_changes_no_row(spark):
+    """So few sentences, turns and roles make ties, repeated rows and messages that quote themselves common."""
+    rng, posts = random.Random(5), []
+    for conv_id, count in ((None, 40), (1, 150), *((conv_id, 8) for conv_id in range(2, 30))):
+        for _ in range(count):
+            lines = [">" * rng.randrange(3) + f"Wörd {rng.randrange(count // 2)}." for _ in range(rng.randrange(6))]
+            turn, role = rng.choice([None, *range(count // 2)]), rng.choice([None, "", "user"])
+            posts += [(conv_id, turn, role, "\n".join(lines) or rng.choice([None, ""]))] * rng.choice([1, 1, 2])
+    table = messages(spark, posts)
+
+    def in_order(df):
+        return sorted(df.toArrow().to_pylist(), key=repr)
+
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        by_joins = link_replies(table, task_bytes=0)
+        assert by_joins.where("position > 2").count() > 0
+        assert in_order(link_replies(table)) == in_order(by_joins)
+        chats = in_order(transcripts(by_joins, part_messages=2))
+        for task_bytes in (10_000, 1_000_000):
+            assert in_order(reply_chats(table, 2, task_bytes)) == chats
+
+
+def test_small_lists_are_shuffled_once(spark):
+    posts = [(conv_id, turn, "user", "> Hello.\nHello.") for conv_id in range(50) for turn in range(3)]
+    assert plan_of(reply_chats(messages(spark, posts))).count("Exchange") == 1
+
+
 def test_an_empty_table(spark):
     assert rows_of(transcripts(link_replies(messages(spark, [])))) == []
+    assert rows_of(reply_chats(messages(spark, []))) == []
