@@ -15,7 +15,10 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 QUOTED_PARTS = r'(?:"[^"]*+(?:"|\z))*+'
 NON_EMPTY_RECORD = rf"(?!\A{BYTE_ORDER_MARK}|\r?(?:\n|\z)){QUOTED_PARTS}[^,\n]*+(?:,{QUOTED_PARTS}[^,\n]*+)*+"
 # A carriage return that ends a record outside quotes belongs to the line end.
-FIELD_OF_RECORD = rf",({QUOTED_PARTS}[^,\r]*+(?:\r(?!\z)[^,\r]*+)*+)"
+ANY_FIELD = rf"(?<=,){QUOTED_PARTS}[^,\r]*+(?:\r(?!\z)[^,\r]*+)*+"
+# Most quoted fields have no quote inside. Matching just their content saves unquoting them.
+PLAIN_QUOTED_CONTENT = r'(?<=")[^"]*+(?="(?:,|\r?\z))'
+FIELD_OF_RECORD = rf',"?({PLAIN_QUOTED_CONTENT}|{ANY_FIELD})'
 # After an opening quote: a doubled quote, or the closing one with whatever follows it.
 QUOTE_MARK = r'(?s)"(?:(")|(.*))'
 
@@ -46,11 +49,13 @@ def fields_of(record: Column) -> Column:
 
     def unquoted(field: Column) -> Column:
         inner = F.regexp_replace(F.substr(field, F.lit(2)), QUOTE_MARK, "$1$2")
-        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+        return F.when(field.isin("", '"'), None).when(field.startswith('"'), inner).otherwise(field)
 
     # Only a quote that is never closed can take in the line feeds that end a file.
-    text = F.concat(F.lit(","), F.rtrim(record, F.lit("\n")))
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_OF_RECORD), 1), unquoted)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), F.rtrim(record, F.lit("\n"))), F.lit(FIELD_OF_RECORD), 1)
+    # Without a quote every comma ends a field, and splitting is much cheaper than matching.
+    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return F.transform(F.when(record.contains('"'), matched).otherwise(F.split(line, ",")), unquoted)
 
 
 def named_fields(columns: Sequence[str]) -> list[Column]:

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import itertools
 import random
 
 import pytest
@@ -78,6 +79,14 @@ def test_a_large_file_is_shared_out_among_tasks(spark, tmp_path, tiny_splits, ma
     assert max(size for _, size in read.groupBy(F.spark_partition_id()).count().collect()) < len(records) / 3
 
 
+def test_every_short_record_has_the_fields_that_pythons_csv_module_finds(spark):
+    lines = ["".join(signs) for length in range(1, 8) for signs in itertools.product('é,"', repeat=length)]
+    lines += [f"{line}\r" for line in lines]
+    expected = {line: [field or None for field in next(csv.reader([line]))] for line in lines}
+    records = csv_records.with_fields(local_table(spark, [(line,) for line in expected], "record string"))
+    assert dict(records.collect()) == expected
+
+
 def test_stray_quotes_read_the_same_in_a_large_file(spark, tmp_path, tiny_splits):
     lines = ['1,a 5" disk,x', '2,ends in",y', '3,"two\nlines",z', '4,"",""""', '5,x"y"z,"a\n""\nb"']
     content = "\n".join(["", "a,b,c", *random.Random(1).choices(lines, k=300)])
