@@ -126,20 +126,38 @@ def sliding_rate(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFr
     return windows.where(F.col("sample_count") >= 2).select(*labels, "eval_ts", "sample_count", rate.alias("rate"))
 
 
-def instant_readings(recent: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Each series at one instant, given the rows of one lookback: its last ``ts`` and ``value``, and its ``rate``."""
-    previous = F.lag("value").over(_in_time_order(*labels))
-    steps = distinct_samples(recent, labels).withColumn("rise", _rise(previous, F.col("value")))
-    return steps.groupBy(*labels).agg(
-        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value"), _per_second(F.col("rise")).alias("rate")
+def instant_readings(recent: DataFrame, labels: Sequence[str], part: timedelta = Grid.step) -> DataFrame:
+    """Each series at one instant, given the rows of one lookback: its last ``ts`` and ``value``, and its ``rate``.
+
+    One task sorts only a ``part`` of a series, whose length does not affect the result.
+    """
+    rate = F.try_divide(F.sum("increase"), seconds_between(F.min("first_ts"), F.max("last_ts")))
+    parts = _period_summaries(distinct_samples(recent, labels), labels, part)
+    return parts.groupBy(*labels).agg(
+        F.max("last_ts").alias("ts"), F.max_by("closing", "last_ts").alias("value"), rate.alias("rate")
     )
 
 
 def increase_per_period(samples: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
     """A counter's ``increase`` and ``reset_count`` by ``period_start``, for the periods in which it has a rise.
 
-    A rise belongs to the period of its later sample, however old the earlier one is. Samples are compared within
-    their period; the rise into a period is then added from one summary row per series and period.
+    A rise belongs to the period of its later sample, however old the earlier one is.
+    """
+    periods = _period_summaries(samples, labels, period).where(F.col("increase").isNotNull())
+    return periods.select(*labels, "period_start", "increase", "reset_count")
+
+
+def unbroken_runs(points: DataFrame, labels: Sequence[str], grid: Grid, *measures: Column) -> DataFrame:
+    """``start_ts``, ``end_ts`` and ``measures`` of each longest run of points that follow each other on the grid."""
+    run = F.session_window("eval_ts", interval(grid.step * 1.5))
+    bounds = F.min("eval_ts").alias("start_ts"), F.max("eval_ts").alias("end_ts")
+    return points.groupBy(*labels, run).agg(*bounds, *measures).drop("session_window")
+
+
+def _period_summaries(samples: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
+    """Per series and ``period_start``: ``first_ts``, ``last_ts``, ``closing`` value, ``increase`` and ``reset_count``.
+
+    Samples are compared within their period; the rise into a period is then added from one row per series and period.
     """
     value, previous = F.col("value"), F.col("previous")
     periods = (
@@ -151,23 +169,14 @@ def increase_per_period(samples: DataFrame, labels: Sequence[str], period: timed
             F.count_if(value < previous).alias("inner_resets"),
             F.min_by("value", "ts").alias("opening"),
             F.max_by("value", "ts").alias("closing"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
         )
     )
     carried = F.lag("closing").over(Window.partitionBy(*labels).orderBy("period_start"))
     inner, entering = F.col("inner_rise"), _rise(carried, F.col("opening"))
-    return periods.select(
-        *labels,
-        "period_start",
-        F.coalesce(inner + entering, inner, entering).alias("increase"),
-        (F.col("inner_resets") + F.when(F.col("opening") < carried, 1).otherwise(0)).alias("reset_count"),
-    ).where(F.col("increase").isNotNull())
-
-
-def unbroken_runs(points: DataFrame, labels: Sequence[str], grid: Grid, *measures: Column) -> DataFrame:
-    """``start_ts``, ``end_ts`` and ``measures`` of each longest run of points that follow each other on the grid."""
-    run = F.session_window("eval_ts", interval(grid.step * 1.5))
-    bounds = F.min("eval_ts").alias("start_ts"), F.max("eval_ts").alias("end_ts")
-    return points.groupBy(*labels, run).agg(*bounds, *measures).drop("session_window")
+    resets = F.col("inner_resets") + F.when(F.col("opening") < carried, 1).otherwise(0)
+    return periods.withColumns({"increase": F.coalesce(inner + entering, inner, entering), "reset_count": resets})
 
 
 def _at_points(blocks: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
@@ -195,7 +204,3 @@ def _in_time_order(*keys: str) -> WindowSpec:
 def _rise(previous: Column, value: Column) -> Column:
     """How much a counter grew between two samples. After a drop it has restarted from zero."""
     return F.when(value < previous, value).otherwise(value - previous)
-
-
-def _per_second(rise: Column) -> Column:
-    return F.try_divide(F.sum(rise), seconds_between(F.min("ts"), F.max("ts")))

@@ -10,6 +10,7 @@ from tallymill.learning import minibatch
 from tallymill.learning.gradients import Momentum
 from tallymill.learning.network import LINEAR
 from tallymill.operators.ranking import number_rows
+from tallymill.operators.timeseries import instant_readings
 from tallymill.plans import digits as digit_plans
 from tallymill.plans.feed import CPU_SECONDS, WORKING_SET
 from tallymill.queries import digits, metrics, movies, runs, visits, words
@@ -138,6 +139,14 @@ def test_a_hot_key_and_its_copies_do_not_meet_in_one_task(spark, hot_dir, query,
     assert 0 < most_rows_shuffled_to_a_task(spark, lambda: query(spark, hot_dir).toArrow()) < 2.5 * even_share
 
 
+def test_the_lookback_of_one_dense_series_is_shared_among_tasks(spark):
+    """A sample every 20 ms for five minutes, from a counter that rises by one and restarts from 1 now and then."""
+    columns = "'a' AS host", "timestamp_millis(20 * id) AS ts", "double(id % 1000 + 1) AS value"
+    readings, found = instant_readings(spark.range(15_000).selectExpr(*columns), ["host"]), []
+    assert most_rows_shuffled_to_a_task(spark, lambda: found.extend(rows_of(readings, "value", "rate"))) < 5000
+    assert found == [(1000.0, pytest.approx(50))]
+
+
 def test_numbering_survives_a_lost_executor(spark):
     numbered = number_rows(spark.range(5000).repartition(7), [], [F.desc("id")], "n")
     lose_executor(spark)
