@@ -85,12 +85,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     If several rows have that id, the one with the least text stays. Rows without ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    leaders = groups.where("doc_id = component_id").select("doc_id")
+    groups = near_duplicate_groups(docs, shingle_words, radius).where("doc_id IS NOT NULL")
+    ids = groups.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS leads"), F.count("*").alias("copies"))
+    # A stored table has a known size, so Spark spares the texts a shuffle whenever it is small enough to broadcast.
+    losing_rows = store(ids.where("NOT leads OR copies > 1").drop("copies"))
     # Inside a struct, no column of the caller can clash with the helper column.
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(leaders, "doc_id", "left_semi")
-    numbered = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")))
-    return numbered.where("copy = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(losing_rows, "doc_id", "left_anti")
+    if not (repeated_leaders := losing_rows.where("leads")).isEmpty():
+        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+        repeated = rows.join(repeated_leaders, "doc_id", "left_semi")
+        kept = kept.union(repeated.withColumn("copy", copy).where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> np.ndarray:

@@ -14,7 +14,7 @@ from tallymill.session import overridden
 from tallymill.sources.tables import local_table
 from tallymill.workspace import store
 from tests.llm.support import documents, labels_of, prose
-from tests.support import most_rows_shuffled_to_a_task, plan_of
+from tests.support import most_rows_shuffled_to_a_task, plan_of, rows_of
 
 ROWS = 6000
 COPIED = "one two three four five six seven eight nine ten"
@@ -45,6 +45,12 @@ def test_filtering_and_encoding_take_one_python_worker_and_no_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(clean)
 
 
+def test_few_near_copies_are_dropped_without_shuffling_the_texts(spark):
+    kept = simhash.drop_near_duplicates(store(documents(spark, [COPIED, "a", COPIED])))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "doc_id") == [(0,), (1,)]
+
+
 @pytest.fixture(scope="module")
 def hot_docs(spark):
     """A third of the rows are copies of one text, from one source."""
