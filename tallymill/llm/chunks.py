@@ -6,13 +6,23 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 # Scratch arrays take some tens of bytes per byte of text, so this bounds a worker's memory and suits the CPU's cache.
 CHUNK_SIZE = 1 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send a few chunks at a time to Python, unless the session has chosen a size. No row changes.
+
+    The JVM and the worker each hold copies of a batch outside the heap, and by default texts fill it to 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * CHUNK_SIZE)
 
 
 def chunks_of(values: pa.Array, size: int = CHUNK_SIZE) -> Iterator[pa.Array]:
@@ -32,8 +42,9 @@ def chunked(compute: Callable, column: Column | str, result_type: str, size: int
     """The column that ``compute`` makes of chunks of ``column``. No other column leaves the JVM.
 
     ``compute`` takes an Arrow array and returns a value for each row. For a struct, it returns an array per field.
-    Where one such column is made directly of another, both share one Python worker.
+    Where one such column is made directly of another, both share one Python worker. See also ``prefer_small_batches``.
     """
+    prefer_small_batches(SparkSession.active())
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 

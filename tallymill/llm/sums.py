@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.llm.chunks import prefer_small_batches
+
 
 def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """The sum of ``term(batch)`` over all Arrow batches of ``df``, as floats.
@@ -22,6 +24,7 @@ def sum_over_batches(df: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray]
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 
+    prefer_small_batches(df.sparkSession)
     partial = df.mapInArrow(partial_sums, "cell bigint, value double")
     cells = partial.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     total = np.zeros(shape)

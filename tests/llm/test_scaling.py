@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tallymill.llm import bpe, decontamination, isolation, licenses, quality, simhash, toxicity
+from tallymill.llm.chunks import BATCH_SETTING
 from tallymill.llm.interleaving import assign_shards
 from tallymill.llm.quotations import link_replies
 from tallymill.llm.settings import RANK_FILE
+from tallymill.llm.sums import sum_over_batches
 from tallymill.llm.tables import SCHEMAS
 from tallymill.llm.text_statistics import text_statistics
 from tallymill.session import overridden
@@ -45,6 +48,18 @@ def test_filtering_and_encoding_take_one_python_worker_and_no_shuffle(spark):
     assert "Exchange hashpartitioning" not in plan_of(clean)
 
 
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    texts = spark.range(2000, numPartitions=1).selectExpr("repeat('a', 10000) AS text")
+
+    def batches():
+        return sum_over_batches(texts, lambda batch: np.ones(1), (1,))[0]
+
+    spark.conf.unset(BATCH_SETTING)
+    assert batches() == 5
+    with overridden(spark, {BATCH_SETTING: "64m"}):
+        assert batches() == 1
+
+
 def test_few_near_copies_are_dropped_without_shuffling_the_texts(spark):
     kept = simhash.drop_near_duplicates(store(documents(spark, [COPIED, "a", COPIED])))
     assert "Exchange hashpartitioning" not in plan_of(kept)
