@@ -1,8 +1,13 @@
 """Chats from mailing lists and forums, where only a quotation shows which message a reply answers.
 
-Every sentence is normalised and hashed with its quote level. Quoted hashes are joined to the message that first wrote
+Every sentence is normalised and hashed with its quote level. Quoted hashes are joined to the messages that wrote
 them, and the message that is quoted most directly and at most length is the one answered.
 
+Two rules keep a common sentence from pairing all its writers with all who quote it, and neither changes the result.
+A quotation's sentences lead to candidates from the rarest on, until the rest is too short to match the best so far.
+And a writer's *tail* at a sentence is that sentence with its commoner ones: of the writers with the same tail, only the
+latest can win without a rarer sentence of the quotation.
+
 Quotations travel only as hashes. A list that fits a task is shuffled once, and is joined and written out in that task.
 Larger lists are spread over the cluster by Spark's joins, sentence by sentence. Both give the same rows.
 """
@@ -14,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +34,8 @@ UNKNOWN_ROLE = "unknown"
 # The largest list that one task links, and what each message counts for beside the bytes of its text.
 TASK_BYTES = 32 * 1024 * 1024
 MESSAGE_BYTES = 256
+# In a larger list, the uses of one sentence are shared among tasks in blocks of this many messages.
+BLOCK_MESSAGES = 1024
 
 _QUOTE_MARKS = re.compile(r"(?:[ \t]*>)*")
 # How mail programs introduce a quotation in English, German, French and Spanish.
@@ -46,7 +53,7 @@ def link_replies(messages: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame
     answers. The earliest reply continues a ``conversation`` at the next ``position``. Any later reply, and any message
     that quotes nothing earlier, opens a conversation of its own at position 0.
 
-    A sentence that several messages wrote belongs to the earliest. Of equally quoted messages the latest is answered.
+    A sentence counts for every earlier message that wrote it. Of equally quoted messages the latest is answered.
     Repeated rows count once, and messages of one turn are ordered by a hash. A null ``conv_id`` is a list of its own, a
     null ``turn`` comes first, and a null text is empty. Other columns are ignored.
 
@@ -171,18 +178,13 @@ def _posts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _link_list(posts: Iterable[dict]) -> list[dict]:
-    """Link the messages of one list, given in the order of posting, by a hash join with the sentences so far."""
-    linked, originals, answered = [], {}, set()
-    for identity, copies in groupby(posts, key=lambda post: post["id"]):
-        post, votes = next(copies), Counter()
-        for level, digest, length in post["passages"]:
-            if level == 0:
-                originals.setdefault(digest, len(linked))
-            elif originals.get(digest, len(linked)) < len(linked):
-                votes[level, originals[digest]] += length
+    """Link the messages of one list, given in the order of posting."""
+    distinct = [next(copies) for _, copies in groupby(posts, key=lambda post: post["id"])]
+    linked, answered = [], set()
+    for post, parent in zip(distinct, _list_parents([post["passages"] for post in distinct])):
+        identity = post["id"]
         place = {"reply_to": None, "conversation": identity, "position": 0}
-        if votes:
-            *_, parent = max((-level, length, original) for (level, original), length in votes.items())
+        if parent is not None:
             place["reply_to"] = linked[parent]["turn"]
             if parent not in answered:
                 answered.add(parent)
@@ -191,6 +193,41 @@ def _link_list(posts: Iterable[dict]) -> list[dict]:
     return linked
 
 
+def _list_parents(messages: list[list[tuple[int, int, int]]]) -> Iterator[int | None]:
+    """From the passages of each message, the index of its parent, by a hash join with the sentences so far."""
+    quoted = {digest for passages in messages for level, digest, _ in passages if level > 0}
+    own = [{digest for level, digest, _ in passages if level == 0} & quoted for passages in messages]
+    counts = Counter(digest for digests in own for digest in digests)
+    # For each sentence, the latest writer of each tail, in the order of posting.
+    writers: dict[int, dict[int, int]] = defaultdict(dict)
+
+    def rarest_first(digests: Iterable[int]) -> list[int]:
+        return sorted(digests, key=lambda digest: (counts[digest], digest))
+
+    def most_quoted(lengths: dict[int, int]) -> int:
+        best, reach, scored = (0, -1), sum(lengths.values()), set()
+        for digest in rarest_first(lengths):
+            for writer in reversed(writers[digest].values()):
+                if (reach, writer) <= best:
+                    break
+                if writer not in scored:
+                    scored.add(writer)
+                    best = max(best, (sum(lengths[shared] for shared in lengths.keys() & own[writer]), writer))
+            reach -= lengths[digest]
+        return best[1]
+
+    for number, passages in enumerate(messages):
+        levels, tail = defaultdict(dict), 0
+        for level, digest, length in passages:
+            if level > 0 and digest in writers:
+                levels[level][digest] = length
+        yield most_quoted(levels[min(levels)]) if levels else None
+        for digest in reversed(rarest_first(own[number])):
+            tail ^= digest
+            writers[digest].pop(tail, None)
+            writers[digest][tail] = number
+
+
 def _list_transcripts(linked: list[dict], part_messages: int) -> Iterator[dict]:
     """The ``transcripts`` of one list. The order of posting is also that of the positions in a conversation."""
     parts = defaultdict(list)
@@ -226,12 +263,79 @@ def _link_by_joins(parsed: DataFrame) -> DataFrame:
 
 
 def _replies(parsed: DataFrame) -> DataFrame:
-    """The ``parent`` of each message that has one. A sentence has one original, however often it is written."""
-    passages = parsed.select("id", F.inline("passages")).withColumn("key", F.struct("id.conv_id", "hash"))
-    originals = passages.where("level = 0").groupBy("key").agg(F.min("id").alias("parent"))
-    quoted = passages.where("level > 0").join(store(originals), "key").where("parent < id")
-    votes = quoted.groupBy("id", "level", "parent").agg(F.sum("length").alias("length"))
-    return votes.groupBy("id").agg(F.max(F.struct(-F.col("level"), "length", "parent"))["parent"].alias("parent"))
+    """The ``parent`` of each message that has one. On the way, messages go by numbers that rise with their ids."""
+    in_order = parsed.select("id", "passages").dropDuplicates(["id"]).orderBy("id")
+    numbered = store(in_order.withColumn("number", F.monotonically_increasing_id()))
+    passages = numbered.select("id", "number", F.inline("passages")).withColumn("key", F.struct("id.conv_id", "hash"))
+    written = passages.where("level = 0").select("key", F.col("number").alias("writer"))
+    quoted = store(_direct_quotations(passages, written))
+    guesses = store(_scores(_first_candidates(quoted, written), quoted, written))
+    # No message beats the latest one that holds the whole quotation.
+    unsettled = store(quoted.join(guesses.where("score < whole").select("number", "score"), "number"))
+    scores = guesses if unsettled.isEmpty() else guesses.union(_scores(_rivals(unsettled, written), unsettled, written))
+    best = scores.groupBy("number").agg(F.max(F.struct("score", "writer"))["writer"].alias("writer"))
+    ids = numbered.select("number", "id")
+    return best.join(ids, "number").join(ids.toDF("writer", "parent"), "writer").select("id", "parent")
+
+
+def _direct_quotations(passages: DataFrame, written: DataFrame) -> DataFrame:
+    """Each message's quoted sentences that have an earlier writer, at the lowest level with any.
+
+    ``whole`` is the length of them all, and ``reach`` that of a sentence and the commoner ones.
+    """
+    counts = written.groupBy("key").agg(F.count("*").alias("writers"), F.min("writer").alias("earliest"))
+    known = passages.drop("id", "hash").where("level > 0").join(store(counts), "key").where("earliest < number")
+    message = Window.partitionBy("number")
+    direct = known.withColumn("lowest", F.min("level").over(message)).where("level = lowest")
+    lengths = {"whole": F.sum("length").over(message), "reach": F.sum("length").over(_with_commoner("number"))}
+    return direct.drop("level", "lowest").withColumns(lengths)
+
+
+def _with_commoner(message: str) -> WindowSpec:
+    in_order = Window.partitionBy(message).orderBy(F.desc("writers"), F.desc("key.hash"))
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _first_candidates(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The latest earlier ``writer`` of each quotation's rarest sentence."""
+    rarest = quoted.where("reach = whole")
+    shared = rarest.where("writers > 1")
+    writers = store(written.join(store(shared.select("key").distinct()), "key"))
+    only = rarest.where("writers = 1").select("number", F.col("earliest").alias("writer"))
+    return only.union(_latest_writers(shared, writers, ["key"]))
+
+
+def _rivals(unsettled: DataFrame, written: DataFrame) -> DataFrame:
+    """The latest earlier ``writer`` of each tail at the sentences that can still reach a quotation's ``score``."""
+    writers = written.join(store(unsettled.select("key", "writers").distinct()), "key")
+    writers = store(writers.withColumn("tail", F.bit_xor("key.hash").over(_with_commoner("writer"))))
+    tails = store(writers.groupBy("key", "tail").agg(F.min("writer").alias("since")))
+    asked = unsettled.where("reach >= score").join(tails, "key").where("since < number")
+    return _latest_writers(asked, writers, ["key", "tail"]).distinct()
+
+
+def _latest_writers(asked: DataFrame, written: DataFrame, keys: list[str]) -> DataFrame:
+    """For each row of ``asked``, the last ``writer`` of its ``keys`` before its ``number``."""
+
+    def latest_before(order: str, *groups: str) -> Column:
+        earlier = Window.partitionBy(*groups).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.max("writer").over(earlier)
+
+    uses = written.select(*keys, F.col("writer").alias("number"), "writer")
+    uses = uses.unionByName(asked.select(*keys, "number"), allowMissingColumns=True)
+    uses = uses.withColumn("block", F.expr(f"number div {BLOCK_MESSAGES}"))
+    blocks = uses.groupBy(*keys, "block").agg(F.max("writer").alias("writer"))
+    carried = blocks.select(*keys, "block", latest_before("block", *keys).alias("carried"))
+    latest = F.coalesce(latest_before("number", *keys, "block"), "carried")
+    found = uses.join(carried, [*keys, "block"]).withColumn("latest", latest).where("writer IS NULL")
+    return found.select("number", F.col("latest").alias("writer"))
+
+
+def _scores(candidates: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """The ``score`` of each candidate: the length of all the quoted sentences that it wrote."""
+    sought = candidates.join(quoted.select("number", "key.hash", "length", "whole"), "number")
+    held = sought.join(written.select("writer", "key.hash"), ["writer", "hash"])
+    return held.groupBy("number", "writer", "whole").agg(F.sum("length").alias("score"))
 
 
 def _places(chains: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import textwrap
 
 import pytest
 
+from tallymill.llm import quotations
 from tallymill.llm.quotations import link_replies, quote_blocks, reply_chats, transcripts
 from tallymill.llm.tables import SCHEMAS
 from tallymill.session import overridden
@@ -70,6 +71,37 @@ def test_a_deep_tree_is_recovered_from_rewrapped_quotes_with_a_common_footer(spa
     assert rows_of(linked, "turn", "text", "reply_to", linked.conversation.turn, "position") == wanted
 
 
+@pytest.mark.usefixtures("either_way")
+def test_a_footer_longer_than_the_bodies_counts_for_all_its_writers(spark):
+    footer = "This list is run by volunteers " * 7
+    posts = [
+        (1, 0, "user", f"Hello.\n{footer}"),
+        (1, 5, "user", f"Use v2.\n{footer}"),
+        (1, 6, "user", f"> Use v2.\n> {footer}\nThanks.\n{footer}"),
+        (1, 7, "user", f"> Hello.\n> {footer}\nRare."),
+        (1, 8, "user", f"> Rare.\n> {footer}\nThe rarest sentence is not in the most quoted message."),
+    ]
+    linked = link_replies(messages(spark, posts))
+    assert rows_of(linked, "turn", "reply_to") == [(0, None), (5, None), (6, 5), (7, 0), (8, 6)]
+
+
+@pytest.mark.usefixtures("either_way")
+def test_parents_are_those_of_a_comparison_with_every_earlier_message(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK_MESSAGES", 16)
+    rng, own, posts, wanted = random.Random(3), [], [], []
+    sentences = [f"s{number}" + "x" * rng.choice([0, 3, 40]) for number in range(150)]
+    weights = [1 / (number + 1) for number in range(150)]
+    for turn in range(400):
+        levels = [set(rng.choices(sentences, weights, k=rng.randrange(7))) for _ in range(3)]
+        text = "\n".join(f"{'>' * level}{line}." for level, lines in enumerate(levels) for line in sorted(lines))
+        posts += [(1, turn, "user", text)] * rng.choice([1, 1, 2])
+        shared = [(level, levels[level] & lines, writer) for level in (1, 2) for writer, lines in enumerate(own)]
+        scores = [(-level, sum(map(len, lines)), writer) for level, lines, writer in shared if lines]
+        wanted.append((turn, max(scores)[-1] if scores else None))
+        own.append(levels[0])
+    assert rows_of(link_replies(messages(spark, posts)), "turn", "reply_to") == wanted
+
+
 @pytest.mark.usefixtures("either_way")
 def test_nulls_repeats_long_texts_and_clashing_columns(spark):
     text = long_text() + " The very end."
