@@ -5,7 +5,6 @@ least coverage are aligned, so most documents cost one count of their words.
 """
 
 from collections.abc import Iterator, Sequence
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +27,12 @@ def find_licenses(text: Column | str, templates: Sequence[Template] = TEMPLATES,
     """The licenses in the whole text, as an array of matches with the best first.
 
     Words are runs of ASCII letters and digits in either case. A template matches if its key words, and at least
-    ``min_coverage`` of all its words, align within a window of twice its length. Its best place is reported, of equal
-    ones the first, with the ``n_aligned`` words and their span in characters from ``start`` to before ``end``.
+    ``min_coverage`` of all its words, align within a window of twice its length. Matches rank by aligned less missing
+    words, then by the order of the templates. Of overlapping places only the better is kept, of equal ones the tighter.
+    Words picked from neighbouring verbatim notices make no match.
 
-    Matches rank by aligned less missing words, then by the order of the templates. Of overlapping ones only the better
-    is kept. Null and empty texts have no matches.
+    Of the places that a template keeps, the best is reported, of equal ones the first, with the ``n_aligned`` words and
+    their span in characters from ``start`` to before ``end``. Null and empty texts have no matches.
     """
     return chunked(_Scanner(templates, min_coverage).scan, text, MATCHES_TYPE)
 
@@ -44,6 +44,18 @@ class _Match(NamedTuple):
     first_word: int
     last_word: int
 
+    @property
+    def score(self) -> int:
+        return self.n_aligned - self.n_missing
+
+    @property
+    def span(self) -> slice:
+        return slice(self.first_word, self.last_word + 1)
+
+    @property
+    def n_inserted(self) -> int:
+        return self.last_word - self.first_word + 1 - self.n_aligned
+
 
 class _Scanner:
     """Words are ids in the vocabulary of all templates, with one more id for every other word."""
@@ -81,18 +93,15 @@ class _Scanner:
 
     def _matches(self, ids: np.ndarray) -> list[_Match]:
         possible = np.flatnonzero(np.minimum(self._counts, self._count(ids)).sum(axis=1) >= self._needed)
-        best = (max(self._places(ids, template), key=attrgetter("n_aligned"), default=None) for template in possible)
-        kept: list[_Match] = []
-        for match in sorted(filter(None, best), key=lambda match: match.n_missing - match.n_aligned):
-            if all(match.last_word < other.first_word or other.last_word < match.first_word for other in kept):
-                kept.append(match)
-        return kept
+        places = {place for template in possible for place in self._places(ids, template)}
+        kept = _without_overlaps(places, len(ids))
+        best: dict[int, _Match] = {}
+        for match in sorted(kept, key=lambda match: (-match.score, match.template, match.first_word)):
+            best.setdefault(match.template, match)
+        return list(best.values())
 
     def _places(self, ids: np.ndarray, template: int) -> Iterator[_Match]:
-        """Windows overlap so far that a wording with up to half as many words again lies wholly in one.
-
-        The search ends with the first whole match, which no later one can beat.
-        """
+        """Windows overlap so far that a wording with up to half as many words again lies wholly in one."""
         wording, counts, needed = self._wordings[template], self._counts[template], self._needed[template]
         starts = np.arange(0, len(ids), max(len(wording) // 2, 1))
         ends = np.minimum(starts + 2 * len(wording), len(ids))
@@ -100,12 +109,34 @@ class _Scanner:
         dense = known_before[ends] - known_before[starts] >= needed
         for start, end in zip(starts[dense], ends[dense]):
             if np.minimum(counts, self._count(ids[start:end])).sum() >= needed:
-                pairs = align(ids[start:end].tolist(), wording)
+                window = ids[start:end].tolist()
+                pairs = align(window, wording)
                 if len(pairs) >= needed and self._key_words[template] <= {wording[j] for _, j in pairs}:
-                    span = start + pairs[0][0], start + pairs[-1][0]
-                    yield _Match(template, len(pairs), len(wording) - len(pairs), *span)
-                if len(pairs) == len(wording):
-                    return
+                    first, last = _tight_span(window, [i for i, _ in pairs])
+                    yield _Match(template, len(pairs), len(wording) - len(pairs), start + first, start + last)
+
+
+def _without_overlaps(places: set[_Match], n_words: int) -> Iterator[_Match]:
+    """The better of overlapping places. One loses outright if verbatim wordings explain more of its span."""
+    verbatim, taken = np.zeros((2, n_words), bool)
+    for match in places:
+        if match.n_missing == match.n_inserted == 0:
+            verbatim[match.span] = True
+    for match in sorted(places, key=lambda match: (-match.score, match.n_inserted, match)):
+        if verbatim[match.span].sum() <= match.n_aligned and not taken[match.span].any():
+            taken[match.span] = True
+            yield match
+
+
+def _tight_span(words: list[int], aligned: list[int]) -> tuple[int, int]:
+    """Narrow an alignment's span as far as it still holds the same words in order, to keep it off its neighbours."""
+    first = aligned[-1] + 1
+    for position in reversed(aligned):
+        first = next(i for i in range(first - 1, -1, -1) if words[i] == words[position])
+    last = first - 1
+    for position in aligned:
+        last = words.index(words[position], last + 1)
+    return first, last
 
 
 def _split(texts: pa.Array) -> Words:

@@ -1,7 +1,9 @@
 """Patience alignment by hand and against dynamic programming, and license scans of made-up documents."""
 
 import random
+from itertools import product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -78,6 +80,31 @@ def test_spans_repeats_and_key_words(spark):
     assert other == []
 
 
+@pytest.mark.parametrize(
+    "names",
+    [
+        ("CC-BY-NC-SA-4.0", "CC-BY-NC-4.0"),
+        ("LGPL-3.0", "GPL-3.0"),
+        ("AGPL-3.0", "GPL-3.0"),
+        ("BSD-3-Clause", "BSD-2-Clause"),
+    ],
+)
+def test_a_license_is_found_beside_a_longer_one_that_contains_its_wording(spark, names):
+    wordings, (longer, shorter) = {template.license: template.text.strip(".\n") for template in TEMPLATES}, names
+    orders = [(longer, shorter), (shorter, longer), (longer, longer, shorter, longer), (longer, longer)]
+    cases = [(order, ". " + "filler " * distance) for order in orders for distance in (0, 1, 5, 300)]
+    texts = [between.join(wordings[name] for name in order) for order, between in cases]
+    for (order, _), text, matches in zip(cases, texts, scan(spark, texts)):
+        found = [(match["license"], text[match["start"] : match["end"]]) for match in matches]
+        assert found == [(name, wordings[name]) for name in names if name in order]
+
+
+def test_any_two_neighbouring_notices_are_both_found(spark):
+    pairs = list(product(TEMPLATES, repeat=2))
+    found = scan(spark, [f"{first.text}. {second.text}" for first, second in pairs])
+    assert [{match["license"] for match in matches} for matches in found] == [{a.license, b.license} for a, b in pairs]
+
+
 def test_odd_and_long_texts_and_odd_tables(spark):
     *odd, (match,) = scan(spark, [*ODD_TEXTS, long_text() + " All rights reserved"])
     assert odd == [[]] * len(ODD_TEXTS) and match["start"] == len(long_text()) + 1
