@@ -94,19 +94,23 @@ def plan_of(df):
 
 def most_rows_shuffled_to_a_task(spark, action):
     """Run ``action``, and give the greatest number of shuffled rows that any of its tasks read."""
+    return max((task.shuffleReadMetrics().recordsRead() for task in task_metrics(spark, action)), default=0)
+
+
+def task_metrics(spark, action):
+    """Run ``action``, and give the metrics of each of its tasks."""
     context = spark.sparkContext
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     context._jsc.sc().listenerBus().waitUntilEmpty()
     earlier_jobs = set(tracker.getJobIdsForGroup())
     action()
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    most = 0
+    metrics = []
     for job in set(tracker.getJobIdsForGroup()) - earlier_jobs:
         for stage in tracker.getJobInfo(job).stageIds:
             tasks = status.taskList(stage, 0, 1000)
-            for index in range(tasks.size()):
-                most = max(most, tasks.apply(index).taskMetrics().get().shuffleReadMetrics().recordsRead())
-    return most
+            metrics += [tasks.apply(index).taskMetrics().get() for index in range(tasks.size())]
+    return metrics
 
 
 def lose_executor(spark):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.learning import minibatch
-from tallymill.learning.gradients import Momentum
-from tallymill.learning.network import LINEAR
+from tallymill.learning.network import LINEAR, with_hidden_layer
+from tallymill.learning.weights import random_weights
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.timeseries import instant_readings
 from tallymill.plans import digits as digit_plans
@@ -18,7 +18,7 @@ from tallymill.session import overridden
 from tallymill.sources.digits import load_digits
 from tallymill.sources.tables import read_table, table_path
 from tallymill.sources.versioned import VersionedTable
-from tests.support import lose_executor, most_rows_shuffled_to_a_task, plan_of, rows_of
+from tests.support import lose_executor, most_rows_shuffled_to_a_task, plan_of, rows_of, task_metrics
 from tests.test_queries import STATED_IN_SQL
 
 SHUFFLE_PARTITIONS = 16
@@ -158,6 +158,22 @@ def test_training_survives_a_lost_executor_after_every_step(spark, awkward_dir,
     arguments = examples, LINEAR, np.zeros(LINEAR.size), minibatch.TrainingSettings(batch_size=4)
     undisturbed = minibatch.train(*arguments)
 
-    step = Momentum.step
-    monkeypatch.setattr(Momentum, "step", lambda optimiser, gradient: (step(optimiser, gradient), lose_executor(spark)))
+    store, losses = minibatch._store_state, []
+    monkeypatch.setattr(minibatch, "_store_state", lambda *state: (store(*state), losses.append(lose_executor(spark))))
     np.testing.assert_array_equal(minibatch.train(*arguments).parameters, undisturbed.parameters)
+    # Once after the starting state, and once after each step of eight images.
+    assert len(losses) == 1 + np.ceil(undisturbed.sample_count / 8) > 2
+
+
+def test_further_training_steps_send_no_gradient_to_the_driver(spark):
+    examples = spark.range(16, numPartitions=1).selectExpr(
+        "id AS image_id", "int(id % 10) AS label", "transform(sequence(1, 784), i -> smallint(i * id % 256)) AS pixels"
+    )
+    network = with_hidden_layer(64)
+
+    def bytes_to_driver(batch_size):
+        arguments = examples, network, random_weights(network, 1), minibatch.TrainingSettings(batch_size=batch_size)
+        return sum(task.resultSize() for task in task_metrics(spark, lambda: minibatch.train(*arguments)))
+
+    one_step, four_steps, one_gradient = bytes_to_driver(8), bytes_to_driver(2), 4 * network.size
+    assert 0 < four_steps < one_step + one_gradient
