@@ -1,13 +1,32 @@
 """Partitioning for work that costs far more than reading its input."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
+# An aggregation in which each row is a group of its own holds so many in about 100 MB, at 400 bytes a group.
+ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 3 * ROWS_PER_TASK
+
 
 def partition_count(df: DataFrame) -> int:
     """The number of tasks that would compute ``df``. Any shuffle below it is run to find out."""
     return df.rdd.getNumPartitions()
 
 
+def partitions_for_rows(df: DataFrame) -> int:
+    """Enough shuffle partitions to give each ``ROWS_PER_TASK`` rows, and no fewer than the session asks for.
+
+    Beyond Spark's bypass threshold a task holds the rows it shuffles instead of writing them straight out, so
+    partitions grow to ``MOST_ROWS_PER_TASK`` before their number passes it. The rows are counted to find out, which
+    reads no column of a Parquet table.
+    """
+    settings, rows = df.sparkSession.conf, df.count()
+    configured = int(settings.get("spark.sql.shuffle.partitions"))
+    unbuffered = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(configured, min(ceil(rows / ROWS_PER_TASK), unbuffered), ceil(rows / MOST_ROWS_PER_TASK))
+
+
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a scan that has splits for at most half of the cluster's cores. A larger scan is returned unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -26,6 +26,18 @@ def report(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def report_on_files(spark, tmp_path):
+    """Run a query on a metric feed that has a file, and so a split, for each list of rows."""
+
+    def run(query, *files):
+        for number, rows in enumerate(files):
+            write_table(tmp_path / "metric_samples.parquet" / f"{number}.parquet", "metric_samples", rows)
+        return rows_of(query(spark, str(tmp_path)))
+
+    return run
+
+
 def movie(**columns):
     return {"genres": "a", "year": "2000", "rating_score": "5", **columns}
 
@@ -94,6 +106,19 @@ def test_feed_health_at_the_edges_of_lateness_and_gaps(report):
     assert report(metrics.metric_feed_health, metric_samples=rows) == expected
 
 
+def test_feed_health_finds_copies_and_conflicts_across_files(report_on_files):
+    first = [sample("m", 0, 1.0), sample("m", 30, 2.0), sample("m", 60, nan), sample("m", 900, 5.0)]
+    second = [*[sample("m", 0, 1.0, delay=601)] * 2, sample("m", 30, 3.0, pod=""), sample("m", 60, 4.0)]
+    assert report_on_files(metrics.metric_feed_health, first, second, []) == [("n", 8, 1, 2, 1, 4, 1, 1)]
+
+
+def test_feed_health_counts_rows_without_a_metric_an_instance_or_a_time(report_on_files):
+    rows = [sample(None, 0, 1.0), sample("", 0, 2.0), sample("m", 0, 1.0, instance=None)]
+    rows += [sample("m", 0, value, instance="timeless", ts=None, received_at=None) for value in (1.0, 2.0)]
+    expected = [("", 2, 0, 0, 1, 1, 0, 0), ("n", 4, 0, 0, 2, 2, 0, 0), ("timeless", 4, 0, 0, 0, 1, 1, 0)]
+    assert report_on_files(metrics.metric_feed_health, rows, rows) == expected
+
+
 def test_the_last_half_hour_leaves_out_its_start(report):
     readings = [(0, 100.0), (1, 1.0), (1, 4.0), (900, 2.0), (1800, inf)]
     (row,) = report(metrics.series_last_and_mean, metric_samples=[sample("m", *reading) for reading in readings])

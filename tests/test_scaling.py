@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.learning import minibatch
 from tallymill.learning.network import LINEAR, with_hidden_layer
 from tallymill.learning.weights import random_weights
+from tallymill.operators.partitioning import ROWS_PER_TASK, partitions_for_rows
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.timeseries import instant_readings
 from tallymill.plans import digits as digit_plans
@@ -77,6 +78,24 @@ def test_feed_health_scans_the_feed_once(spark, awkward_dir):
     assert plan_of(metrics.metric_feed_health(spark, awkward_dir)).count("FileScan") == 1
 
 
+def test_feed_health_holds_no_rows_while_it_scans(spark, data_dir):
+    tasks = task_metrics(spark, lambda: metrics.metric_feed_health(spark, data_dir).toArrow())
+    assert {task.peakExecutionMemory() for task in tasks if task.inputMetrics().recordsRead()} == {0}
+
+
+def test_feed_health_takes_more_tasks_for_more_rows(spark, tmp_path):
+    columns = "'m' AS metric", "'n' AS instance", "timestamp_seconds(30 * id) AS ts", "double(id) AS value"
+    spark.range(2 * ROWS_PER_TASK).selectExpr(*columns).write.parquet(table_path(str(tmp_path), "metric_samples"))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        health = metrics.metric_feed_health(spark, str(tmp_path))
+        assert most_rows_shuffled_to_a_task(spark, health.toArrow) < 1.1 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(("task_loads", "partitions"), [(0, SHUFFLE_PARTITIONS), (40, 40), (400, 200), (900, 300)])
+def test_partitions_follow_the_number_of_rows(spark, task_loads, partitions):
+    assert partitions_for_rows(spark.range(task_loads * ROWS_PER_TASK)) == partitions
+
+
 def test_few_leaders_reach_the_pod_history_without_a_shuffle(spark, awkward_dir):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         assert "Exchange hashpartitioning" not in plan_of(metrics.pod_memory_history(spark, awkward_dir))
