cpu_counter_rate: shuffle the samples once

Symptom: The query shuffled 149 MB for a table of 53 MB.
Evidence: Every CPU sample crossed two exchanges: 67 MB by series and time, only to drop copies, then 83 MB by series and block.
Fix: Rows go straight to their block, and copies are dropped in the sort that the windows need anyway. A first pass counts the keys in 4,096 hash buckets. It sizes the partitions and finds hot blocks, whose copies collapse beforehand so that they cannot flood a task. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 662 -> 596 s, shuffle 1.76 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.49 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 671 -> 84 MB; at 6 GB of input CPU 2573 -> 2268 s, shuffle 11.00 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.92 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 671 -> 436 MB; with hot keys, at 1 GB of input CPU 706 -> 634 s, shuffle 1.69 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.99 GB, longest task 33 -> 9 s, peak JVM execution memory of a task 772 -> 117 MB.

@@ -1,32 +1,49 @@
 """Partitioning for work that costs far more than reading its input."""
 
+from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # An aggregation in which each row is a group of its own holds so many in about 100 MB, at 400 bytes a group.
 ROWS_PER_TASK = 250_000
 MOST_ROWS_PER_TASK = 3 * ROWS_PER_TASK
 
+_KEY_BUCKETS = 4096
+# Buckets of small tables are uneven by chance, and so few more rows burden no task.
+_HARMLESS_ROWS = 1000
+
 
 def partition_count(df: DataFrame) -> int:
     """The number of tasks that would compute ``df``. Any shuffle below it is run to find out."""
     return df.rdd.getNumPartitions()
 
 
-def partitions_for_rows(df: DataFrame) -> int:
+def partitions_for_rows(spark: SparkSession, rows: int) -> int:
     """Enough shuffle partitions to give each ``ROWS_PER_TASK`` rows, and no fewer than the session asks for.
 
     Beyond Spark's bypass threshold a task holds the rows it shuffles instead of writing them straight out, so
-    partitions grow to ``MOST_ROWS_PER_TASK`` before their number passes it. The rows are counted to find out, which
-    reads no column of a Parquet table.
+    partitions grow to ``MOST_ROWS_PER_TASK`` before their number passes it.
     """
-    settings, rows = df.sparkSession.conf, df.count()
-    configured = int(settings.get("spark.sql.shuffle.partitions"))
-    unbuffered = int(settings.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
     return max(configured, min(ceil(rows / ROWS_PER_TASK), unbuffered), ceil(rows / MOST_ROWS_PER_TASK))
 
 
+def key_load(df: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """The number of rows, and a condition that holds for those whose ``keys`` would crowd a task and a few others.
+
+    One pass over the keys counts the rows in a fixed number of hash buckets, so neither the tasks' memory nor what is
+    collected grows with the table. A bucket is hot if it has over twice its share.
+    """
+    bucket = F.pmod(F.hash(*keys), _KEY_BUCKETS)
+    sizes = dict(df.groupBy(bucket).count().collect())
+    rows = sum(sizes.values())
+    hot = [number for number, size in sizes.items() if size > 2 * rows / _KEY_BUCKETS + _HARMLESS_ROWS]
+    return rows, bucket.isin(hot) if hot else F.lit(False)
+
+
 def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Spread a scan that has splits for at most half of the cluster's cores. A larger scan is returned unshuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

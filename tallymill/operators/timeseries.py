@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.times import EPOCH, floor_time, interval, micros, seconds_between
+from tallymill.operators.partitioning import key_load, partitions_for_rows
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,24 @@ def usable_rows(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
     return feed.where(is_finite(F.col("value"))).fillna("", list(labels))
 
 
-def distinct_samples(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """One sample per series and ``ts``: the greatest finite value that was sent for it."""
-    return usable_rows(feed, labels).groupBy(*labels, "ts").agg(F.max("value").alias("value"))
+def distinct_samples(feed: DataFrame, labels: Sequence[str], part: str | None = None) -> DataFrame:
+    """One sample per series and ``ts``: the greatest finite value that was sent for it.
+
+    ``part`` names a column that cuts each series into spans of time. Copies are then dropped while the parts are
+    sorted, and windows over the parts share that shuffle and sort. A first pass over the keys finds the parts that
+    would crowd a task; only their copies are collapsed in a shuffle of their own.
+    """
+    if part is None:
+        return _greatest_values(usable_rows(feed, labels), labels)
+    keys = [*labels, part]
+    rows = usable_rows(feed, labels).select(*keys, "ts", "value")
+    # Unusable rows are counted too, which spares that pass the values, the bulk of a table.
+    row_count, is_hot = key_load(feed.fillna("", list(labels)), keys)
+    thinned = rows.where(~is_hot).unionByName(_greatest_values(rows.where(is_hot), keys))
+    # Spark would merge partitions by their compressed size, and samples compress so well that tasks would overflow.
+    parts = thinned.repartition(partitions_for_rows(feed.sparkSession, row_count), *keys)
+    place = F.row_number().over(Window.partitionBy(*keys, "ts").orderBy(F.desc("value")))
+    return parts.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def latest_samples(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -72,10 +88,20 @@ def latest_samples(feed: DataFrame, labels: Sequence[str]) -> DataFrame:
     return newest.select(*labels, "newest.*")
 
 
-def sample_blocks(feed: DataFrame, labels: Sequence[str], grid: Grid) -> DataFrame:
-    """The distinct samples, once for each block that needs them. This is the input of the sliding operators."""
-    windows = distinct_samples(feed, labels).withColumn("window", grid.block_window())
-    return windows.select(*labels, (F.unix_micros("window.end") - 1).alias("block_end"), "ts", "value")
+def sample_blocks(feed: DataFrame, labels: Sequence[str], grid: Grid, shuffle_once: bool = False) -> DataFrame:
+    """The distinct samples, once for each block that needs them. This is the input of the sliding operators.
+
+    ``shuffle_once`` saves one of two shuffles for a second pass over the labels and times. It suits a feed that is
+    cheap to read again, such as a large share of a stored table.
+    """
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        windows = rows.withColumn("window", grid.block_window())
+        return windows.select(*labels, (F.unix_micros("window.end") - 1).alias("block_end"), "ts", "value")
+
+    if shuffle_once:
+        return distinct_samples(in_blocks(feed), labels, "block_end")
+    return in_blocks(distinct_samples(feed, labels))
 
 
 def sliding_aggregate(blocks: DataFrame, labels: Sequence[str], grid: Grid, **measures: Column) -> DataFrame:
@@ -154,6 +180,10 @@ def unbroken_runs(points: DataFrame, labels: Sequence[str], grid: Grid, *measure
     return points.groupBy(*labels, run).agg(*bounds, *measures).drop("session_window")
 
 
+def _greatest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
+
+
 def _period_summaries(samples: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
     """Per series and ``period_start``: ``first_ts``, ``last_ts``, ``closing`` value, ``increase`` and ``reset_count``.
 

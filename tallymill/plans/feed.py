@@ -73,7 +73,9 @@ def _stretch_counts(feed: DataFrame, lateness: timedelta, span: timedelta) -> Da
     The rows are therefore dealt out first. Each split sends a stretch to a different task, where its copies collapse,
     so that a flood of copies does not meet in one.
     """
-    partitions, value, stretch = partitions_for_rows(feed), F.col("value"), floor_time(F.col("ts"), span)
+    # Counting reads no column of a Parquet table.
+    partitions = partitions_for_rows(feed.sparkSession, feed.count())
+    value, stretch = F.col("value"), floor_time(F.col("ts"), span)
     series = ("family", "mode", "container")
     rows = feed.fillna("", list(LABELS)).select(
         F.struct(*SERIES_FAMILY).alias("family"),

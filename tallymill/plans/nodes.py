@@ -45,7 +45,8 @@ def memory_percent(available: Column, total: Column) -> Column:
 
 def cpu_rates(feed: DataFrame, grid: Grid = GRID) -> DataFrame:
     """The seconds per second that each CPU spent in each mode, at every point of the grid."""
-    blocks = timeseries.sample_blocks(feed.where(F.col("metric") == CPU_SECONDS), CPU_MODE_LABELS, grid)
+    counters = feed.where(F.col("metric") == CPU_SECONDS)
+    blocks = timeseries.sample_blocks(counters, CPU_MODE_LABELS, grid, shuffle_once=True)
     return timeseries.sliding_rate(blocks, CPU_MODE_LABELS, grid)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallymill.learning import minibatch
 from tallymill.learning.network import LINEAR, with_hidden_layer
 from tallymill.learning.weights import random_weights
-from tallymill.operators.partitioning import ROWS_PER_TASK, partitions_for_rows
+from tallymill.operators.partitioning import ROWS_PER_TASK, key_load, partitions_for_rows
 from tallymill.operators.ranking import number_rows
 from tallymill.operators.timeseries import instant_readings
 from tallymill.plans import digits as digit_plans
@@ -93,7 +93,28 @@ def test_feed_health_takes_more_tasks_for_more_rows(spark, tmp_path):
 
 @pytest.mark.parametrize(("task_loads", "partitions"), [(0, SHUFFLE_PARTITIONS), (40, 40), (400, 200), (900, 300)])
 def test_partitions_follow_the_number_of_rows(spark, task_loads, partitions):
-    assert partitions_for_rows(spark.range(task_loads * ROWS_PER_TASK)) == partitions
+    assert partitions_for_rows(spark, task_loads * ROWS_PER_TASK) == partitions
+
+
+def test_cpu_rates_shuffle_the_samples_once(spark, data_dir):
+    plan = plan_of(metrics.cpu_counter_rate(spark, data_dir))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
+
+
+def test_a_hot_key_is_told_from_the_rest(spark):
+    rows = spark.range(100_000).selectExpr("id", "if(id % 5 = 0, null, id) AS key")
+    row_count, has_hot_id = key_load(rows, ["id"])
+    assert row_count == 100_000 and rows.where(has_hot_id).isEmpty()
+    _, has_hot_key = key_load(rows, ["key"])
+    others = rows.where(~has_hot_key)
+    assert others.where("key IS NULL").isEmpty() and others.count() > 79_000
+
+
+def test_well_compressed_samples_are_not_merged_into_few_tasks(spark, data_dir):
+    even_share = read_table(spark, data_dir, "metric_samples").count() / SHUFFLE_PARTITIONS
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        rates = metrics.cpu_counter_rate(spark, data_dir)
+        assert 0 < most_rows_shuffled_to_a_task(spark, rates.toArrow) < even_share
 
 
 def test_few_leaders_reach_the_pod_history_without_a_shuffle(spark, awkward_dir):
