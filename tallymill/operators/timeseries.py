cpu_mode_breakdown: shuffle the samples once

Symptom: The query shuffled 142 MB for a table of 53 MB, to return 8,334 rows.
Evidence: Every CPU sample crossed two exchanges: 67 MB by series and time, only to drop copies, then 71 MB by series and quarter of an hour.
Fix: increase_per_period now takes the raw feed, sends rows straight to their period and drops copies in the sort that finds the rises. A counting pass sizes the partitions and finds hot periods, whose copies collapse beforehand. Nothing is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 455 -> 348 s, shuffle 1.65 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.49 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 436 -> 105 MB; at 6 GB of input CPU 1595 -> 1118 s, shuffle 10.26 -> 3.37 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.92 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 472 -> 448 s, shuffle 1.58 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.99 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 436 -> 110 MB.

@@ -158,18 +158,19 @@ def instant_readings(recent: DataFrame, labels: Sequence[str], part: timedelta =
     One task sorts only a ``part`` of a series, whose length does not affect the result.
     """
     rate = F.try_divide(F.sum("increase"), seconds_between(F.min("first_ts"), F.max("last_ts")))
-    parts = _period_summaries(distinct_samples(recent, labels), labels, part)
+    parts = _period_summaries(_in_periods(distinct_samples(recent, labels), part), labels)
     return parts.groupBy(*labels).agg(
         F.max("last_ts").alias("ts"), F.max_by("closing", "last_ts").alias("value"), rate.alias("rate")
     )
 
 
-def increase_per_period(samples: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
+def increase_per_period(feed: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
     """A counter's ``increase`` and ``reset_count`` by ``period_start``, for the periods in which it has a rise.
 
-    A rise belongs to the period of its later sample, however old the earlier one is.
+    Rises lie between distinct samples. A rise belongs to the period of the later one, however old the earlier one is.
     """
-    periods = _period_summaries(samples, labels, period).where(F.col("increase").isNotNull())
+    samples = distinct_samples(_in_periods(feed, period), labels, "period_start")
+    periods = _period_summaries(samples, labels).where(F.col("increase").isNotNull())
     return periods.select(*labels, "period_start", "increase", "reset_count")
 
 
@@ -184,15 +185,18 @@ def _greatest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys, "ts").agg(F.max("value").alias("value"))
 
 
-def _period_summaries(samples: DataFrame, labels: Sequence[str], period: timedelta) -> DataFrame:
+def _in_periods(rows: DataFrame, period: timedelta) -> DataFrame:
+    return rows.withColumn("period_start", floor_time(F.col("ts"), period))
+
+
+def _period_summaries(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per series and ``period_start``: ``first_ts``, ``last_ts``, ``closing`` value, ``increase`` and ``reset_count``.
 
     Samples are compared within their period; the rise into a period is then added from one row per series and period.
     """
     value, previous = F.col("value"), F.col("previous")
     periods = (
-        samples.withColumn("period_start", floor_time(F.col("ts"), period))
-        .withColumn("previous", F.lag("value").over(_in_time_order(*labels, "period_start")))
+        samples.withColumn("previous", F.lag("value").over(_in_time_order(*labels, "period_start")))
         .groupBy(*labels, "period_start")
         .agg(
             F.sum(_rise(previous, value)).alias("inner_rise"),

@@ -79,10 +79,10 @@ def memory_utilisation(feed: DataFrame) -> DataFrame:
 
 def cpu_mode_breakdown(feed: DataFrame) -> DataFrame:
     """The CPU seconds that each node spent in each mode per UTC hour, with the mode's share and counter resets."""
-    samples = timeseries.distinct_samples(feed.where(F.col("metric") == CPU_SECONDS), CPU_MODE_LABELS)
+    counters = feed.where(F.col("metric") == CPU_SECONDS)
     hour_total = F.sum("cpu_seconds").over(Window.partitionBy("instance", "hour_start"))
     return (
-        timeseries.increase_per_period(samples, CPU_MODE_LABELS, HOUR / PARTS_OF_AN_HOUR)
+        timeseries.increase_per_period(counters, CPU_MODE_LABELS, HOUR / PARTS_OF_AN_HOUR)
         .groupBy("instance", floor_time(F.col("period_start"), HOUR).alias("hour_start"), "mode")
         .agg(F.sum("increase").alias("cpu_seconds"), F.sum("reset_count").alias("reset_count"))
         .withColumn("mode_share", ratio(F.col("cpu_seconds"), hour_total))

@@ -119,6 +119,19 @@ def test_feed_health_counts_rows_without_a_metric_an_instance_or_a_time(report_o
     assert report_on_files(metrics.metric_feed_health, rows, rows) == expected
 
 
+@pytest.mark.parametrize("copies", [1, 2000])
+def test_the_mode_breakdown_counts_each_sample_once(report_on_files, copies):
+    idle = partial(sample, CPU_SECONDS, mode="idle")
+    first = [idle(0, 10.0), idle(30, 15.0), idle(60, nan), idle(3600, 4.0), idle(0, 99.0, ts=None)]
+    second = [*[idle(30, 40.0, cpu="")] * copies, idle(30, inf), idle(1000, 70.0), idle(1030, None)]
+    modeless = [sample(CPU_SECONDS, 0, 5.0), sample(CPU_SECONDS, 30, 25.0, mode="")]
+    assert report_on_files(metrics.cpu_mode_breakdown, first, second, modeless) == [
+        ("n", at(0), "", 20.0, 0, 0.25),
+        ("n", at(0), "idle", 60.0, 0, 0.75),
+        ("n", at(3600), "idle", 4.0, 1, 1.0),
+    ]
+
+
 def test_the_last_half_hour_leaves_out_its_start(report):
     readings = [(0, 100.0), (1, 1.0), (1, 4.0), (900, 2.0), (1800, inf)]
     (row,) = report(metrics.series_last_and_mean, metric_samples=[sample("m", *reading) for reading in readings])

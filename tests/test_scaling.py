@@ -101,6 +101,12 @@ def test_cpu_rates_shuffle_the_samples_once(spark, data_dir):
     assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 2)
 
 
+def test_the_mode_breakdown_shuffles_the_samples_once(spark, data_dir):
+    counters = read_table(spark, data_dir, "metric_samples").where(F.col("metric") == CPU_SECONDS).count()
+    tasks = task_metrics(spark, lambda: metrics.cpu_mode_breakdown(spark, data_dir).toArrow())
+    assert 0 < sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.5 * counters
+
+
 def test_a_hot_key_is_told_from_the_rest(spark):
     rows = spark.range(100_000).selectExpr("id", "if(id % 5 = 0, null, id) AS key")
     row_count, has_hot_id = key_load(rows, ["id"])
