@@ -31,14 +31,21 @@ def partitions_for_rows(spark: SparkSession, rows: int) -> int:
     return max(configured, min(ceil(rows / ROWS_PER_TASK), unbuffered), ceil(rows / MOST_ROWS_PER_TASK))
 
 
-def key_load(df: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+def key_load(df: DataFrame, keys: Sequence[str], sketched: bool = False) -> tuple[int, Column]:
     """The number of rows, and a condition that holds for those whose ``keys`` would crowd a task and a few others.
 
     One pass over the keys counts the rows in a fixed number of hash buckets, so neither the tasks' memory nor what is
     collected grows with the table. A bucket is hot if it has over twice its share.
+
+    ``sketched`` counts in a sketch, which is exact as it has room for every bucket. That costs more CPU than a
+    grouping, but the scan reserves no execution memory.
     """
     bucket = F.pmod(F.hash(*keys), _KEY_BUCKETS)
-    sizes = dict(df.groupBy(bucket).count().collect())
+    if sketched:
+        room = F.lit(_KEY_BUCKETS)
+        sizes = dict(df.agg(F.call_function("approx_top_k", bucket, room, room)).first()[0])
+    else:
+        sizes = dict(df.groupBy(bucket).count().collect())
     rows = sum(sizes.values())
     hot = [number for number, size in sizes.items() if size > 2 * rows / _KEY_BUCKETS + _HARMLESS_ROWS]
     return rows, bucket.isin(hot) if hot else F.lit(False)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import is_finite
 from tallymill.functions.times import floor_time, micros, within
-from tallymill.operators.partitioning import partitions_for_rows
+from tallymill.operators.partitioning import key_load, partitions_for_rows
 from tallymill.operators.timeseries import Grid, distinct_samples
 
 # The names under which nodes and containers export their metrics.
@@ -18,16 +18,21 @@ WORKING_SET = "container_memory_working_set_bytes"
 
 LABELS = ("instance", "cpu", "mode", "namespace", "pod", "container")
 SERIES = ("metric", *LABELS)
-# What the modes of one CPU or the containers of one pod share. Shuffled side by side, their rows compress well.
-SERIES_FAMILY = ("metric", "instance", "cpu", "namespace", "pod")
+_STRETCH = (*SERIES, "stretch")
 
 GRID = Grid()
 DASHBOARD_RANGE = timedelta(minutes=30)
 MAX_LATENESS = timedelta(minutes=10)
 
-ROW_COUNTS = ("row_count", "unusable_rows", "late_rows")
-SAMPLE_COUNTS = ("sample_count", "conflict_count")
-HEALTH_COUNTS = (*ROW_COUNTS, "series_count", *SAMPLE_COUNTS, "gap_count")
+HEALTH_COUNTS = (
+    "row_count",
+    "unusable_rows",
+    "late_rows",
+    "series_count",
+    "sample_count",
+    "conflict_count",
+    "gap_count",
+)
 
 
 def is_late(lateness: timedelta = MAX_LATENESS) -> Column:
@@ -51,14 +56,24 @@ def feed_health(feed: DataFrame, lateness: timedelta = MAX_LATENESS, gap: timede
 
     One scan is rolled up from instants to stretches of time as long as a gap. No gap fits inside such a stretch, so
     only their ends are ordered.
+
+    Nearly every row is an instant of its own, so a task that aggregated while scanning would hold its whole split.
+    Rows are therefore shuffled to their stretch first. A pass over the labels and times finds the stretches that would
+    crowd a task; only those collapse their copies in the scan, and are then spread by instant.
     """
+    rows = feed.fillna("", list(LABELS)).withColumns(
+        {"stretch": floor_time(F.col("ts"), gap), "late": is_late(lateness)}
+    )
+    row_count, is_hot = key_load(rows, _STRETCH, sketched=True)
+    ordinary = rows.where(~is_hot).repartition(partitions_for_rows(feed.sparkSession, row_count), *_STRETCH)
     previous = F.lag("closed").over(Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("opened")))
     return (
-        _stretch_counts(feed, lateness, gap)
+        _stretch_counts(ordinary)
+        .unionByName(_stretch_counts(rows.where(is_hot)))
         .withColumn("previous", previous)
         .groupBy("instance")
         .agg(
-            *_sums(*ROW_COUNTS, *SAMPLE_COUNTS),
+            *_summed_counts(),
             F.count_if(F.col("opened").isNotNull() & F.col("previous").isNull()).alias("series_count"),
             F.count_if(F.col("opened") - F.col("previous") > micros(gap)).alias("gap_count"),
         )
@@ -66,54 +81,24 @@ def feed_health(feed: DataFrame, lateness: timedelta = MAX_LATENESS, gap: timede
     )
 
 
-def _stretch_counts(feed: DataFrame, lateness: timedelta, span: timedelta) -> DataFrame:
-    """Per series and stretch of one ``span``: its counts, and when its samples ``opened`` and ``closed``.
-
-    Nearly every row is an instant of its own, so a task that aggregated while scanning would hold its whole split.
-    The rows are therefore dealt out first. Each split sends a stretch to a different task, where its copies collapse,
-    so that a flood of copies does not meet in one.
-    """
-    # Counting reads no column of a Parquet table.
-    partitions = partitions_for_rows(feed.sparkSession, feed.count())
-    value, stretch = F.col("value"), floor_time(F.col("ts"), span)
-    series = ("family", "mode", "container")
-    rows = feed.fillna("", list(LABELS)).select(
-        F.struct(*SERIES_FAMILY).alias("family"),
-        "mode",
-        "container",
-        F.pmod(F.hash(*SERIES_FAMILY, stretch) % partitions + F.spark_partition_id(), partitions).alias("task"),
-        is_late(lateness).alias("late"),
-        "ts",
-        F.when(is_finite(value), value).alias("value"),
-    )
-    collapsed = (
-        rows.repartitionById(partitions, "task")
-        .groupBy(*series, "task", "ts")
+def _stretch_counts(rows: DataFrame) -> DataFrame:
+    """Per series and ``stretch``: its counts, and when its samples ``opened`` and ``closed``."""
+    value = F.when(is_finite(F.col("value")), F.col("value"))
+    sampled_at = F.when(F.col("sample_count") > 0, F.unix_micros("ts"))
+    return (
+        rows.groupBy(*_STRETCH, "ts")
         .agg(
-            F.min(value).alias("least"),
-            F.max(value).alias("greatest"),
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("unusable_rows"),
             F.count_if("late").alias("late_rows"),
+            F.max(value).isNotNull().cast("int").alias("sample_count"),
+            (~F.min(value).eqNullSafe(F.max(value))).cast("int").alias("conflict_count"),
         )
-    )
-    instants = (
-        collapsed.withColumn("stretch", stretch)
-        .repartition(partitions, "family", "stretch")
-        .groupBy(*series, "stretch", "ts")
-        .agg(
-            *_sums(*ROW_COUNTS),
-            F.max("greatest").isNotNull().cast("int").alias("sample_count"),
-            (~F.min("least").eqNullSafe(F.max("greatest"))).cast("int").alias("conflict_count"),
-        )
-    )
-    sampled_at = F.when(F.col("sample_count") > 0, F.unix_micros("ts"))
-    return (
-        instants.groupBy(*series, "stretch")
-        .agg(*_sums(*ROW_COUNTS, *SAMPLE_COUNTS), F.min(sampled_at).alias("opened"), F.max(sampled_at).alias("closed"))
-        .select("family.*", "mode", "container", *ROW_COUNTS, *SAMPLE_COUNTS, "opened", "closed")
+        .groupBy(*_STRETCH)
+        .agg(*_summed_counts(), F.min(sampled_at).alias("opened"), F.max(sampled_at).alias("closed"))
     )
 
 
-def _sums(*names: str) -> list[Column]:
+def _summed_counts() -> list[Column]:
+    names = ("row_count", "unusable_rows", "late_rows", "sample_count", "conflict_count")
     return [F.sum(name).alias(name) for name in names]

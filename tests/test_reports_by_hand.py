@@ -119,6 +119,13 @@ def test_feed_health_counts_rows_without_a_metric_an_instance_or_a_time(report_o
     assert report_on_files(metrics.metric_feed_health, rows, rows) == expected
 
 
+def test_feed_health_joins_flooded_and_quiet_stretches_of_a_series(report_on_files):
+    """Made-up floods of copies, one without a time, between two quiet samples."""
+    quiet = [sample("m", 0, 1.0), sample("m", 900, 4.0), sample("m", 600, 3.0, pod=""), sample("m", 630, nan)]
+    floods = [sample("m", 600, 2.0, delay=601), sample("m", 0, 1.0, ts=None, received_at=None)] * 2000
+    assert report_on_files(metrics.metric_feed_health, quiet, floods) == [("n", 4004, 1, 2000, 1, 4, 1, 1)]
+
+
 @pytest.mark.parametrize("copies", [1, 2000])
 def test_the_mode_breakdown_counts_each_sample_once(report_on_files, copies):
     idle = partial(sample, CPU_SECONDS, mode="idle")

@@ -91,6 +91,15 @@ def test_feed_health_takes_more_tasks_for_more_rows(spark, tmp_path):
         assert most_rows_shuffled_to_a_task(spark, health.toArrow) < 1.1 * ROWS_PER_TASK
 
 
+def test_feed_health_shares_a_burst_of_one_series_among_tasks(spark, tmp_path):
+    """A made-up burst: a sample every millisecond for twenty seconds."""
+    columns = "'m' AS metric", "'n' AS instance", "timestamp_millis(id) AS ts", "double(id) AS value"
+    spark.range(20_000).selectExpr(*columns).write.parquet(table_path(str(tmp_path), "metric_samples"))
+    health, found = metrics.metric_feed_health(spark, str(tmp_path)), []
+    assert most_rows_shuffled_to_a_task(spark, lambda: found.extend(rows_of(health))) < 2500
+    assert found == [("n", 20_000, 0, 0, 1, 20_000, 0, 0)]
+
+
 @pytest.mark.parametrize(("task_loads", "partitions"), [(0, SHUFFLE_PARTITIONS), (40, 40), (400, 200), (900, 300)])
 def test_partitions_follow_the_number_of_rows(spark, task_loads, partitions):
     assert partitions_for_rows(spark, task_loads * ROWS_PER_TASK) == partitions
@@ -107,11 +116,12 @@ def test_the_mode_breakdown_shuffles_the_samples_once(spark, data_dir):
     assert 0 < sum(task.shuffleWriteMetrics().recordsWritten() for task in tasks) < 1.5 * counters
 
 
-def test_a_hot_key_is_told_from_the_rest(spark):
+@pytest.mark.parametrize("sketched", [False, True])
+def test_a_hot_key_is_told_from_the_rest(spark, sketched):
     rows = spark.range(100_000).selectExpr("id", "if(id % 5 = 0, null, id) AS key")
-    row_count, has_hot_id = key_load(rows, ["id"])
+    row_count, has_hot_id = key_load(rows, ["id"], sketched)
     assert row_count == 100_000 and rows.where(has_hot_id).isEmpty()
-    _, has_hot_key = key_load(rows, ["key"])
+    _, has_hot_key = key_load(rows, ["key"], sketched)
     others = rows.where(~has_hot_key)
     assert others.where("key IS NULL").isEmpty() and others.count() > 79_000
 
